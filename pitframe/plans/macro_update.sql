@@ -6,7 +6,7 @@ WITH first_copy AS (
     FROM vintage_obs) WHERE rn = 1),
 clean AS (
   SELECT series_id, date AS period_start_date, realtime_start AS report_date, value, landed_at
-  FROM first_copy WHERE value IS NOT NULL AND NOT isnan(value)),
+  FROM first_copy WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) LIKE '%nan')),
 derived AS (
   SELECT *, CAST(coalesce(lead(report_date) OVER w - 1, DATE '9999-12-31') AS DATE) AS valid_to_date,
          CAST(row_number() OVER w AS INTEGER) AS revision_rank

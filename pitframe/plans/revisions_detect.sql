@@ -4,7 +4,7 @@ WITH clean_of AS (
     SELECT *, landed_at < TIMESTAMPTZ '2026-12-23 00:00:00+00' AS is_stored,
            row_number() OVER (PARTITION BY landed_at < TIMESTAMPTZ '2026-12-23 00:00:00+00', series_id, date, realtime_start
                               ORDER BY landed_at, extract_id, value ASC NULLS LAST) AS rn
-    FROM vintage_obs) WHERE rn = 1 AND value IS NOT NULL AND NOT isnan(value)),
+    FROM vintage_obs) WHERE rn = 1 AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) LIKE '%nan')),
 stored AS (SELECT DISTINCT series_id, date, realtime_start FROM clean_of WHERE is_stored),
 incoming AS (SELECT DISTINCT series_id, date, realtime_start FROM clean_of WHERE NOT is_stored)
 SELECT i.series_id,
