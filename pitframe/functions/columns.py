@@ -48,7 +48,7 @@ def ny_date(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:
 def iso_date(s: Column | str) -> Column:
     """Strict ``yyyy-mm-dd`` parse of text; anything else (or an impossible day) is null."""
     s = _col(s)
-    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def lenient_double(c: Column | str) -> Column:
