@@ -101,3 +101,80 @@ def positions(df: DataFrame, *order, name: str = "position") -> DataFrame:
     which a single ordered partition handles; fact tables never go through it.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def update_candidates(universe: DataFrame, ledger: DataFrame, quarantined: DataFrame, today: _dt.date) -> DataFrame:
+    """Universe symbols onboarded before ``today``, not onboarded today, not quarantined."""
+    onboarded = ledger.where(F.col("ledger") == "onboarded")
+    earlier = onboarded.where(F.col("entered_on") < F.lit(today)).select("symbol")
+    today_rows = onboarded.where(F.col("entered_on") == F.lit(today)).select("symbol")
+    return (universe.select("symbol").distinct()
+            .join(earlier, "symbol", "left_semi")
+            .join(today_rows, "symbol", "left_anti")
+            .join(quarantined, "symbol", "left_anti"))
+
+
+def onboard_candidates(universe: DataFrame, ledger: DataFrame, quarantined: DataFrame, registry: DataFrame,
+                       n: int | None = 50) -> DataFrame:
+    """Next symbols to onboard: pending registry funds by priority, then the ``n`` largest others.
+
+    ``n=0`` gives no stocks and ``None`` no limit. Pending means in the universe,
+    not onboarded and not quarantined.
+    """
+    pending = (universe.select("symbol", "market_value").dropDuplicates(["symbol"])
+               .join(_ledger(ledger, "onboarded"), "symbol", "left_anti")
+               .join(quarantined, "symbol", "left_anti"))
+    reg = F.broadcast(registry.select("symbol", "priority"))
+    funds = pending.join(reg, "symbol", "inner").select("symbol", F.lit(True).alias("is_fund"),
+                                                         F.lit(0).alias("_grp"), F.col("priority").alias("_p"),
+                                                         F.lit(None).cast("double").alias("_mv"))
+    others = (pending.join(reg, "symbol", "left_anti")
+              .orderBy(F.col("market_value").desc_nulls_last(), F.col("symbol")))
+    if n is not None:
+        others = others.limit(n)
+    others = others.select("symbol", F.lit(False).alias("is_fund"), F.lit(1).alias("_grp"),
+                           F.lit(None).cast("int").alias("_p"), F.col("market_value").alias("_mv"))
+    both = funds.unionByName(others)
+    return (positions(both, "_grp", "_p", F.col("_mv").desc_nulls_last(), "symbol")
+            .select("symbol", "is_fund", "position"))
+
+
+def rotation_batch(fund_order: DataFrame, member_order: DataFrame, ledger: DataFrame,
+                   n: int = 50) -> tuple[DataFrame, DataFrame]:
+    """The next ``n`` symbols of the options cycle and the covered set after this batch.
+
+    Order: onboarded funds by priority, then index members by priority. Symbols
+    covered this cycle are skipped; when none is pending the cycle restarts. The
+    new covered set is empty once a batch completes the cycle.
+    """
+    ordered = (fund_order.select("symbol", F.lit(0).alias("_grp"), F.col("priority").alias("_p"))
+               .unionByName(member_order.select("symbol", F.lit(1).alias("_grp"), F.col("priority").alias("_p"))))
+    first = ordered.groupBy("symbol").agg(F.min(F.struct("_grp", "_p")).alias("_k"))
+    ordered = first.select("symbol", F.col("_k._grp").alias("_grp"), F.col("_k._p").alias("_p"))
+    covered = _ledger(ledger, "options_cycle")
+    pending = ordered.join(covered, "symbol", "left_anti")
+    pending_count = pending.count()
+    if pending_count == 0:
+        pending, covered = ordered, covered.limit(0)
+        pending_count = ordered.count()
+    batch = positions(pending.orderBy("_grp", "_p", "symbol").limit(n), "_grp", "_p", "symbol")
+    complete = n >= pending_count
+    out = batch.select("symbol", "position", F.lit(complete).alias("cycle_complete"))
+    new_covered = covered.limit(0) if complete else covered.unionByName(batch.select("symbol")).distinct()
+    return out, new_covered
+
+
+def coverage_progress(universe: DataFrame, ledger: DataFrame, quarantined: DataFrame,
+                      batch_size: int | None = 50) -> DataFrame:
+    """Universe size, onboarded, quarantined (not onboarded), remaining and runs left."""
+    u = universe.select("symbol").distinct()
+    flags = (u.join(_ledger(ledger, "onboarded").withColumn("_on", F.lit(True)), "symbol", "left")
+              .join(quarantined.distinct().withColumn("_q", F.lit(True)), "symbol", "left"))
+    counts = flags.agg(F.count(F.lit(1)).alias("universe"),
+                       F.count_if(F.col("_on").isNotNull()).alias("onboarded"),
+                       F.count_if(F.col("_q").isNotNull() & F.col("_on").isNull()).alias("quarantined"))
+    remaining = F.col("universe") - F.col("onboarded") - F.col("quarantined")
+    runs = F.lit(None).cast("bigint") if not batch_size else F.ceil(remaining / F.lit(batch_size)).cast("bigint")
+    return counts.select(F.col("universe").cast("bigint"), F.col("onboarded").cast("bigint"),
+                         F.col("quarantined").cast("bigint"), remaining.cast("bigint").alias("remaining"),
+                         runs.alias("runs_left"))
