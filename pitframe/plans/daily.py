@@ -31,7 +31,7 @@ from pitframe.plans.bars import bar_store
 from pitframe.plans.snapshots import (analyst_store, fundamentals_store, ingest_options, option_store,
                                       snapshot_analyst, snapshot_fundamentals)
 from pitframe.plans.universe import universe_of
-from pitframe.plans.vintages import load_macro_batch, macro_store
+from pitframe.plans.vintages import load_macro_batches, macro_store
 from pitframe.session import scratch_path
 from pitframe.sources.landed import LANDED_SCHEMAS
 from pitframe.sources.stores import read_or_empty
@@ -177,9 +177,12 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
         batch.select("symbol", F.lit("options_cycle").alias("ledger"), F.lit(today).alias("entered_on")) \
             .write.mode("append").parquet(ledger_path)
     if macro:
-        loaded = load_macro_batch(macro_store(spark, f"{state_path}/macro"), land.vintage_obs)
-        parts.append(loaded.agg(F.lit("macro").alias("step"), F.count(F.lit(1)).cast("bigint").alias("symbols"),
-                                F.count_if(F.col("rows_added") > 0).cast("bigint").alias("succeeded"),
+        loaded = load_macro_batches(macro_store(spark, f"{state_path}/macro"), land.vintage_obs,
+                                    land.series_registry)
+        parts.append(loaded.agg(F.lit("macro").alias("step"),
+                                F.count_distinct("series_id").cast("bigint").alias("symbols"),
+                                F.count_distinct(F.when(F.col("rows_added") > 0, F.col("series_id")))
+                                .cast("bigint").alias("succeeded"),
                                 F.coalesce(F.sum("rows_added"), F.lit(0)).cast("bigint").alias("rows_written"),
                                 F.format_string("%d revisions", F.coalesce(F.sum("revisions"), F.lit(0)))
                                 .alias("detail")))

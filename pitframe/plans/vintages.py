@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,6 +127,82 @@ def load_macro_batch(store: KeyedStore, batch_obs: DataFrame) -> DataFrame:
                     F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")))
 
 
+def batch_numbers(obs: DataFrame) -> DataFrame:
+    """extract_id -> 1-based batch number, by first landing time and then id.
+
+    One row per landed extract; the single ordered partition holds extract ids
+    only, never observations.
+    """
+    first = obs.groupBy("extract_id").agg(F.min("landed_at").alias("_first"))
+    return first.select("extract_id", F.row_number().over(Window.orderBy("_first", "extract_id")).alias("batch"))
+
+
+def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Load landed extracts batch by batch, in landing order, in a single pass.
+
+    Loading batch ``b`` sees exactly what batches before it stored, so each
+    landed row carries its batch number (stored rows are batch 0) and every
+    "stored before b" fact is a minimum over batch numbers inside the row's
+    (series, period) partition: the batch where its key was first stored, and
+    the first batch that stored any present vintage of its period. One
+    shuffle by (series, period) serves deduplication, the winners, the revision
+    test and the rows added; the winners of batches 1.. are appended once.
+
+    Returns one row per (batch, series) with present incoming vintages:
+    ``extract_id``, the series' watermark before the batch (``resume_from``),
+    ``revisions`` (vintages revising a period stored before the batch) and
+    ``rows_added``. Rerunning adds no row and reports no additions.
+    """
+    batches = batch_numbers(obs).checkpoint(eager=True)
+    period = ["series_id", "period_start_date"]
+    landed = obs.join(F.broadcast(batches), "extract_id").select(
+        "series_id", F.col("date").alias("period_start_date"), F.col("realtime_start").alias("report_date"),
+        "value", "landed_at", "extract_id", "batch")
+    stored = store.read().select(*V.VINTAGE_KEY, "value", F.col("collected_at").alias("landed_at"),
+                                 F.lit("").alias("extract_id"), F.lit(0).alias("batch"))
+    order = ["landed_at", "extract_id", *asc_nulls_last("value")]
+    key_w = Window.partitionBy(*V.VINTAGE_KEY)
+    period_w = Window.partitionBy(*period)
+    ranked = (landed.unionByName(stored).repartition(*period)
+              .withColumn("_k", F.row_number().over(key_w.orderBy("batch", *order)))
+              .withColumn("_kb", F.row_number().over(Window.partitionBy(*V.VINTAGE_KEY, "batch").orderBy(*order)))
+              .where(F.col("_kb") == 1)
+              .withColumn("value", nan_to_null("value"))
+              .withColumn("_present", F.col("value").isNotNull())
+              .withColumn("_key_present_from",
+                          F.min(F.when((F.col("_k") == 1) & F.col("_present"), F.col("batch"))).over(key_w))
+              .withColumn("_period_from",
+                          F.min(F.when((F.col("_k") == 1) & F.col("_present"), F.col("batch"))).over(period_w))
+              .select(*V.VINTAGE_KEY, "value", "landed_at", "batch", "_k", "_present",
+                      "_key_present_from", "_period_from")
+              .checkpoint(eager=True))
+    incoming = ranked.where((F.col("batch") > 0) & F.col("_present"))
+    revises = ((F.col("_period_from") < F.col("batch"))
+               & (F.col("_key_present_from").isNull() | (F.col("_key_present_from") >= F.col("batch"))))
+    per_batch = incoming.groupBy("batch", "series_id").agg(
+        F.count_if(revises).cast("bigint").alias("revisions"),
+        F.count_if(F.col("_k") == 1).cast("bigint").alias("rows_added"))
+    newest = (ranked.where((F.col("_k") == 1) & F.col("_present"))
+              .groupBy("series_id", "batch").agg(F.max("report_date").alias("_newest")))
+    marks = (per_batch.select("series_id", "batch").unionByName(newest.select("series_id", "batch")).distinct()
+             .join(newest, ["series_id", "batch"], "left")
+             .withColumn("_last", F.max("_newest").over(
+                 Window.partitionBy("series_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1))))
+    lookback = F.coalesce(F.col("lookback_days"), F.lit(V.DEFAULT_LOOKBACK_DAYS)).cast("int")
+    report = (per_batch.join(marks.select("series_id", "batch", "_last"), ["series_id", "batch"], "left")
+              .join(F.broadcast(registry.select("series_id", "lookback_days")), "series_id", "left")
+              .join(F.broadcast(batches), "batch")
+              .select("batch", "extract_id", "series_id",
+                      F.when(F.col("_last").isNull(), F.lit(V.BOOTSTRAP_DATE))
+                       .otherwise(F.date_sub("_last", lookback)).alias("resume_from"),
+                      "revisions", "rows_added")
+              .checkpoint(eager=True))
+    # Winners of batches 1.. are exactly the keys not stored yet, one row each.
+    store.append(ranked.where((F.col("_k") == 1) & (F.col("batch") > 0))
+                 .select(*V.VINTAGE_KEY, "value", F.col("landed_at").alias("collected_at")))
+    return report
+
+
 def read_macro(store: KeyedStore, registry: DataFrame) -> DataFrame:
     """The macro table: stored vintages with validity, rank and release names."""
     return V.derive_macro(_present(store.read()), registry)
@@ -135,16 +211,10 @@ def read_macro(store: KeyedStore, registry: DataFrame) -> DataFrame:
 def macro_update(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Load landed extracts batch by batch (in landing order) and return the macro table.
 
-    Each batch computes revisions against what is stored, appends net-new rows
-    and leaves validity and ranks to be derived over the merged history.
+    Each batch counts its revisions against what earlier batches stored and adds
+    its net-new rows; validity and ranks are derived over the merged history.
     """
     land = _landing(spark, root)
-    obs = land.vintage_obs
     store = macro_store(spark, store_path or scratch_path(spark, "macro"))
-    # Only the batch identifiers reach the driver: one row per landed extract.
-    batches = [r["extract_id"] for r in
-               obs.groupBy("extract_id").agg(F.min("landed_at").alias("first_landed"))
-                  .orderBy("first_landed", "extract_id").collect()]
-    for extract_id in batches:
-        load_macro_batch(store, obs.where(F.col("extract_id") == extract_id))
+    load_macro_batches(store, land.vintage_obs, land.series_registry)
     return read_macro(store, land.series_registry)

@@ -65,9 +65,15 @@ class KeyedStore:
         # lets dynamic partition pruning skip stored years the batch does not touch.
         join_key = list(self.key) + ([self.partition_col] if self.partition_col and self.partition_col not in self.key else [])
         fresh = net_new(batch, stored, join_key).checkpoint(eager=True)
-        if not fresh.isEmpty():
-            writer = fresh.sortWithinPartitions(*( [self.partition_col] if self.partition_col else []), *self.sort).write.mode("append")
-            if self.partition_col:
-                writer = writer.partitionBy(self.partition_col)
-            writer.parquet(self.path)
+        self.append(fresh)
         return fresh
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows already known to be net new (one per key, none stored), clustered by the sort order."""
+        if rows.isEmpty():
+            return
+        part = [self.partition_col] if self.partition_col else []
+        writer = rows.select(*self.schema.fieldNames()).sortWithinPartitions(*part, *self.sort).write.mode("append")
+        if self.partition_col:
+            writer = writer.partitionBy(self.partition_col)
+        writer.parquet(self.path)
