@@ -80,12 +80,17 @@ def fund_rows(registry: DataFrame) -> DataFrame:
 def inject_funds(merged: DataFrame, snapshot_dates: DataFrame, registry: DataFrame) -> DataFrame:
     """Add every registry fund missing from a snapshot, with null value and a fund label.
 
-    The registry is a fixed list (it does not grow with the data), so pairing it
-    with each snapshot date is a broadcast product linear in the number of
-    snapshots. Present symbols are unchanged; applying it twice changes nothing.
+    Per fund, the snapshot dates it is missing from are the array of all
+    snapshot dates (a scalar subquery: one date per landed snapshot) minus the
+    dates it was seen on; each missing date becomes one row. No join pairs dates
+    with funds. Present symbols are unchanged; applying it twice changes nothing.
     """
-    candidates = snapshot_dates.select("as_of").distinct().crossJoin(F.broadcast(fund_rows(registry)))
-    missing = candidates.join(merged.select("as_of", "symbol"), ["as_of", "symbol"], "left_anti")
+    all_dates = snapshot_dates.agg(F.sort_array(F.collect_set("as_of"))).scalar()
+    seen = (merged.join(F.broadcast(registry.select("symbol")), "symbol", "left_semi")
+            .groupBy("symbol").agg(F.collect_set("as_of").alias("_seen")))
+    missing = (fund_rows(registry).join(seen, "symbol", "left")
+               .select(F.explode(F.array_except(all_dates, F.coalesce("_seen", F.array().cast("array<date>"))))
+                       .alias("as_of"), "symbol", "name", "market_value", "index"))
     return merged.select("as_of", "symbol", "name", "market_value", "index").unionByName(missing)
 
 
