@@ -86,9 +86,9 @@ def repair_ledger(ledger: DataFrame, landed_symbols: DataFrame) -> DataFrame:
 def equities_only(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Onboarded symbols split into non-funds and registry funds (with their priority).
 
-    The registry is a fixed list of funds, so it is broadcast.
+    The registry is a fixed list of funds; Spark broadcasts it by its measured size.
     """
-    reg = F.broadcast(registry.select("symbol", F.col("priority").alias("fund_priority")))
+    reg = registry.select("symbol", F.col("priority").alias("fund_priority"))
     return (_ledger(ledger, "onboarded").join(reg, "symbol", "left")
             .select("symbol", F.col("fund_priority").isNotNull().alias("is_fund"),
                     F.col("fund_priority").cast("int").alias("fund_priority")))
@@ -124,7 +124,7 @@ def onboard_candidates(universe: DataFrame, ledger: DataFrame, quarantined: Data
     pending = (universe.select("symbol", "market_value").dropDuplicates(["symbol"])
                .join(_ledger(ledger, "onboarded"), "symbol", "left_anti")
                .join(quarantined, "symbol", "left_anti"))
-    reg = F.broadcast(registry.select("symbol", "priority"))
+    reg = registry.select("symbol", "priority")
     funds = pending.join(reg, "symbol", "inner").select("symbol", F.lit(True).alias("is_fund"),
                                                          F.lit(0).alias("_grp"), F.col("priority").alias("_p"),
                                                          F.lit(None).cast("double").alias("_mv"))

@@ -86,7 +86,7 @@ def inject_funds(merged: DataFrame, snapshot_dates: DataFrame, registry: DataFra
     with funds. Present symbols are unchanged; applying it twice changes nothing.
     """
     all_dates = snapshot_dates.agg(F.sort_array(F.collect_set("as_of"))).scalar()
-    seen = (merged.join(F.broadcast(registry.select("symbol")), "symbol", "left_semi")
+    seen = (merged.join(registry.select("symbol"), "symbol", "left_semi")
             .groupBy("symbol").agg(F.collect_set("as_of").alias("_seen")))
     missing = (fund_rows(registry).join(seen, "symbol", "left")
                .select(F.explode(F.array_except(all_dates, F.coalesce("_seen", F.array().cast("array<date>"))))

@@ -89,10 +89,10 @@ def revision_ranks(obs: DataFrame) -> DataFrame:
 def derive_macro(vintages: DataFrame, registry: DataFrame) -> DataFrame:
     """Macro table rows from clean vintages: validity, rank, release name and BT columns.
 
-    ``registry`` is the fixed series lookup (a few dozen rows), so it is broadcast.
+    ``registry`` is the fixed series lookup (a few dozen rows); Spark broadcasts it by its measured size.
     Series ids compare exactly.
     """
-    names = F.broadcast(registry.select("series_id", "release_name"))
+    names = registry.select("series_id", "release_name")
     rows = with_revision_rank(with_validity(vintages)).join(names, "series_id", "left")
     rows = rows.withColumns({
         "period_end_date": F.col("period_start_date"),
@@ -171,7 +171,7 @@ def vintage_watermarks(stored: DataFrame, registry: DataFrame, bootstrap: _dt.da
     start at the bootstrap date.
     """
     last = stored.groupBy("series_id").agg(F.max("report_date").alias("last_report_date"))
-    reg = F.broadcast(registry.select("series_id", "lookback_days"))
+    reg = registry.select("series_id", "lookback_days")
     both = last.join(reg, "series_id", "full_outer")
     lookback = F.coalesce(F.col("lookback_days"), F.lit(default_lookback)).cast("int")
     return both.select(

@@ -125,7 +125,7 @@ def snapshot_analyst(quotes: DataFrame, registry: DataFrame, store: KeyedStore)
 
     Returns the net-new rows and per-symbol counts of saved and skipped payloads.
     """
-    rows = S.analyst_extract(quotes).join(F.broadcast(registry.select("symbol")), "symbol", "left_anti")
+    rows = S.analyst_extract(quotes).join(registry.select("symbol"), "symbol", "left_anti")
     rows = rows.withColumn("source", F.lit(SOURCE_PRICES)).withColumn("year", F.year("period_start_date"))
     added = store.insert(rows, [F.col("collected_at").asc()])
     per_symbol = (rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("payloads"))
@@ -143,7 +143,7 @@ def analyst_snapshot(spark: SparkSession, root: str, store_path: str | None = No
 
 
 def stored_analyst(quotes: DataFrame, registry: DataFrame) -> DataFrame:
-    rows = S.analyst_extract(quotes).join(F.broadcast(registry.select("symbol")), "symbol", "left_anti")
+    rows = S.analyst_extract(quotes).join(registry.select("symbol"), "symbol", "left_anti")
     return first_by_order(rows, ["symbol", "period_start_date"], [F.col("collected_at").asc()])
 
 
@@ -197,7 +197,7 @@ def dated_fundamentals(quotes: DataFrame, registry: DataFrame, filing_dates: Dat
     use the collection time instead.
     """
     rows = (S.fundamentals_extract(quotes)
-            .join(F.broadcast(registry.select("symbol")), "symbol", "left_anti")
+            .join(registry.select("symbol"), "symbol", "left_anti")
             .join(filing_dates.select("symbol", "collected_on", "filing_date"), ["symbol", "collected_on"], "left"))
     return rows.select(
         "symbol", F.coalesce("filing_date", "collected_on").alias("period_start_date"),

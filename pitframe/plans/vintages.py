@@ -155,7 +155,7 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame) -
     """
     batches = batch_numbers(obs).checkpoint(eager=True)
     period = ["series_id", "period_start_date"]
-    landed = obs.join(F.broadcast(batches), "extract_id").select(
+    landed = obs.join(batches, "extract_id").select(
         "series_id", F.col("date").alias("period_start_date"), F.col("realtime_start").alias("report_date"),
         "value", "landed_at", "extract_id", "batch")
     stored = store.read().select(*V.VINTAGE_KEY, "value", F.col("collected_at").alias("landed_at"),
@@ -190,8 +190,8 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame) -
                  Window.partitionBy("series_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1))))
     lookback = F.coalesce(F.col("lookback_days"), F.lit(V.DEFAULT_LOOKBACK_DAYS)).cast("int")
     report = (per_batch.join(marks.select("series_id", "batch", "_last"), ["series_id", "batch"], "left")
-              .join(F.broadcast(registry.select("series_id", "lookback_days")), "series_id", "left")
-              .join(F.broadcast(batches), "batch")
+              .join(registry.select("series_id", "lookback_days"), "series_id", "left")
+              .join(batches, "batch")
               .select("batch", "extract_id", "series_id",
                       F.when(F.col("_last").isNull(), F.lit(V.BOOTSTRAP_DATE))
                        .otherwise(F.date_sub("_last", lookback)).alias("resume_from"),
