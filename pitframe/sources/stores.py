@@ -69,11 +69,18 @@ class KeyedStore:
         return fresh
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows already known to be net new (one per key, none stored), clustered by the sort order."""
+        """Append rows already known to be net new (one per key, none stored), clustered by the sort order.
+
+        Rows are range-partitioned on (partition column, sort order), so each
+        task writes one contiguous slice of one or two partitions instead of a
+        file into every partition, and file statistics stay tight for pruning.
+        """
         if rows.isEmpty():
             return
         part = [self.partition_col] if self.partition_col else []
-        writer = rows.select(*self.schema.fieldNames()).sortWithinPartitions(*part, *self.sort).write.mode("append")
+        order = [*part, *self.sort] or list(self.key)
+        writer = (rows.select(*self.schema.fieldNames()).repartitionByRange(*order)
+                  .sortWithinPartitions(*order).write.mode("append"))
         if self.partition_col:
             writer = writer.partitionBy(self.partition_col)
         writer.parquet(self.path)
