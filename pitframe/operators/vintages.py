@@ -36,10 +36,12 @@ def dedup_extracts(obs: DataFrame) -> DataFrame:
     """One row per (series_id, date, realtime_start) across overlapping extracts.
 
     The first landed row wins (then extract id, then the smaller value with nulls
-    last); its value is kept even when it is null.
+    last); its value is kept even when it is null. Rows are hash-partitioned by
+    (series, period) first: that partitioning also serves the validity and rank
+    windows downstream, so deduplication and intervals share one shuffle.
     """
     order = [F.col("landed_at").asc(), F.col("extract_id").asc(), *asc_nulls_last("value")]
-    return first_by_order(obs, OBS_KEY, order)
+    return first_by_order(obs.repartition("series_id", "date"), OBS_KEY, order)
 
 
 def vintages_union(obs: DataFrame) -> DataFrame:
