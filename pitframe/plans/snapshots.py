@@ -216,3 +216,26 @@ def fundamentals_snapshot(spark: SparkSession, root: str, store_path: str | None
     store = fundamentals_store(spark, store_path or scratch_path(spark, "fundamentals"))
     snapshot_fundamentals(land.quote_payloads, land.fund_registry, _filing_dates(land), store)
     return store.read().drop("year")
+
+
+def stored_fundamentals(quotes: DataFrame, registry: DataFrame, filing_dates: DataFrame) -> DataFrame:
+    """The fundamentals table as a first-write-wins read of every landed quote."""
+    return first_by_order(dated_fundamentals(quotes, registry, filing_dates), ["symbol", "period_start_date"],
+                          [F.col("collected_at").asc()])
+
+
+def fundamentals_known_on(stored: DataFrame, d: _dt.date) -> DataFrame:
+    """Per symbol, the latest stored fundamentals known on ``d``.
+
+    A row is known on ``d`` when its report date is on or before ``d`` and it was
+    collected by then: the filing date alone back-dates figures collected later,
+    so the collection date guards against reading them early.
+    """
+    known = stored.where(S.utc_date("collected_at") <= F.lit(d))
+    return S.latest_as_of(known.withColumnRenamed("period_start_date", "report_date"), d)
+
+
+def fundamentals_as_of(spark: SparkSession, root: str, d: _dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    land = landing(spark, root)
+    stored = stored_fundamentals(land.quote_payloads, land.fund_registry, _filing_dates(land))
+    return fundamentals_known_on(stored, d)
