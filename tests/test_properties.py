@@ -79,3 +79,24 @@ def test_no_python_or_cartesian_in_batch_plans(spark, root, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def _scans(df):
+    df.write.format("noop").mode("overwrite").save()
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Scan parquet" in line]
+
+
+def test_bar_scan_reads_only_the_symbol_column_for_gaps(spark, root):
+    from pitframe.plans import coverage
+    scans = [s for s in _scans(coverage.backfill_gaps(spark, root)) if "price_bars" in s]
+    assert scans and all("ReadSchema: struct<symbol:string>" in s for s in scans)
+
+
+def test_table_scan_pushes_date_bounds(spark, root, tmp_path):
+    df = bar_jobs.table_scan(spark, root, start=dt.date(2020, 1, 1), end=dt.date(2020, 12, 31),
+                             store_path=str(tmp_path / "ohlcv"))
+    store_scans = [s for s in _scans(df) if "ohlcv" in s]
+    assert store_scans
+    assert all("GreaterThanOrEqual(date,2020-01-01)" in s and "LessThanOrEqual(date,2020-12-31)" in s
+               for s in store_scans)
+    assert all("ReadSchema: struct<symbol:string,date:date,close:double>" in s for s in store_scans)
