@@ -203,3 +203,13 @@ def test_filing_as_of_edges(spark):
     assert got[("ABC", D(2024, 4, 30))] == D(2024, 2, 15)    # amendments and lower-case forms do not
     assert got[("ABC", D(2024, 2, 1))] is None
     assert got[("ZZZ", D(2024, 5, 1))] is None
+
+
+def test_latest_failure_reason_stays_null(spark):
+    from pitframe.operators import quality as Q
+    t0 = dt.datetime(2026, 4, 1, 6)
+    rows = [(1, "r1", "ohlcv", "PQR", False, 0, "HTTP 404: symbol not found", t0, t0, t0),
+            (2, "r2", "ohlcv", "PQR", False, None, None, t0 + dt.timedelta(days=1), t0, t0),
+            (2, "r2", "ohlcv", "PQR", False, None, None, t0 + dt.timedelta(days=1), t0, t0)]   # logged twice
+    got = Q.failure_streaks(spark.createDataFrame(rows, LANDED_SCHEMAS["fetch_outcomes"])).collect()
+    assert len(got) == 1 and got[0]["failures"] == 2 and got[0]["last_reason"] is None
