@@ -61,9 +61,15 @@ class KeyedStore:
         cols = self.schema.fieldNames()
         batch = first_by_order(incoming, list(self.key), order).select(*cols)
         stored = self.read()
-        # The partition column is a function of the key, so adding it to the join
-        # lets dynamic partition pruning skip stored years the batch does not touch.
-        join_key = list(self.key) + ([self.partition_col] if self.partition_col and self.partition_col not in self.key else [])
+        join_key = list(self.key)
+        if self.partition_col:
+            # The partition column is a function of the key, so only stored
+            # partitions the batch touches can hold its keys. Their values (a few
+            # dozen years at most) become a partition filter on the stored side.
+            touched = [r[0] for r in incoming.select(self.partition_col).distinct().collect()]
+            stored = stored.where(F.col(self.partition_col).isin(touched))
+            if self.partition_col not in join_key:
+                join_key.append(self.partition_col)
         fresh = net_new(batch, stored, join_key).checkpoint(eager=True)
         self.append(fresh)
         return fresh

@@ -100,3 +100,16 @@ def test_table_scan_pushes_date_bounds(spark, root, tmp_path):
     assert all("GreaterThanOrEqual(date,2020-01-01)" in s and "LessThanOrEqual(date,2020-12-31)" in s
                for s in store_scans)
     assert all("ReadSchema: struct<symbol:string,date:date,close:double>" in s for s in store_scans)
+
+
+def test_insert_reads_only_partitions_the_batch_touches(spark, root, tmp_path):
+    raw = read_landed(spark, root, "price_bars")
+    path = tmp_path / "ohlcv"
+    store = bar_jobs.bar_store(spark, str(path))
+    bar_jobs.append_bars(store, raw.where(F.year("ts") < 2026))
+    # A made-up unreadable file in a year the next batch does not touch: reading it would fail.
+    (path / "year=1990").mkdir()
+    (path / "year=1990" / "part-unreadable.parquet").write_bytes(b"not a parquet file")
+    fresh = bar_jobs.append_bars(store, raw.where(F.year("ts") >= 2026))
+    assert fresh.count() > 0
+    assert fresh.where(F.col("year") < 2026).count() == 0
