@@ -213,3 +213,29 @@ def test_latest_failure_reason_stays_null(spark):
             (2, "r2", "ohlcv", "PQR", False, None, None, t0 + dt.timedelta(days=1), t0, t0)]   # logged twice
     got = Q.failure_streaks(spark.createDataFrame(rows, LANDED_SCHEMAS["fetch_outcomes"])).collect()
     assert len(got) == 1 and got[0]["failures"] == 2 and got[0]["last_reason"] is None
+
+
+def test_table_scan_api_rules(spark):
+    from pitframe.operators.tables import table_scan
+    bars = spark.createDataFrame([
+        ("AAA", D(2020, 1, 2), 1.0, 2020), ("BBB", D(2020, 6, 1), 2.0, 2020), ("AAA", D(2021, 1, 4), 3.0, 2021),
+    ], "symbol string, date date, close double, year int")
+    assert table_scan(bars, date_col="date", symbols=None).count() == 3
+    assert table_scan(bars, date_col="date", symbols=[]).count() == 0
+    # The table has no series column, so a series filter is ignored.
+    assert table_scan(bars, date_col="date", series_ids=["X"]).count() == 3
+    # Filters apply before the projection: filtering on a column that is not returned still works.
+    got = table_scan(bars, date_col="date", start="2020-01-01", end="2020-12-31", symbols=["AAA"],
+                     columns=["close"]).collect()
+    assert [r["close"] for r in got] == [1.0]
+
+
+def test_conform_names_every_missing_time_column(spark):
+    from pitframe.operators.tables import FUNDAMENTALS, MissingColumnsError, conform, table_spec
+    rows = spark.createDataFrame([("AAA", 1.0, D(2024, 1, 2))], "symbol string, market_cap double, report_date date")
+    with pytest.raises(MissingColumnsError) as err:
+        conform(rows, FUNDAMENTALS)
+    named = {n.strip() for n in str(err.value).split(":", 1)[1].split(",")}
+    assert named == {"period_start_date", "period_end_date", "report_time_marker", "source", "collected_at"}
+    with pytest.raises(KeyError):
+        table_spec("no_such_table")
