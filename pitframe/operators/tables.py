@@ -159,8 +159,12 @@ def null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Co
 
 
 def net_new(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Incoming rows whose key is not stored yet (nulls in keys compare equal)."""
-    stored_keys = stored.select(*key).distinct()
+    """Incoming rows whose key is not stored yet (nulls in keys compare equal).
+
+    Repeated stored keys cannot change an anti-join's result, so the stored
+    side is only projected to its key, never deduplicated.
+    """
+    stored_keys = stored.select(*key)
     return incoming.join(stored_keys, null_safe_match(incoming, stored_keys, key), "left_anti")
 
 
