@@ -22,16 +22,22 @@ from pitframe.operators.tables import first_by_order, net_new
 from pitframe.session import checkpoint_root
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table; a path that does not exist yet reads as empty."""
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
+    """Read a stored table, or ``None`` when its path does not exist yet."""
     try:
         return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table; a path that does not exist yet reads as empty."""
+    df = read_if_present(spark, path, schema, fmt)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 @dataclass
 class KeyedStore:
     """A first-write-wins table at ``path``.
@@ -60,8 +66,12 @@ class KeyedStore:
         checkpoint_root(self.spark)
         cols = self.schema.fieldNames()
         batch = first_by_order(incoming, list(self.key), order).select(*cols)
-        stored = self.read()
+        stored = read_if_present(self.spark, self.path, self.schema)
         join_key = list(self.key)
+        if stored is None:
+            fresh = batch.checkpoint(eager=True)
+            self.append(fresh)
+            return fresh
         if self.partition_col:
             # The partition column is a function of the key, so only stored
             # partitions the batch touches can hold its keys. Their values (a few
