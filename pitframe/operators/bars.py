@@ -137,13 +137,13 @@ def tag_membership(bars: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``in_index``: the bar's date lies in some span of a ticker equal to its symbol.
 
     Spans are half-open ``[date_added, date_removed)``, open while date_removed is
-    null. Matching bars come from a semi-join and the rest from an anti-join on
-    the same condition, so overlapping or repeated spans never duplicate a bar.
+    null. Each ticker's spans are gathered into one small array (a handful per
+    ticker), so the bars meet them in a single equi-join on the symbol: every bar
+    is read once and appears once, however many spans overlap.
     """
-    s = spans.select(F.col("ticker").alias("_t"), F.col("date_added").alias("_a"),
-                     F.col("date_removed").alias("_r"))
-    cond = ((bars["symbol"] == s["_t"]) & (bars["date"] >= s["_a"])
-            & (s["_r"].isNull() | (bars["date"] < s["_r"])))
-    inside = bars.join(s, cond, "left_semi").withColumn("in_index", F.lit(True))
-    outside = bars.join(s, cond, "left_anti").withColumn("in_index", F.lit(False))
-    return inside.unionByName(outside)
+    per_ticker = spans.groupBy(F.col("ticker").alias("_t")).agg(
+        F.collect_list(F.struct(F.col("date_added").alias("a"), F.col("date_removed").alias("r"))).alias("_spans"))
+    joined = bars.join(per_ticker, bars["symbol"] == per_ticker["_t"], "left")
+    inside = F.exists(F.coalesce(F.col("_spans"), F.array()),
+                      lambda s: (F.col("date") >= s["a"]) & (s["r"].isNull() | (F.col("date") < s["r"])))
+    return joined.select(*bars.columns, F.coalesce(inside, F.lit(False)).alias("in_index"))

@@ -80,29 +80,31 @@ def fund_rows(registry: DataFrame) -> DataFrame:
 def inject_funds(merged: DataFrame, snapshot_dates: DataFrame, registry: DataFrame) -> DataFrame:
     """Add every registry fund missing from a snapshot, with null value and a fund label.
 
-    Per fund, the snapshot dates it is missing from are the array of all
-    snapshot dates (a scalar subquery: one date per landed snapshot) minus the
-    dates it was seen on; each missing date becomes one row. No join pairs dates
-    with funds. Present symbols are unchanged; applying it twice changes nothing.
+    Every fund gets a candidate row per snapshot date (the dates are a scalar
+    subquery: one per landed snapshot, exploded per fund, no join); per
+    (date, symbol) a merged holding wins over a fund candidate. The merged
+    holdings are read once. Present symbols are unchanged; applying it twice
+    changes nothing.
     """
     all_dates = snapshot_dates.agg(F.sort_array(F.collect_set("as_of"))).scalar()
-    seen = (merged.join(registry.select("symbol"), "symbol", "left_semi")
-            .groupBy("symbol").agg(F.collect_set("as_of").alias("_seen")))
-    missing = (fund_rows(registry).join(seen, "symbol", "left")
-               .select(F.explode(F.array_except(all_dates, F.coalesce("_seen", F.array().cast("array<date>"))))
-                       .alias("as_of"), "symbol", "name", "market_value", "index"))
-    return merged.select("as_of", "symbol", "name", "market_value", "index").unionByName(missing)
+    attrs = ["name", "market_value", "index"]
+    funds = fund_rows(registry).select(F.explode(all_dates).alias("as_of"), "symbol", *attrs,
+                                       F.lit(1).alias("_src"))
+    both = merged.select("as_of", "symbol", *attrs, F.lit(0).alias("_src")).unionByName(funds)
+    first = both.groupBy("as_of", "symbol").agg(F.min_by(F.struct(*attrs), "_src").alias("_r"))
+    return first.select("as_of", "symbol", *[F.col(f"_r.{a}").alias(a) for a in attrs])
 
 
-def apply_snapshots(snapshots: DataFrame) -> DataFrame:
+def apply_snapshots(snapshots: DataFrame, snapshot_dates: DataFrame | None = None) -> DataFrame:
     """The universe after applying every snapshot in date order.
 
     Per symbol: first and last snapshot seen and the attributes of the last one.
     A symbol missing from the latest snapshot was removed on the first snapshot
     after its last appearance; snapshot dates are a short list, so the next-date
-    lookup is an equi-join against a date -> next date table.
+    lookup is an equi-join against a date -> next date table. ``snapshot_dates``
+    (rows with ``as_of``) saves deriving the dates from the snapshots a second time.
     """
-    dates = snapshots.select("as_of").distinct()
+    dates = (snapshot_dates if snapshot_dates is not None else snapshots).select("as_of").distinct()
     next_date = dates.withColumn("next_as_of", F.lead("as_of").over(Window.orderBy("as_of")))
     per_symbol = snapshots.groupBy("symbol").agg(
         F.min("as_of").alias("date_added"),

@@ -31,7 +31,7 @@ def universe_of(files: DataFrame, registry: DataFrame, as_of: _dt.date | None =
     """The universe after applying the snapshots (up to ``as_of`` when given)."""
     if as_of is not None:
         files = files.where(F.col("as_of") <= F.lit(as_of))
-    return U.apply_snapshots(snapshots(files, registry))
+    return U.apply_snapshots(snapshots(files, registry), files.select("as_of"))
 
 
 def _universe(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,7 @@ def build_universe(files: DataFrame, registry: DataFrame, out_path: str) -> Data
     if empty:
         raise EmptySnapshotError(f"no holdings left after cleaning on {', '.join(str(r['as_of']) for r in empty)}")
     merged = U.merge_holdings(clean)
-    universe = U.apply_snapshots(U.inject_funds(merged, files.select("as_of"), registry))
+    universe = U.apply_snapshots(U.inject_funds(merged, files.select("as_of"), registry), files.select("as_of"))
     ordered = U.universe_order(universe).orderBy("priority").select(*U.UNIVERSE_COLUMNS)
     ordered.write.mode("errorifexists").parquet(out_path)
     return files.sparkSession.read.parquet(out_path)

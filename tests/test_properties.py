@@ -113,3 +113,21 @@ def test_insert_reads_only_partitions_the_batch_touches(spark, root, tmp_path):
     fresh = bar_jobs.append_bars(store, raw.where(F.year("ts") >= 2026))
     assert fresh.count() > 0
     assert fresh.where(F.col("year") < 2026).count() == 0
+
+
+def _reads(df, table, column):
+    import re
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = [re.search(r"ReadSchema: (\S+)", l).group(1) for l in plan.split("\n")
+               if "Scan parquet" in l and f"/{table}.parquet" in l]
+    return sum(f"{column}:" in s for s in schemas)
+
+
+def test_universe_parses_holdings_text_once(spark, root):
+    assert _reads(universe.universe_refresh(spark, root), "holding_files", "content") == 1
+
+
+def test_membership_tagging_reads_bars_once(spark, root):
+    from pitframe.plans import coverage
+    assert _reads(coverage.bars_with_membership(spark, root), "price_bars", "Close") == 1
