@@ -119,23 +119,22 @@ def onboard_candidates(universe: DataFrame, ledger: DataFrame, quarantined: Data
     """Next symbols to onboard: pending registry funds by priority, then the ``n`` largest others.
 
     ``n=0`` gives no stocks and ``None`` no limit. Pending means in the universe,
-    not onboarded and not quarantined.
+    not onboarded and not quarantined. The pending set is computed once: funds
+    and stocks are told apart by a left join with the registry, and stocks are
+    ranked by market value within their own group.
     """
     pending = (universe.select("symbol", "market_value").dropDuplicates(["symbol"])
                .join(_ledger(ledger, "onboarded"), "symbol", "left_anti")
-               .join(quarantined, "symbol", "left_anti"))
-    reg = registry.select("symbol", "priority")
-    funds = pending.join(reg, "symbol", "inner").select("symbol", F.lit(True).alias("is_fund"),
-                                                         F.lit(0).alias("_grp"), F.col("priority").alias("_p"),
-                                                         F.lit(None).cast("double").alias("_mv"))
-    others = (pending.join(reg, "symbol", "left_anti")
-              .orderBy(F.col("market_value").desc_nulls_last(), F.col("symbol")))
+               .join(quarantined, "symbol", "left_anti")
+               .join(registry.select("symbol", F.col("priority").alias("_p")), "symbol", "left")
+               .withColumn("is_fund", F.col("_p").isNotNull()))
     if n is not None:
-        others = others.limit(n)
-    others = others.select("symbol", F.lit(False).alias("is_fund"), F.lit(1).alias("_grp"),
-                           F.lit(None).cast("int").alias("_p"), F.col("market_value").alias("_mv"))
-    both = funds.unionByName(others)
-    return (positions(both, "_grp", "_p", F.col("_mv").desc_nulls_last(), "symbol")
+        by_value = Window.partitionBy("is_fund").orderBy(F.col("market_value").desc_nulls_last(), "symbol")
+        pending = (pending.withColumn("_rk", F.row_number().over(by_value))
+                   .where(F.col("is_fund") | (F.col("_rk") <= n)))
+    ranked = pending.select("symbol", "is_fund", F.when(F.col("is_fund"), 0).otherwise(1).alias("_grp"), "_p",
+                            F.when(~F.col("is_fund"), F.col("market_value")).alias("_mv"))
+    return (positions(ranked, "_grp", "_p", F.col("_mv").desc_nulls_last(), "symbol")
             .select("symbol", "is_fund", "position"))
 
 
