@@ -58,10 +58,11 @@ def consolidate_files(spark: SparkSession, raw: DataFrame, out_path: str) -> int
     which is the scalable form of "one sorted file". Nothing is written when there
     is no input.
     """
-    merged = B.consolidate(raw)
-    if merged.isEmpty():
+    # Deduplication keeps a row for every key, so the output is empty exactly when
+    # no landed row has a close; that check stops at the first such row.
+    if B.normalize_bars(raw).isEmpty():
         return 0
-    merged.orderBy("date", "symbol").write.mode("errorifexists").parquet(out_path)
+    B.consolidate(raw).orderBy("date", "symbol").write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path).count()
 
 
