@@ -257,3 +257,19 @@ def test_universe_build_rejects_empty_snapshots_and_headerless_files(spark, tmp_
     assert not out.exists()
     built = build_universe(spark.createDataFrame([good], files), registry, str(out / "c"))
     assert {r["symbol"] for r in built.collect()} == {"AAA", "BRK-B", "XYW", "FND"}
+
+
+def test_universe_csv_older_layouts(spark, tmp_path):
+    from pitframe.sources.universe_csv import read_universe_csv, universe_symbols
+    old = tmp_path / "old.csv"
+    old.write_text("symbol,name,market_value\nAAA,Alpha,10.5\n,No Symbol,1\nBBB,\"Beta, Inc.\",n/a\n")
+    rows = read_universe_csv(spark, str(old)).orderBy("file_order").collect()
+    assert [r["symbol"] for r in rows] == ["AAA", None, "BBB"]
+    assert all(r["date_added"] == D(2000, 1, 1) and r["index"] == "RUT2000" and r["date_removed"] is None
+               for r in rows)
+    assert rows[2]["name"] == "Beta, Inc." and rows[2]["market_value"] is None
+    assert [r["symbol"] for r in universe_symbols(read_universe_csv(spark, str(old))).collect()] == ["AAA", "BBB"]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("ticker,name\nAAA,Alpha\n")
+    with pytest.raises(ValueError, match="no symbol column"):
+        read_universe_csv(spark, str(bad))
