@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitframe.operators.tables import first_by_order, net_new
+from pitframe.operators.tables import conform, first_by_order, net_new, table_spec
+from pitframe.operators.tables import table_scan as scan_rows
 from pitframe.session import checkpoint_root
 
 
@@ -100,3 +101,47 @@ class KeyedStore:
         if self.partition_col:
             writer = writer.partitionBy(self.partition_col)
         writer.parquet(self.path)
+
+
+def table_store(spark: SparkSession, data_dir: str, name: str) -> KeyedStore:
+    """The keyed store of a declared table (``ohlcv``, ``macro``, ...) below ``data_dir``.
+
+    An unknown name raises ``KeyError``. Year-partitioned tables carry a
+    ``year`` partition column derived from ``period_start_date``.
+    """
+    spec = table_spec(name)
+    fields = list(spec.schema.fields)
+    if spec.year_partitioned:
+        fields.append(T.StructField("year", T.IntegerType()))
+    return KeyedStore(spark, f"{data_dir.rstrip('/')}/{name}", T.StructType(fields), spec.key, spec.sort,
+                      "year" if spec.year_partitioned else None)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, *, start=None, end=None, symbols=None,
+               series_ids=None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a declared table with inclusive ``period_start_date`` bounds, id lists and a projection.
+
+    ``None`` means no filter and an empty list no rows; an id filter the table
+    has no column for is ignored; a table not written yet reads as empty with
+    its columns. Filters apply before the projection, and date bounds also bound
+    the ``year`` partitions. ``year`` itself is not returned unless asked for.
+    """
+    spec = table_spec(name)
+    rows = table_store(spark, data_dir, name).read()
+    return scan_rows(rows, date_col="period_start_date", start=start, end=end, symbols=symbols,
+                     series_ids=series_ids, columns=list(columns) if columns is not None else spec.columns)
+
+
+def write_table(df: DataFrame, name: str, data_dir: str, order: Sequence[Column] | None = None) -> int:
+    """Conform rows to a declared table and insert the net-new keys; returns how many were added.
+
+    Stored rows always win; among incoming rows of one key the first in
+    ``order`` wins (by default the earliest ``collected_at``). Rows lacking any of
+    the six time columns are rejected with all missing names in one error.
+    """
+    spec = table_spec(name)
+    store = table_store(df.sparkSession, data_dir, name)
+    rows = conform(df, spec)
+    if spec.year_partitioned:
+        rows = rows.withColumn("year", F.year("period_start_date"))
+    return store.insert(rows, list(order) if order is not None else [F.col("collected_at").asc()]).count()
