@@ -2,10 +2,13 @@
 
 A store is a directory of Parquet files, optionally partitioned by ``year``.
 Inserting never rewrites stored files: new keys are found with an anti-join
-(null keys compare equal) and appended. The net-new rows are checkpointed to
-the shared checkpoint folder before the append, so counts taken afterwards do
-not re-run the anti-join against the grown store, and a lost executor is
-recovered from the checkpoint rather than from a changed input.
+(null keys compare equal) against the stored partitions the batch touches, and
+appended. The net-new rows are checkpointed to the shared checkpoint folder
+before the append, so counts taken afterwards do not re-run the anti-join
+against the grown store, and a lost executor is recovered from the checkpoint
+rather than from a changed input.
+
+``read_table`` and ``write_table`` do the same for the declared tables by name.
 """
 
 from __future__ import annotations
