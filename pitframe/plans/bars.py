@@ -119,6 +119,27 @@ def insert_new(spark: SparkSession, root: str, cutoff: _dt.datetime = INSERT_CUT
             .groupBy("symbol").agg(F.count(F.lit(1)).alias("net_new")))
 
 
+def ingest_requests(raw: DataFrame, requests: DataFrame, store: KeyedStore, today: _dt.date = TODAY,
+                    history_years: int = HISTORY_YEARS) -> DataFrame:
+    """Store landed bars and give one outcome per requested (symbol, mode).
+
+    ``mode`` is ``onboard`` (full history wanted) or ``update`` (from the
+    symbol's own watermark). Every landed row is stored first-write-wins; an
+    update succeeds even with nothing new, an onboard only when rows were
+    written. Outcomes are checkpointed, so they stay fixed once the store grows.
+    """
+    # Watermarks come from the store as it was before this run.
+    watermarks = B.bar_watermarks(requests, store.read(), today, history_years)
+    added = append_bars(store, raw)
+    written = added.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_written"))
+    return (requests.join(watermarks.select("symbol", "resume_from"), "symbol", "left")
+            .join(written, "symbol", "left")
+            .select("symbol", "mode",
+                    F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
+            .withColumn("success", (F.col("mode") == "update") | (F.col("rows_written") > 0))
+            .checkpoint(eager=True))
+
+
 def ingest_bars(spark: SparkSession, raw: DataFrame, ledger: DataFrame, registry: DataFrame,
                 store: KeyedStore, ledger_path: str | None, today: _dt.date = TODAY,
                 history_years: int = HISTORY_YEARS) -> DataFrame:
@@ -126,24 +147,13 @@ def ingest_bars(spark: SparkSession, raw: DataFrame, ledger: DataFrame, registry
 
     Requests: onboarded symbols are updated from their own watermark (not one
     global last-run date); registry funds not yet onboarded are onboarded with
-    full history. Every landed row is stored first-write-wins. One outcome per
-    requested symbol: updates succeed even with nothing new, onboards only when
-    rows were written. Successful onboards are appended to the onboarded ledger.
+    full history. Successful onboards are appended to the onboarded ledger.
     """
     onboarded = ledger_symbols(ledger, "onboarded")
     funds = registry.select("symbol").distinct()
     requests = (onboarded.withColumn("mode", F.lit("update"))
                 .unionByName(funds.join(onboarded, "symbol", "left_anti").withColumn("mode", F.lit("onboard"))))
-    # Watermarks come from the store as it was before this run.
-    watermarks = B.bar_watermarks(requests, store.read(), today, history_years)
-    added = append_bars(store, raw)
-    written = added.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_written"))
-    outcomes = (requests.join(watermarks.select("symbol", "resume_from"), "symbol", "left")
-                .join(written, "symbol", "left")
-                .select("symbol", "mode",
-                        F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
-                .withColumn("success", (F.col("mode") == "update") | (F.col("rows_written") > 0))
-                .checkpoint(eager=True))
+    outcomes = ingest_requests(raw, requests, store, today, history_years)
     if ledger_path:
         (outcomes.where((F.col("mode") == "onboard") & F.col("success"))
          .select("symbol", F.lit("onboarded").alias("ledger"), F.lit(today).alias("entered_on"))
@@ -151,6 +161,25 @@ def ingest_bars(spark: SparkSession, raw: DataFrame, ledger: DataFrame, registry
     return outcomes
 
 
+def index_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The keyed table of index levels: bars of index symbols, not partitioned (a few series)."""
+    schema = T.StructType([f for f in B.STORED_BAR_SCHEMA.fields if f.name != "year"])
+    return KeyedStore(spark, path, schema, tuple(B.BAR_KEY), sort=("date", "symbol"), partition_col=None)
+
+
+def ingest_indices(raw: DataFrame, symbols: DataFrame, store: KeyedStore, today: _dt.date = TODAY,
+                   history_years: int = HISTORY_YEARS) -> DataFrame:
+    """Update index symbols: each resumes from its last stored day, or loads ``history_years`` when new.
+
+    Only bars of the requested symbols are stored. One outcome per symbol.
+    """
+    stored = store.read().select("symbol").distinct().withColumn("_known", F.lit(True))
+    requests = (symbols.select("symbol").distinct().join(stored, "symbol", "left")
+                .select("symbol", F.when(F.col("_known"), F.lit("update")).otherwise(F.lit("onboard")).alias("mode")))
+    wanted = raw.join(requests.select("symbol"), "symbol", "left_semi")
+    return ingest_requests(wanted, requests, store, today, history_years)
+
+
 def bars_ingest(spark: SparkSession, root: str, today: _dt.date = TODAY, store_path: str | None = None,
                 ledger_path: str | None = None) -> DataFrame:
     land = landing(spark, root)
