@@ -137,7 +137,7 @@ def batch_numbers(obs: DataFrame) -> DataFrame:
     return first.select("extract_id", F.row_number().over(Window.orderBy("_first", "extract_id")).alias("batch"))
 
 
-def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame) -> DataFrame:
+def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame, dry_run: bool = False) -> DataFrame:
     """Load landed extracts batch by batch, in landing order, in a single pass.
 
     Loading batch ``b`` sees exactly what batches before it stored, so each
@@ -151,7 +151,9 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame) -
     Returns one row per (batch, series) with present incoming vintages:
     ``extract_id``, the series' watermark before the batch (``resume_from``),
     ``revisions`` (vintages revising a period stored before the batch) and
-    ``rows_added``. Rerunning adds no row and reports no additions.
+    ``rows_added``. Rerunning adds no row and reports no additions. A dry run
+    reports the same figures and writes nothing (the bootstrap count of a first
+    migration).
     """
     batches = batch_numbers(obs).checkpoint(eager=True)
     period = ["series_id", "period_start_date"]
@@ -197,6 +199,8 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame) -
                        .otherwise(F.date_sub("_last", lookback)).alias("resume_from"),
                       "revisions", "rows_added")
               .checkpoint(eager=True))
+    if dry_run:
+        return report
     # Winners of batches 1.. are exactly the keys not stored yet, one row each.
     store.append(ranked.where((F.col("_k") == 1) & (F.col("batch") > 0))
                  .select(*V.VINTAGE_KEY, "value", F.col("landed_at").alias("collected_at")))

@@ -273,3 +273,19 @@ def test_universe_csv_older_layouts(spark, tmp_path):
     bad.write_text("ticker,name\nAAA,Alpha\n")
     with pytest.raises(ValueError, match="no symbol column"):
         read_universe_csv(spark, str(bad))
+
+
+def test_index_member_fallbacks(spark):
+    onboarded = spark.createDataFrame([("CCC",), ("AAA",), ("BBB",), ("AAA",)], "symbol string")
+    no_universe = U.index_members(None, onboarded).orderBy("priority").collect()
+    assert [(r["symbol"], r["priority"]) for r in no_universe] == [("AAA", 1), ("BBB", 2), ("CCC", 3)]
+    unlabeled = spark.createDataFrame([("AAA", 5.0), ("CCC", 9.0), ("ZZZ", 1.0)], "symbol string, market_value double")
+    got = U.index_members(unlabeled, onboarded).orderBy("priority").collect()
+    assert [r["symbol"] for r in got] == ["CCC", "AAA"]
+
+
+def test_macro_dry_run_writes_nothing(spark, tmp_path):
+    store = macro_store(spark, str(tmp_path / "macro"))
+    report = load_macro_batches(store, _obs(spark, VINTAGES), _registry(spark), dry_run=True)
+    assert report.agg(F.sum("rows_added")).first()[0] > 0
+    assert store.read().count() == 0
