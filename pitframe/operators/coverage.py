@@ -103,8 +103,19 @@ def positions(df: DataFrame, *order, name: str = "position") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def update_candidates(universe: DataFrame, ledger: DataFrame, quarantined: DataFrame, today: _dt.date) -> DataFrame:
-    """Universe symbols onboarded before ``today``, not onboarded today, not quarantined."""
+def active_members(universe: DataFrame) -> DataFrame:
+    """Universe rows not stamped removed (all rows when the universe has no removal column)."""
+    return universe.where(F.col("date_removed").isNull()) if "date_removed" in universe.columns else universe
+
+
+def update_candidates(universe: DataFrame, ledger: DataFrame, quarantined: DataFrame, today: _dt.date,
+                      active_only: bool = False) -> DataFrame:
+    """Universe symbols onboarded before ``today``, not onboarded today, not quarantined.
+
+    Removed symbols stay candidates unless ``active_only``.
+    """
+    if active_only:
+        universe = active_members(universe)
     onboarded = ledger.where(F.col("ledger") == "onboarded")
     earlier = onboarded.where(F.col("entered_on") < F.lit(today)).select("symbol")
     today_rows = onboarded.where(F.col("entered_on") == F.lit(today)).select("symbol")
@@ -115,14 +126,17 @@ def update_candidates(universe: DataFrame, ledger: DataFrame, quarantined: DataF
 
 
 def onboard_candidates(universe: DataFrame, ledger: DataFrame, quarantined: DataFrame, registry: DataFrame,
-                       n: int | None = 50) -> DataFrame:
+                       n: int | None = 50, active_only: bool = False) -> DataFrame:
     """Next symbols to onboard: pending registry funds by priority, then the ``n`` largest others.
 
     ``n=0`` gives no stocks and ``None`` no limit. Pending means in the universe,
     not onboarded and not quarantined. The pending set is computed once: funds
     and stocks are told apart by a left join with the registry, and stocks are
-    ranked by market value within their own group.
+    ranked by market value within their own group. Removed symbols stay
+    candidates unless ``active_only``.
     """
+    if active_only:
+        universe = active_members(universe)
     pending = (universe.select("symbol", "market_value").dropDuplicates(["symbol"])
                .join(_ledger(ledger, "onboarded"), "symbol", "left_anti")
                .join(quarantined, "symbol", "left_anti")

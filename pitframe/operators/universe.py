@@ -135,16 +135,19 @@ def active_on(universe: DataFrame) -> DataFrame:
     return universe.where(F.col("date_removed").isNull())
 
 
-def index_members(universe: DataFrame | None, onboarded: DataFrame, index_label: str = "SP500") -> DataFrame:
+def index_members(universe: DataFrame | None, onboarded: DataFrame, index_label: str = "SP500",
+                  active_only: bool = False) -> DataFrame:
     """Onboarded symbols whose universe label contains ``index_label``, in priority order.
 
-    Removed symbols stay eligible. A universe without an ``index`` column makes
+    Removed symbols stay eligible unless ``active_only``. A universe without an ``index`` column makes
     every onboarded universe symbol eligible; without a universe at all, every
     onboarded symbol is, ordered by name.
     """
     symbols = onboarded.select("symbol").distinct()
     if universe is None:
         return positions(symbols, "symbol", name="priority").select("symbol", "priority")
+    if active_only and "date_removed" in universe.columns:
+        universe = universe.where(F.col("date_removed").isNull())
     members = universe.where(F.col("index").contains(index_label)) if "index" in universe.columns else universe
     members = members.join(symbols, "symbol", "left_semi")
     return universe_order(members).select("symbol", "priority")

@@ -103,7 +103,7 @@ def _outcome_log(outcomes: DataFrame, run_id: str, data_type: str, started: _dt.
 def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date = TODAY,
               batch_size: int | None = BATCH_SIZE, history_years: int = HISTORY_YEARS,
               universe_max_age_days: int = UNIVERSE_MAX_AGE_DAYS, snapshots: bool = True, options: bool = True,
-              macro: bool = True) -> DataFrame:
+              macro: bool = True, options_batch: int = BATCH_SIZE) -> DataFrame:
     """Run every daily step against the state in ``state_path``; returns one summary row per step."""
     land = landing(spark, root)
     started = _dt.datetime.now(_dt.timezone.utc)
@@ -168,7 +168,7 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
         funds = registry.join(onboarded, "symbol", "left_semi").select("symbol", "priority")
         members = U.index_members(universe, onboarded)
         cycle_ledger = ledger.unionByName(read_or_empty(spark, ledger_path, _LEDGER_SCHEMA))
-        batch, _ = C.rotation_batch(funds, members, cycle_ledger, batch_size or BATCH_SIZE)
+        batch, _ = C.rotation_batch(funds, members, cycle_ledger, options_batch)
         batch = batch.checkpoint(eager=True)
         chains = land.option_chains.join(batch.select("symbol"), "symbol", "left_semi")
         per_o = batch.select("symbol").join(ingest_options(chains, option_store(spark, f"{state_path}/options")),

@@ -289,3 +289,28 @@ def test_macro_dry_run_writes_nothing(spark, tmp_path):
     report = load_macro_batches(store, _obs(spark, VINTAGES), _registry(spark), dry_run=True)
     assert report.agg(F.sum("rows_added")).first()[0] > 0
     assert store.read().count() == 0
+
+
+def test_work_lists_keep_removed_symbols_unless_active_only(spark):
+    from pitframe.operators import coverage as C
+    universe = spark.createDataFrame([
+        ("AAA", "Alpha", 10.0, "SP500", D(2024, 1, 2), None),
+        ("OLD", "Gone", 50.0, "SP500", D(2024, 1, 2), D(2024, 6, 30)),
+        ("NEW", "Fresh", 5.0, "SP500", D(2024, 1, 2), None),
+    ], "symbol string, name string, market_value double, index string, date_added date, date_removed date")
+    ledger = spark.createDataFrame([("AAA", "onboarded", D(2024, 2, 1)), ("OLD", "onboarded", D(2024, 2, 1))],
+                                   LANDED_SCHEMAS["ledger_entries"])
+    nobody = spark.createDataFrame([], "symbol string")
+    registry = spark.createDataFrame([], LANDED_SCHEMAS["fund_registry"])
+    today = D(2024, 12, 31)
+    assert {r[0] for r in C.update_candidates(universe, ledger, nobody, today).collect()} == {"AAA", "OLD"}
+    assert {r[0] for r in C.update_candidates(universe, ledger, nobody, today, active_only=True).collect()} == {"AAA"}
+    onboarded = ledger.select("symbol")
+    assert [r[0] for r in U.index_members(universe, onboarded).orderBy("priority").collect()] == ["OLD", "AAA"]
+    assert [r[0] for r in U.index_members(universe, onboarded, active_only=True).collect()] == ["AAA"]
+    unlisted = universe.union(spark.createDataFrame(
+        [("GONE2", "Gone too", 99.0, "SP500", D(2024, 1, 2), D(2024, 3, 31))], universe.schema))
+    assert [r[0] for r in C.onboard_candidates(unlisted, ledger, nobody, registry, 5).orderBy("position").collect()] \
+        == ["GONE2", "NEW"]
+    assert [r[0] for r in C.onboard_candidates(unlisted, ledger, nobody, registry, 5, active_only=True).collect()] \
+        == ["NEW"]
