@@ -7,7 +7,7 @@ tables. Progress lives in a state folder (``state_path``):
 * ``universe``      the universe dimension, with the date it was built
 * ``ohlcv``         the keyed bar table
 * ``ledger``        ledger entries written by runs (onboarded, options_cycle)
-* ``outcomes``      per-symbol outcomes of runs, in the landed outcome-log layout
+* ``outcomes``      one outcome per requested symbol and step, in the landed outcome-log layout
 * ``analyst_estimates``, ``fundamentals``, ``options``, ``macro``  snapshot stores
 
 A second run on the same day finds nothing new to onboard or store.
@@ -145,25 +145,43 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
     onboarded_now.select("symbol", F.lit("onboarded").alias("ledger"), F.lit(today).alias("entered_on")) \
         .write.mode("append").parquet(ledger_path)
     seq0 = log.agg(F.max("seq")).first()[0] or 0
+
+    def record(step: str, data_type: str, outcomes: DataFrame) -> None:
+        """Summarise one step and append its per-symbol outcomes to the outcome log."""
+        nonlocal seq0
+        outcomes = outcomes.checkpoint(eager=True)
+        parts.append(_summary(step, outcomes, F.col("success"), F.col("rows_written")))
+        _outcome_log(outcomes, f"{run_tag}-{data_type}", data_type, started, seq0) \
+            .write.mode("append").parquet(outcomes_path)
+        seq0 += outcomes.count()
+
     for mode, data_type in (("onboard", "ohlcv_onboard"), ("update", "ohlcv")):
-        done = bar_outcomes.where(F.col("mode") == mode)
-        parts.append(_summary(mode, done, F.col("success"), F.col("rows_written")))
-        out = _outcome_log(done.drop("mode"), f"{run_tag}-{data_type}", data_type, started, seq0)
-        out.write.mode("append").parquet(outcomes_path)
-        seq0 += done.count()
+        record(mode, data_type, bar_outcomes.where(F.col("mode") == mode).drop("mode"))
+
+    def outcomes_of(requested: DataFrame, usable: DataFrame, written: DataFrame) -> DataFrame:
+        """One outcome per requested symbol: success when usable data arrived, rows it stored."""
+        return (requested.select("symbol").distinct()
+                .join(usable.select("symbol").distinct().withColumn("_usable", F.lit(True)), "symbol", "left")
+                .join(written, "symbol", "left")
+                .select("symbol", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
+                        F.coalesce("_usable", F.lit(False)).alias("success")))
 
     onboarded = ledger_symbols(land.ledger_entries.unionByName(read_or_empty(spark, ledger_path, _LEDGER_SCHEMA)),
                                "onboarded").checkpoint(eager=True)
     if snapshots:
-        quotes = land.quote_payloads.join(onboarded, "symbol", "left_semi")
+        equities = onboarded.join(registry.select("symbol"), "symbol", "left_anti")
+        quotes = land.quote_payloads.join(equities, "symbol", "left_semi")
         _, per_symbol = snapshot_analyst(quotes, registry, analyst_store(spark, f"{state_path}/analyst_estimates"))
-        parts.append(_summary("analyst_estimates", per_symbol, F.col("saved") > 0, F.col("saved")))
+        record("analyst_estimates", "analyst_estimates",
+               outcomes_of(equities, S.analyst_extract(quotes),
+                           per_symbol.select("symbol", F.col("saved").alias("rows_written"))))
         probes = quotes.select("symbol", S.utc_date("collected_at").alias("collected_on"))
         filing_dates = S.filing_as_of(probes, S.cik_map(land.ticker_map), S.filings_flatten(land.filing_payloads))
         added_f = snapshot_fundamentals(quotes, registry, filing_dates,
                                         fundamentals_store(spark, f"{state_path}/fundamentals"))
-        per_f = added_f.groupBy("symbol").agg(F.count(F.lit(1)).alias("saved"))
-        parts.append(_summary("fundamentals", per_f, F.col("saved") > 0, F.col("saved")))
+        record("fundamentals", "fundamentals",
+               outcomes_of(equities, S.fundamentals_extract(quotes),
+                           added_f.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_written"))))
     if options:
         funds = registry.join(onboarded, "symbol", "left_semi").select("symbol", "priority")
         members = U.index_members(universe, onboarded)
@@ -171,9 +189,10 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
         batch, _ = C.rotation_batch(funds, members, cycle_ledger, options_batch)
         batch = batch.checkpoint(eager=True)
         chains = land.option_chains.join(batch.select("symbol"), "symbol", "left_semi")
-        per_o = batch.select("symbol").join(ingest_options(chains, option_store(spark, f"{state_path}/options")),
-                                            "symbol", "left")
-        parts.append(_summary("options", per_o, F.col("contracts_added") > 0, F.col("contracts_added")))
+        added_o = ingest_options(chains, option_store(spark, f"{state_path}/options"))
+        record("options", "options",
+               outcomes_of(batch, S.flatten_options(chains),
+                           added_o.select("symbol", F.col("contracts_added").alias("rows_written"))))
         batch.select("symbol", F.lit("options_cycle").alias("ledger"), F.lit(today).alias("entered_on")) \
             .write.mode("append").parquet(ledger_path)
     if macro:
