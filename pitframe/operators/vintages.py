@@ -151,17 +151,19 @@ def revisions_detect(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     A vintage counts when its (series, period) is stored but its report date is
     not. New periods and already-stored keys count as zero. Inputs are clean
-    vintages (series_id, period_start_date, report_date).
+    vintages (series_id, period_start_date, report_date). Both sides are read
+    once: their keys are unioned with a source flag and partitioned by
+    (series, period), where "period stored" is a window maximum.
     """
-    periods = stored.select("series_id", "period_start_date").distinct()
-    keys = stored.select(*VINTAGE_KEY).distinct()
-    inc = incoming.select(*VINTAGE_KEY).distinct()
-    revising = (inc.join(periods, ["series_id", "period_start_date"], "left_semi")
-                   .join(keys, VINTAGE_KEY, "left_anti"))
-    counts = revising.groupBy("series_id").agg(F.count(F.lit(1)).alias("revisions"))
-    return (inc.select("series_id").distinct()
-               .join(counts, "series_id", "left")
-               .select("series_id", F.coalesce("revisions", F.lit(0)).cast("bigint").alias("revisions")))
+    flagged = (stored.select(*VINTAGE_KEY, F.lit(True).alias("_s"), F.lit(False).alias("_i"))
+               .unionByName(incoming.select(*VINTAGE_KEY, F.lit(False).alias("_s"), F.lit(True).alias("_i")))
+               .repartition("series_id", "period_start_date"))
+    keys = flagged.groupBy(*VINTAGE_KEY).agg(F.max("_s").alias("_key_stored"), F.max("_i").alias("_incoming"))
+    period_stored = F.max("_key_stored").over(Window.partitionBy("series_id", "period_start_date"))
+    marked = keys.withColumn("_period_stored", period_stored).where(F.col("_incoming"))
+    revises = F.col("_period_stored") & ~F.col("_key_stored")
+    return (marked.groupBy("series_id")
+            .agg(F.count_if(revises).cast("bigint").alias("revisions")))
 
 
 def vintage_watermarks(stored: DataFrame, registry: DataFrame, bootstrap: _dt.date = BOOTSTRAP_DATE,
