@@ -16,8 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    # Net-new rows are checkpointed to shared storage before every keyed append.
-    "spark.checkpoint.compress": "true",
 }
 
 
