@@ -314,3 +314,24 @@ def test_work_lists_keep_removed_symbols_unless_active_only(spark):
         == ["GONE2", "NEW"]
     assert [r[0] for r in C.onboard_candidates(unlisted, ledger, nobody, registry, 5, active_only=True).collect()] \
         == ["NEW"]
+
+
+def test_run_history_missing_or_corrupt_reads_as_empty(spark, tmp_path):
+    from pitframe.operators import quality as Q
+    from pitframe.sources.run_log import read_run_history
+    assert read_run_history(spark, str(tmp_path / "none")).count() == 0
+    folder = tmp_path / "history"
+    folder.mkdir()
+    # A made-up history: one good record, one truncated line and one line that is not JSON.
+    good = {"run_id": "r1", "data_type": "ohlcv", "start_time": "2026-12-01T06:00:00Z",
+            "end_time": "2026-12-01T06:05:00Z", "duration_seconds": 300.0, "symbols_attempted": 2,
+            "symbols_succeeded": 1, "symbols_failed": [{"symbol": "AAA", "reason": "timeout"}],
+            "rows_written": {"ohlcv": 10}}
+    old = dict(good, run_id="r0", start_time="2026-01-01T06:00:00Z")
+    (folder / "part-0.json").write_text(
+        json.dumps(good) + "\n" + json.dumps(old) + "\n" + '{"run_id": "r2", "data_ty' + "\n" + "not json\n")
+    runs = read_run_history(spark, str(folder))
+    assert sorted(r["run_id"] for r in runs.collect()) == ["r0", "r1"]
+    kept = Q.retain_runs(runs.unionByName(runs), dt.datetime(2027, 1, 1, tzinfo=UTC), 90).collect()
+    assert [r["run_id"] for r in kept] == ["r1"]
+    assert kept[0]["symbols_failed"][0]["reason"] == "timeout" and kept[0]["rows_written"]["ohlcv"] == 10
