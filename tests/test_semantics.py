@@ -335,3 +335,18 @@ def test_run_history_missing_or_corrupt_reads_as_empty(spark, tmp_path):
     kept = Q.retain_runs(runs.unionByName(runs), dt.datetime(2027, 1, 1, tzinfo=UTC), 90).collect()
     assert [r["run_id"] for r in kept] == ["r1"]
     assert kept[0]["symbols_failed"][0]["reason"] == "timeout" and kept[0]["rows_written"]["ohlcv"] == 10
+
+
+def test_freshness_limits(spark):
+    from pitframe.operators import quality as Q
+    now = dt.datetime(2027, 1, 1, tzinfo=UTC)
+    last = spark.createDataFrame([
+        ("ohlcv", dt.datetime(2026, 12, 30)),        # exactly 2 days: not stale
+        ("options", dt.datetime(2026, 12, 1)),       # 31 days against 14: stale
+        ("fundamentals", None),                      # nothing landed: stale, no age
+    ], "dataset string, last_update timestamp")      # macro is missing entirely: stale, no age
+    got = {r["dataset"]: r for r in Q.freshness(last, now).collect()}
+    assert got["ohlcv"]["age_days"] == 2.0 and got["ohlcv"]["is_stale"] is False
+    assert got["options"]["is_stale"] is True
+    assert got["fundamentals"]["age_days"] is None and got["fundamentals"]["is_stale"] is True
+    assert got["macro"]["age_days"] is None and got["macro"]["is_stale"] is True
