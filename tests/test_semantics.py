@@ -350,3 +350,19 @@ def test_freshness_limits(spark):
     assert got["options"]["is_stale"] is True
     assert got["fundamentals"]["age_days"] is None and got["fundamentals"]["is_stale"] is True
     assert got["macro"]["age_days"] is None and got["macro"]["is_stale"] is True
+
+
+def test_silent_failure_rules(spark):
+    from pitframe.operators import quality as Q
+    t = dt.datetime
+    runs = spark.createDataFrame([
+        ("on1", "ohlcv_onboard", t(2026, 12, 1, 6), 3, 0, {"ohlcv_onboard": 0}),   # nothing onboarded
+        ("on2", "ohlcv_onboard", t(2026, 12, 2, 6), 0, 0, {"ohlcv_onboard": 0}),   # no attempts: not silent
+        ("up1", "ohlcv", t(2026, 12, 1, 6), 5, 5, {"ohlcv": 10}),
+        ("up2", "ohlcv", t(2026, 12, 2, 6), 5, 5, {"ohlcv": 0}),                  # one day later: fine
+        ("up3", "ohlcv", t(2026, 12, 5, 6), 5, 5, {"ohlcv": 0}),                  # three days later: silent
+        ("op1", "options", t(2026, 12, 5, 7), 4, 4, {"options": 0}),              # no data stored
+    ], "run_id string, data_type string, start_time timestamp, symbols_attempted long, "
+       "symbols_succeeded long, rows_written map<string,long>")
+    got = sorted((r["run_id"], r["rule"]) for r in Q.silent_failures(runs).collect())
+    assert got == [("on1", "onboard_no_success"), ("op1", "options_no_data"), ("up3", "update_no_rows")]
