@@ -366,3 +366,19 @@ def test_silent_failure_rules(spark):
        "symbols_succeeded long, rows_written map<string,long>")
     got = sorted((r["run_id"], r["rule"]) for r in Q.silent_failures(runs).collect())
     assert got == [("on1", "onboard_no_success"), ("op1", "options_no_data"), ("up3", "update_no_rows")]
+
+
+def test_holdings_merge_across_indices(spark):
+    clean = spark.createDataFrame([
+        ("f1", D(2024, 3, 31), 1, "AAA", "Alpha Large", 50.0, "SP500"),
+        ("f2", D(2024, 3, 31), 1, "AAA", "Alpha Small", 5.0, "RUT2000"),
+        ("f2", D(2024, 3, 31), 2, "BBB", None, 7.0, "RUT2000"),
+        ("f2", D(2024, 3, 31), 3, "BBB", "Beta", None, "RUT2000"),
+        ("f1", D(2024, 6, 30), 1, "AAA", "Alpha", 55.0, "SP500"),
+    ], "file_name string, as_of date, line_no int, symbol string, name string, market_value double, index string")
+    got = {(r["as_of"], r["symbol"]): r for r in U.merge_holdings(clean).collect()}
+    a = got[(D(2024, 3, 31), "AAA")]
+    assert (a["name"], a["market_value"], a["index"]) == ("Alpha Large", 50.0, "SP500,RUT2000")
+    b = got[(D(2024, 3, 31), "BBB")]
+    assert (b["name"], b["market_value"], b["index"]) == ("Beta", 7.0, "RUT2000")
+    assert got[(D(2024, 6, 30), "AAA")]["index"] == "SP500"
