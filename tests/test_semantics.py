@@ -382,3 +382,12 @@ def test_holdings_merge_across_indices(spark):
     b = got[(D(2024, 3, 31), "BBB")]
     assert (b["name"], b["market_value"], b["index"]) == ("Beta", 7.0, "RUT2000")
     assert got[(D(2024, 6, 30), "AAA")]["index"] == "SP500"
+
+
+def test_history_window_on_leap_day(spark):
+    bars = spark.createDataFrame([("AAA", D(2014, 2, 27)), ("AAA", D(2014, 2, 28)), ("AAA", D(2024, 2, 28)),
+                                  ("AAA", D(2024, 2, 29))], "symbol string, date date")
+    lo, hi = B.history_bounds(D(2024, 2, 29), 10)
+    got = sorted(r["date"] for r in B.bars_in_window(bars, lo, hi).collect())
+    # Ten years before 29 February is the 28th; today itself is outside the window.
+    assert got == [D(2014, 2, 28), D(2024, 2, 28)]
