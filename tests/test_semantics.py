@@ -391,3 +391,25 @@ def test_history_window_on_leap_day(spark):
     got = sorted(r["date"] for r in B.bars_in_window(bars, lo, hi).collect())
     # Ten years before 29 February is the 28th; today itself is outside the window.
     assert got == [D(2014, 2, 28), D(2024, 2, 28)]
+
+
+def test_membership_parse_dirty_rows(spark):
+    from pitframe.operators.membership import membership_summary, parse_membership
+    raw = spark.createDataFrame([
+        ("  AAA ", "2001-01-02", "2005-06-30"),
+        ("  AAA ", "2001-01-02", "2005-06-30"),     # exact repeat: kept
+        ("aaa", "2010-03-01", ""),                   # lower case stays as written; empty end: active
+        ("BBB", "not-a-date", ""),                   # bad start: dropped
+        ("CCC", "03/15/2004", "2006-01-01"),         # mm/dd/yyyy start: dropped
+        ("DDD", "2004-01-01", "TBD"),                # unparseable end: active
+        ("   ", "2004-01-01", ""),                   # blank ticker: dropped
+    ], "ticker string, start_date string, end_date string").toDF(" ticker ", "start_date", "end_date ")
+    spans = parse_membership(raw)
+    got = sorted((r["ticker"], r["date_added"], r["date_removed"]) for r in spans.collect())
+    assert got == [("AAA", D(2001, 1, 2), D(2005, 6, 30)), ("AAA", D(2001, 1, 2), D(2005, 6, 30)),
+                   ("DDD", D(2004, 1, 1), None), ("aaa", D(2010, 3, 1), None)]
+    assert {r["index"] for r in spans.collect()} == {"SP500"}
+    s = membership_summary(spans).first()
+    assert (s["tickers"], s["spans"], s["active_spans"], s["ended_spans"]) == (3, 4, 2, 2)
+    with pytest.raises(ValueError, match="end_date"):
+        parse_membership(raw.drop("end_date "))
