@@ -413,3 +413,24 @@ def test_membership_parse_dirty_rows(spark):
     assert (s["tickers"], s["spans"], s["active_spans"], s["ended_spans"]) == (3, 4, 2, 2)
     with pytest.raises(ValueError, match="end_date"):
         parse_membership(raw.drop("end_date "))
+
+
+def test_quote_payload_leniency(spark):
+    # Made-up vendor quote payloads.
+    quotes = spark.createDataFrame([
+        ("AAA", ts(2024, 5, 1, 15), json.dumps({"marketCap": "1500000000", "trailingPE": "NaN", "forwardPE": 12.5,
+                                                 "targetMeanPrice": 30, "recommendationMean": 1.8,
+                                                 "numberOfAnalystOpinions": "12"})),
+        ("BBB", ts(2024, 5, 1, 15), json.dumps({"marketCap": 0, "targetMeanPrice": 0})),        # both dropped
+        ("CCC", ts(2024, 5, 1, 15), '{"marketCap": 2000000, "targetMeanPrice": 5'),            # truncated
+        ("DDD", ts(2024, 5, 1, 15), json.dumps({"targetMeanPrice": "41.5", "recommendationMean": "2"})),
+    ], LANDED_SCHEMAS["quote_payloads"])
+    fund = {r["symbol"]: r for r in S.fundamentals_extract(quotes).collect()}
+    assert set(fund) == {"AAA"}
+    assert fund["AAA"]["market_cap"] == 1.5e9 and fund["AAA"]["trailing_pe"] is None
+    assert fund["AAA"]["forward_pe"] == 12.5 and fund["AAA"]["collected_on"] == D(2024, 5, 1)
+    est = {r["symbol"]: r for r in S.analyst_extract(quotes).collect()}
+    assert set(est) == {"AAA", "DDD"}
+    assert est["AAA"]["analyst_recommendation"] == "1.8" and est["AAA"]["analyst_count"] == 12
+    assert est["DDD"]["analyst_target_mean"] == 41.5 and est["DDD"]["analyst_count"] is None
+    assert est["DDD"]["report_date_known"] is False
