@@ -434,3 +434,12 @@ def test_quote_payload_leniency(spark):
     assert est["AAA"]["analyst_recommendation"] == "1.8" and est["AAA"]["analyst_count"] == 12
     assert est["DDD"]["analyst_target_mean"] == 41.5 and est["DDD"]["analyst_count"] is None
     assert est["DDD"]["report_date_known"] is False
+
+
+def test_nearest_expiries_sorts_by_date(spark):
+    chains = spark.createDataFrame([
+        _chain("ABC", D(2024, 5, 1), e, [_contract(100.0)], None, ts(2024, 5, 1, 20))
+        for e in ["2024-09-20", "2024-05-17", "not-listed", "2024-06-21", "2024-05-17", "2024-12-20", "2024-07-19"]
+    ], LANDED_SCHEMAS["option_chains"])
+    got = [(r["expiry"], r["rank"]) for r in S.nearest_expiries(chains, 4).orderBy("rank").collect()]
+    assert got == [(D(2024, 5, 17), 1), (D(2024, 6, 21), 2), (D(2024, 7, 19), 3), (D(2024, 9, 20), 4)]
