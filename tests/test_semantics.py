@@ -443,3 +443,12 @@ def test_nearest_expiries_sorts_by_date(spark):
     ], LANDED_SCHEMAS["option_chains"])
     got = [(r["expiry"], r["rank"]) for r in S.nearest_expiries(chains, 4).orderBy("rank").collect()]
     assert got == [(D(2024, 5, 17), 1), (D(2024, 6, 21), 2), (D(2024, 7, 19), 3), (D(2024, 9, 20), 4)]
+
+
+def test_cik_map_last_entry_wins(spark):
+    tickers = spark.createDataFrame([
+        (0, 111, "abc", "Abc Old"), (1, 222, "ABC", "Abc New"), (2, None, "NUL", "No id"), (3, 333, None, "No ticker"),
+        (4, 4444, "xyz", "Xyz"),
+    ], LANDED_SCHEMAS["ticker_map"])
+    got = {r["ticker_key"]: (r["cik"], r["cik10"]) for r in S.cik_map(tickers).collect()}
+    assert got == {"ABC": (222, "0000000222"), "XYZ": (4444, "0000004444")}
