@@ -452,3 +452,17 @@ def test_cik_map_last_entry_wins(spark):
     ], LANDED_SCHEMAS["ticker_map"])
     got = {r["ticker_key"]: (r["cik"], r["cik10"]) for r in S.cik_map(tickers).collect()}
     assert got == {"ABC": (222, "0000000222"), "XYZ": (4444, "0000004444")}
+
+
+def test_conform_fills_and_orders_columns(spark):
+    from pitframe.operators.tables import ANALYST_ESTIMATES, conform
+    rows = spark.createDataFrame([("post-market", "AAA", D(2024, 1, 2), D(2024, 1, 2), D(2024, 1, 2), "yfinance",
+                                   ts(2024, 1, 2, 21), "extra")],
+                                 "report_time_marker string, symbol string, period_start_date date, "
+                                 "period_end_date date, report_date date, source string, collected_at timestamp, "
+                                 "unused string")
+    out = conform(rows, ANALYST_ESTIMATES)
+    assert out.columns == ANALYST_ESTIMATES.columns
+    assert [f.dataType for f in out.schema] == [f.dataType for f in ANALYST_ESTIMATES.schema]
+    r = out.first()
+    assert r["symbol"] == "AAA" and r["analyst_target_mean"] is None and r["analyst_count"] is None
