@@ -83,57 +83,59 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         raise ValueError("window must be from 4 to 120 words")
     half = (window + 1) // 2
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("id", "text"))
+    rows, key = rows.withColumns({"row": F.xxhash64("id", "text"), "salt": F.hash("text", "id")}), ["row", "salt"]
 
     def halves_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, found, counts = [], [], []
-            for row, text in zip(batch.column("row").to_numpy(), batch.column("text")):
+            for at, text in enumerate(batch.column("text")):
                 words = (text.as_py() or b"").split()
                 if len(words) >= window:
                     halves = window_hashes(words, half)
                     chosen, times = np.unique(halves[smallest_halves(halves, window, half)[1]], return_counts=True)
-                    owners.append(np.full(len(chosen), row))
+                    owners.append(np.full(len(chosen), at))
                     found.append(chosen.view(np.int64))
                     counts.append(times)
             if owners:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in (owners, found, counts)],
-                                      ["row", "half", "times"])
+                of_row = pa.array(np.concatenate(owners))
+                yield pa.record_batch([*(batch.column(c).take(of_row) for c in key), pa.array(np.concatenate(found)),
+                                       pa.array(np.concatenate(counts))], [*key, "half", "times"])
 
-    halves = stored(rows.select("row", "text").mapInArrow(halves_of, "row long, half long, times long"), "halves")
+    halves = stored(rows.select(*key, "text").mapInArrow(halves_of, "row long, salt int, half long, times long"),
+                    "halves")
     repeated = halves.groupBy("half").agg(F.sum("times").alias("times")).where("times > 1").select("half")
-    alive = halves.join(repeated, "half").groupBy("row").agg(F.collect_set("half").alias("halves"))
+    alive = halves.join(repeated, "half").groupBy(*key).agg(F.collect_set("half").alias("halves"))
 
     def stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for row, text, kept in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("halves")):
-                words = text.as_py().split()
-                halves = window_hashes(words, half)
+            for at, (text, kept) in enumerate(zip(batch.column("text"), batch.column("halves"))):
+                halves = window_hashes(text.as_py().split(), half)
                 lows, _ = smallest_halves(halves, window, half)
                 whole = extend(halves, half, window)
                 first, count = stretches(lows)
                 live = np.isin(lows[first].view(np.int64), kept.values.to_numpy())
                 for start, n in zip(first[live].tolist(), count[live].tolist()):
                     windows = whole[start:start + n].tobytes()
-                    out.append((row, start, xxhash.xxh3_128_digest(windows), windows))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                zip(*out) if out else [[]] * 4, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
-                ["row", "start", "stretch", "windows"])
-
-    # All three joins read the same columns of ``rows``, so Spark shuffles the texts once.
-    found = rows.join(alive, "row").mapInArrow(
-        stretches_of, "row long, start int, stretch binary, windows binary")
+                    out.append((at, start, xxhash.xxh3_128_digest(windows), windows))
+            owners, *columns = (pa.array(c, t) for c, t in zip(
+                zip(*out) if out else [[]] * 4, (pa.int64(), pa.int32(), pa.binary(), pa.binary())))
+            yield pa.record_batch([*(batch.column(c).take(owners) for c in key), *columns],
+                                  [*key, "start", "stretch", "windows"])
+
+    # All joins with ``rows`` read the same columns of it, so Spark shuffles the texts once.
+    found = rows.join(alive, key).mapInArrow(
+        stretches_of, "row long, salt int, start int, stretch binary, windows binary")
     distinct = found.groupBy("stretch").agg(F.count("*").alias("times"), F.min("windows").alias("windows"))
-    nth = F.explode(F.sequence(F.lit(0), (F.length("windows") / 8 - 1).cast("int")))
-    windows = distinct.withColumn("nth", nth).select("stretch", "times", "nth",
-                                                     F.substring("windows", F.col("nth") * 8 + 1, F.lit(8)).alias("window"))
+    nths = F.sequence(F.lit(0), (F.length("windows") / 8 - 1).cast("int"))
+    windows = distinct.withColumn("nth", F.explode(nths)).select(
+        "stretch", "times", "nth", F.substring("windows", F.col("nth") * 8 + 1, F.lit(8)).alias("window"))
     again = windows.groupBy("window").agg(F.sum("times").alias("all")).where("all > 1").select("window")
-    covers = (windows.join(again, "window").groupBy("stretch")
-              .agg(F.collect_list("nth").alias("nths")))
-    removed = (found.select("row", "start", "stretch").join(covers, "stretch")
-               .groupBy("row").agg(F.flatten(F.collect_list(F.transform("nths", lambda n: n + F.col("start"))))
-                                   .alias("starts")))
+    # A stretch that occurs twice is repeated as a whole; the others ask for each of their windows.
+    covers = (windows.where("times = 1").join(again, "window").groupBy("stretch").agg(F.collect_list("nth").alias("nths"))
+              .unionByName(distinct.where("times > 1").select("stretch", nths.alias("nths"))))
+    removed = (found.select(*key, "start", "stretch").join(covers, "stretch").groupBy(*key)
+               .agg(F.flatten(F.collect_list(F.transform("nths", lambda n: n + F.col("start")))).alias("starts")))
 
     id_type = rows.schema["id"].dataType.simpleString()
 
@@ -157,6 +159,6 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 columns, (pa.int64(), pa.int64(), pa.string(), pa.string())))],
                 ["id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    return (rows.join(removed, "row", "left")
+    return (rows.join(removed, key, "left")
             .mapInArrow(kept_of, f"id {id_type}, n_words long, n_removed long, kept_text string, kept_sha256 string")
             .withColumnRenamed("id", id_col))
