@@ -75,8 +75,8 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Words are separated by ASCII white space and compared unchanged. A word is removed
     if a window of ``window`` words that covers it also starts anywhere else in the
-    corpus, the same document included. The rest is joined by single spaces. Null and
-    empty texts have no words. Ids must be unique: rows that repeat an id are told
+    corpus, the same document included; windows are compared by 64-bit hashes. The rest
+    is joined by single spaces. Null and empty texts have no words. Ids must be unique: rows that repeat an id are told
     apart by their text, and exact repeats of a row are removed like any copy.
     """
     if not 4 <= window <= 120:
@@ -117,25 +117,29 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 live = np.isin(lows[first].view(np.int64), kept.values.to_numpy())
                 for start, n in zip(first[live].tolist(), count[live].tolist()):
                     windows = whole[start:start + n].tobytes()
-                    out.append((at, start, xxhash.xxh3_128_digest(windows), windows))
+                    out.append((at, start, xxhash.xxh3_64_intdigest(windows) - (1 << 63), windows))
             owners, *columns = (pa.array(c, t) for c, t in zip(
-                zip(*out) if out else [[]] * 4, (pa.int64(), pa.int32(), pa.binary(), pa.binary())))
+                zip(*out) if out else [[]] * 4, (pa.int64(), pa.int32(), pa.int64(), pa.binary())))
             yield pa.record_batch([*(batch.column(c).take(owners) for c in key), *columns],
                                   [*key, "start", "stretch", "windows"])
 
     # All joins with ``rows`` read the same columns of it, so Spark shuffles the texts once.
     found = rows.join(alive, key).mapInArrow(
-        stretches_of, "row long, salt int, start int, stretch binary, windows binary")
+        stretches_of, "row long, salt int, start int, stretch long, windows binary")
     distinct = found.groupBy("stretch").agg(F.count("*").alias("times"), F.min("windows").alias("windows"))
     nths = F.sequence(F.lit(0), (F.length("windows") / 8 - 1).cast("int"))
     windows = distinct.withColumn("nth", F.explode(nths)).select(
-        "stretch", "times", "nth", F.substring("windows", F.col("nth") * 8 + 1, F.lit(8)).alias("window"))
-    again = windows.groupBy("window").agg(F.sum("times").alias("all")).where("all > 1").select("window")
-    # A stretch that occurs twice is repeated as a whole; the others ask for each of their windows.
-    covers = (windows.where("times = 1").join(again, "window").groupBy("stretch").agg(F.collect_list("nth").alias("nths"))
-              .unionByName(distinct.where("times > 1").select("stretch", nths.alias("nths"))))
-    removed = (found.select(*key, "start", "stretch").join(covers, "stretch").groupBy(*key)
-               .agg(F.flatten(F.collect_list(F.transform("nths", lambda n: n + F.col("start")))).alias("starts")))
+        F.when(F.col("times") == 1, F.col("stretch")).alias("stretch"), "times", "nth",
+        F.substring("windows", F.col("nth") * 8 + 1, F.lit(8)).alias("window"))
+    # A window that occurs once has one row, so the smallest stretch and place are its own.
+    single = (windows.groupBy("window").agg(F.sum("times").alias("times"), F.min("stretch").alias("stretch"),
+                                            F.min("nth").alias("nth"))
+              .where("times = 1").groupBy("stretch").agg(F.collect_list("nth").alias("single")))
+    places = found.select(*key, "start", "stretch", (F.length("windows") / 8).cast("int").alias("count"))
+    repeated = F.array_except(F.sequence(F.lit(0), F.col("count") - 1), F.coalesce("single", F.array().cast("array<int>")))
+    removed = (places.join(single, "stretch", "left")
+               .select(*key, F.transform(repeated, lambda nth: nth + F.col("start")).alias("starts"))
+               .where(F.size("starts") > 0).groupBy(*key).agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
     id_type = rows.schema["id"].dataType.simpleString()
 
