@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +24,28 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: No piece of a model that splits at white space goes on after a word into the next
-#: space, and line ends have a piece of their own.
-CHUNK = re.compile(r" +[^ \n]*|\n+|[^ \n]+")
+#: No piece of the model reaches from one of these chunks into the next, so each is merged by itself:
+#: letters, digits and signs with the spaces before them, and line ends.
+CHUNK = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w\s]|[\d_²\r])+)| +|\s")
 
 
 class Segmenter(dict):
     """Maps a chunk of text to the bytes of its piece ids (32 bits each), for one variant of the dropout."""
 
-    def __init__(self, model: bytes, dropout: float, seed: int, variant: int, remembered: int = 100_000):
+    def __init__(self, model: bytes, dropout: float, seed: int, variant: int, remembered: int = 250_000):
         super().__init__()
         model = SentencePieceProcessor(model_proto=model)
         size = model.get_piece_size()
         self.ids = {model.id_to_piece(i): i for i in range(size)
                     if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-        self.scores = [model.get_score(i) for i in range(size)]
+        self.ranks = {piece: -model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.surface = [model.id_to_piece(i).replace(SPACE, " ").encode() if model.id_to_piece(i) in self.ids else b""
                         for i in range(size)]
         for value, i in enumerate(self.bytes):
             self.surface[i] = bytes([value])
-        self.limit, self.key, self.remembered = int(dropout * 2**64), seed * 1_000_003 + variant, remembered
+        self.key, self.remembered = seed * 1_000_003 + variant, remembered
+        self.skips = (np.random.default_rng(self.key).random(1 << 16) < dropout).tolist()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.remembered:
@@ -51,38 +53,29 @@ class Segmenter(dict):
         found = self[chunk] = np.array(self.segment(chunk), np.int32).tobytes()
         return found
 
-    def skipped(self, word: int, start: int, end: int) -> bool:
-        """Whether the merge that would span these characters of the word is dropped."""
-        mixed = (word ^ (start << 32 | end)) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-        return ((mixed ^ mixed >> 29) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF) < self.limit
-
     def segment(self, chunk: str) -> list[int]:
+        """Merge neighbours in the order of the agenda, but for merges that the hash of word and place skips."""
         # A literal U+2581 is spelled in bytes, so that it does not decode to a space.
-        symbols = [SPACE if c == " " else "" if c == SPACE else c for c in chunk]
-        ends, ids, word = list(range(1, len(symbols) + 1)), self.ids, xxhash.xxh64_intdigest(chunk.encode(), self.key)
-        before = list(range(-1, len(symbols) - 1))
-        agenda: list[tuple] = []
-
-        def offer(start: int) -> None:
-            middle = ends[start]
-            if middle < len(symbols) and symbols[start] and symbols[middle]:
-                merged = ids.get(symbols[start] + symbols[middle])
-                if merged is not None and not self.skipped(word, start, ends[middle]):
-                    heapq.heappush(agenda, (-self.scores[merged], start, middle, ends[middle]))
-
-        for start in range(len(symbols) - 1):
-            offer(start)
+        symbols = [SPACE if c == " " else "\0" if c == SPACE else c for c in chunk]
+        size, ids, ranks, skips = len(symbols), self.ids, self.ranks, self.skips
+        ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        word = xxhash.xxh32_intdigest(chunk.encode(), self.key & 0xFFFFFFFF)
+        agenda = [(ranks[pair], at, at + 1, at + 2) for at, pair in enumerate(map(add, symbols, symbols[1:]))
+                  if pair in ranks and not skips[(word + 40503 * at + 9973 * (at + 2)) & 0xFFFF]]
+        heapq.heapify(agenda)
         while agenda:
             _, start, middle, end = heapq.heappop(agenda)
-            if ends[start] == middle and symbols[middle] is not None and ends[middle] == end and symbols[start]:
-                symbols[start] += symbols[middle]
-                symbols[middle] = None
-                ends[start] = end
-                if end < len(symbols):
-                    before[end] = start
-                    offer(start)
-                if before[start] >= 0:
-                    offer(before[start])
+            if ends[start] != middle or ends[middle] != end:
+                continue  # one of the two has been merged since
+            symbols[start] += symbols[middle]
+            ends[start], ends[middle] = end, -1
+            if end < size:
+                before[end] = start
+            for left, right in ((before[start], start), (start, end)):
+                if left >= 0 and right < size:
+                    pair = symbols[left] + symbols[right]
+                    if pair in ranks and not skips[(word + 40503 * left + 9973 * ends[right]) & 0xFFFF]:
+                        heapq.heappush(agenda, (ranks[pair], left, right, ends[right]))
         pieces: list[int] = []
         start = 0
         while start < len(symbols):
