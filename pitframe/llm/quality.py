@@ -60,8 +60,9 @@ class QualityModel:
         similar = self.project(x) @ self.vectors.T
         count = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(-similar, count - 1, axis=1)[:, :count]
-        votes = np.clip(np.take_along_axis(similar, nearest, axis=1), 1e-3, 1) ** 16
-        return (votes * self.labels[nearest]).sum(1) / votes.sum(1)
+        votes = np.clip(np.take_along_axis(similar, nearest, axis=1), 0.05, 1) ** 16
+        scores = (votes * self.labels[nearest]).sum(1) / votes.sum(1)
+        return np.where(x.any(1), scores, self.labels.mean())
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,7 +71,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit on about ``per_label`` documents of each label; None if no document has a label."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = labelled_sample(known.where("label in (0, 1)"), "label", per_label)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text")).join(known, "id")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    rows = rows.join(F.broadcast(known), "id")  # ``per_label`` bounds its size
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,8 +91,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "do
                   text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, score (0 to 1, higher is better) and predicted (1 from 0.5 on).
 
-    Null and empty texts are scored like any other, as texts without terms. Without a
-    model all scores are 0.5. Repeated rows get equal scores.
+    Texts without terms, null and empty ones among them, score the share of label 1
+    in the labelled sample. Without a model all scores are 0.5. Repeated rows get equal scores.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
