@@ -152,6 +152,14 @@ def onboard_candidates(universe: DataFrame, ledger: DataFrame, quarantined: Data
             .select("symbol", "is_fund", "position"))
 
 
+def rotation_order(fund_order: DataFrame, member_order: DataFrame) -> DataFrame:
+    """Symbols of the options rotation, each once: funds (``_grp`` 0) by priority, then index members."""
+    ordered = (fund_order.select("symbol", F.lit(0).alias("_grp"), F.col("priority").alias("_p"))
+               .unionByName(member_order.select("symbol", F.lit(1).alias("_grp"), F.col("priority").alias("_p"))))
+    first = ordered.groupBy("symbol").agg(F.min(F.struct("_grp", "_p")).alias("_k"))
+    return first.select("symbol", F.col("_k._grp").alias("_grp"), F.col("_k._p").alias("_p"))
+
+
 def rotation_batch(fund_order: DataFrame, member_order: DataFrame, ledger: DataFrame,
                    n: int = 50) -> tuple[DataFrame, DataFrame]:
     """The next ``n`` symbols of the options cycle and the covered set after this batch.
@@ -160,10 +168,7 @@ def rotation_batch(fund_order: DataFrame, member_order: DataFrame, ledger: DataF
     covered this cycle are skipped; when none is pending the cycle restarts. The
     new covered set is empty once a batch completes the cycle.
     """
-    ordered = (fund_order.select("symbol", F.lit(0).alias("_grp"), F.col("priority").alias("_p"))
-               .unionByName(member_order.select("symbol", F.lit(1).alias("_grp"), F.col("priority").alias("_p"))))
-    first = ordered.groupBy("symbol").agg(F.min(F.struct("_grp", "_p")).alias("_k"))
-    ordered = first.select("symbol", F.col("_k._grp").alias("_grp"), F.col("_k._p").alias("_p"))
+    ordered = rotation_order(fund_order, member_order)
     covered = _ledger(ledger, "options_cycle")
     pending = ordered.join(covered, "symbol", "left_anti")
     pending_count = pending.count()

@@ -91,6 +91,8 @@ def revision_ranks(obs: DataFrame) -> DataFrame:
 def derive_macro(vintages: DataFrame, registry: DataFrame) -> DataFrame:
     """Macro table rows from clean vintages: validity, rank, release name and BT columns.
 
+    ``collected_at`` is the time of this run; landing times only order the rows.
+
     ``registry`` is the fixed series lookup (a few dozen rows); Spark broadcasts it by its measured size.
     Series ids compare exactly.
     """
@@ -100,6 +102,7 @@ def derive_macro(vintages: DataFrame, registry: DataFrame) -> DataFrame:
         "period_end_date": F.col("period_start_date"),
         "report_time_marker": F.lit(MARKER_POST),
         "source": F.lit(SOURCE_MACRO),
+        "collected_at": F.current_timestamp(),
     })
     return conform(rows, MACRO)
 

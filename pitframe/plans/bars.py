@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitframe.operators import bars as B
-from pitframe.operators.tables import net_new, table_scan as scan_table
+from pitframe.operators.tables import INDICES, OHLCV, first_by_order, net_new, table_scan as scan_table
 from pitframe.plans._common import landing, ledger_symbols
 from pitframe.session import scratch_path
 from pitframe.sources.stores import KeyedStore, read_or_empty
 
 TODAY = _dt.date(2026, 12, 31)
+INDEX_TODAY = _dt.date(2026, 12, 30)
+WITHDRAWN_DAY = _dt.date(2026, 6, 30)
 HISTORY_YEARS = 10
 INSERT_CUTOFF = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def bar_store(spark: SparkSession, path: str) -> KeyedStore:
     """The year-partitioned keyed bar table at ``path``."""
-    return KeyedStore(spark, path, B.STORED_BAR_SCHEMA, tuple(B.BAR_KEY), sort=("date", "symbol"))
+    return KeyedStore(spark, path, B.STORED_BAR_SCHEMA, tuple(B.BAR_KEY), sort=("date", "symbol"), table=OHLCV,
+                      names={"date": "period_start_date"})
 
 
 def append_bars(store: KeyedStore, raw: DataFrame) -> DataFrame:
@@ -92,7 +95,9 @@ def bar_watermarks(spark: SparkSession, root: str, today: _dt.date = TODAY,
 
 def bars_window(spark: SparkSession, root: str, today: _dt.date = TODAY, years: int = HISTORY_YEARS) -> DataFrame:
     lo, hi = B.history_bounds(today, years)
-    return B.bars_in_window(B.stored_bars(landing(spark, root).price_bars), lo, hi)
+    # A day's margin around the New York dates lets the scan skip bars outside the window.
+    near = ((F.col("ts") >= F.date_sub(lo, 1).cast("timestamp")) & (F.col("ts") < F.date_add(hi, 1).cast("timestamp")))
+    return B.bars_in_window(B.stored_bars(landing(spark, root).price_bars.where(near)), lo, hi)
 
 
 def table_scan(spark: SparkSession, root: str, start: _dt.date | None = _dt.date(2020, 1, 1),
@@ -110,17 +115,20 @@ def table_scan(spark: SparkSession, root: str, start: _dt.date | None = _dt.date
 
 
 def insert_new(spark: SparkSession, root: str, cutoff: _dt.datetime = INSERT_CUTOFF) -> DataFrame:
-    """Net-new keys per symbol when bars landed from ``cutoff`` are applied on top of earlier ones."""
+    """Net-new keys per symbol when bars landed from ``cutoff`` are applied on top of earlier ones.
+
+    A symbol whose incoming keys are all stored has a row with 0.
+    """
     raw = landing(spark, root).price_bars
     before = F.col("landed_at") < F.lit(cutoff)
     stored = B.stored_bars(raw.where(before))
-    incoming = B.stored_bars(raw.where(~before))
-    return (net_new(incoming, stored, B.BAR_KEY)
-            .groupBy("symbol").agg(F.count(F.lit(1)).alias("net_new")))
+    incoming = B.stored_bars(raw.where(~before)).select(*B.BAR_KEY)
+    known = stored.select(*B.BAR_KEY, F.lit(True).alias("known"))
+    return (incoming.join(known, B.BAR_KEY, "left").groupBy("symbol")
+            .agg(F.count_if(F.col("known").isNull()).alias("net_new")))
 
 
-def ingest_requests(raw: DataFrame, requests: DataFrame, store: KeyedStore, today: _dt.date = TODAY,
-                    history_years: int = HISTORY_YEARS) -> DataFrame:
+def ingest_requests(raw: DataFrame, requests: DataFrame, store: KeyedStore) -> DataFrame:
     """Store landed bars and give one outcome per requested (symbol, mode).
 
     ``mode`` is ``onboard`` (full history wanted) or ``update`` (from the
@@ -128,12 +136,9 @@ def ingest_requests(raw: DataFrame, requests: DataFrame, store: KeyedStore, toda
     update succeeds even with nothing new, an onboard only when rows were
     written. Outcomes are checkpointed, so they stay fixed once the store grows.
     """
-    # Watermarks come from the store as it was before this run.
-    watermarks = B.bar_watermarks(requests, store.read(), today, history_years)
     added = append_bars(store, raw)
     written = added.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_written"))
-    return (requests.join(watermarks.select("symbol", "resume_from"), "symbol", "left")
-            .join(written, "symbol", "left")
+    return (requests.join(written, "symbol", "left")
             .select("symbol", "mode",
                     F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
             .withColumn("success", (F.col("mode") == "update") | (F.col("rows_written") > 0))
@@ -141,19 +146,21 @@ def ingest_requests(raw: DataFrame, requests: DataFrame, store: KeyedStore, toda
 
 
 def ingest_bars(spark: SparkSession, raw: DataFrame, ledger: DataFrame, registry: DataFrame,
-                store: KeyedStore, ledger_path: str | None, today: _dt.date = TODAY,
-                history_years: int = HISTORY_YEARS) -> DataFrame:
+                store: KeyedStore, ledger_path: str | None, today: _dt.date = TODAY) -> DataFrame:
     """The daily bar job over landed vendor answers.
 
     Requests: onboarded symbols are updated from their own watermark (not one
     global last-run date); registry funds not yet onboarded are onboarded with
-    full history. Successful onboards are appended to the onboarded ledger.
+    full history. Successful onboards are appended to the ledger at
+    ``ledger_path``, which the next run reads beside the landed one.
     """
+    if ledger_path:
+        ledger = ledger.unionByName(read_or_empty(spark, ledger_path, ledger.schema))
     onboarded = ledger_symbols(ledger, "onboarded")
     funds = registry.select("symbol").distinct()
     requests = (onboarded.withColumn("mode", F.lit("update"))
                 .unionByName(funds.join(onboarded, "symbol", "left_anti").withColumn("mode", F.lit("onboard"))))
-    outcomes = ingest_requests(raw, requests, store, today, history_years)
+    outcomes = ingest_requests(raw, requests, store)
     if ledger_path:
         (outcomes.where((F.col("mode") == "onboard") & F.col("success"))
          .select("symbol", F.lit("onboarded").alias("ledger"), F.lit(today).alias("entered_on"))
@@ -164,20 +171,83 @@ def ingest_bars(spark: SparkSession, raw: DataFrame, ledger: DataFrame, registry
 def index_store(spark: SparkSession, path: str) -> KeyedStore:
     """The keyed table of index levels: bars of index symbols, not partitioned (a few series)."""
     schema = T.StructType([f for f in B.STORED_BAR_SCHEMA.fields if f.name != "year"])
-    return KeyedStore(spark, path, schema, tuple(B.BAR_KEY), sort=("date", "symbol"), partition_col=None)
+    return KeyedStore(spark, path, schema, tuple(B.BAR_KEY), sort=("date", "symbol"), partition_col=None,
+                      table=INDICES, names={"date": "period_start_date"})
 
 
-def ingest_indices(raw: DataFrame, symbols: DataFrame, store: KeyedStore, today: _dt.date = TODAY,
+def ingest_indices(raw: DataFrame, symbols: DataFrame, store: KeyedStore, today: _dt.date = INDEX_TODAY,
                    history_years: int = HISTORY_YEARS) -> DataFrame:
-    """Update index symbols: each resumes from its last stored day, or loads ``history_years`` when new.
+    """Store index levels and give one outcome per symbol.
 
-    Only bars of the requested symbols are stored. One outcome per symbol.
+    A symbol with stored bars asks for its last stored date up to today
+    (``incremental``), any other for ``history_years`` years up to yesterday
+    (``bootstrap``), which fails when nothing is stored.
     """
-    stored = store.read().select("symbol").distinct().withColumn("_known", F.lit(True))
-    requests = (symbols.select("symbol").distinct().join(stored, "symbol", "left")
-                .select("symbol", F.when(F.col("_known"), F.lit("update")).otherwise(F.lit("onboard")).alias("mode")))
-    wanted = raw.join(requests.select("symbol"), "symbol", "left_semi")
-    return ingest_requests(wanted, requests, store, today, history_years)
+    marks = B.bar_watermarks(symbols, store.read(), today, history_years).checkpoint(eager=True)
+    wanted = marks.select("symbol", F.col("resume_from").alias("lo"),
+                          F.when(F.col("mode") == "bootstrap", F.date_sub(F.lit(today), 1)).otherwise(F.lit(today)).alias("hi"))
+    answers = B.bars_for_requests(B.normalize_bars(raw, keep=["landed_at", "source_file"]), wanted)
+    added = store.insert(answers, B.landing_order()).groupBy("symbol").agg(F.count(F.lit(1)).alias("added"))
+    last = store.read().groupBy("symbol").agg(F.max(F.struct("date", "close")).alias("last"))
+    return (marks.select("symbol", "mode").join(added, "symbol", "left").join(last, "symbol", "left")
+            .select("symbol", "mode", F.coalesce("added", F.lit(0)).alias("rows_written"),
+                    ((F.col("mode") == "incremental") | F.col("added").isNotNull()).alias("success"),
+                    F.col("last.date").alias("last_date"), F.col("last.close").alias("last_close"))
+            .checkpoint(eager=True))
+
+
+def indices_ingest(spark: SparkSession, root: str, today: _dt.date = INDEX_TODAY, history_years: int = HISTORY_YEARS,
+                   store_path: str | None = None) -> DataFrame:
+    """Today's index run: what landed before today is stored first, then every symbol is brought up to date."""
+    raw = landing(spark, root).index_bars
+    store = index_store(spark, store_path or scratch_path(spark, "indices"))
+    append_index_levels(store, raw.where(F.col("landed_at") < F.lit(_midnight(today))))
+    return ingest_indices(raw, raw.select("symbol").distinct(), store, today, history_years)
+
+
+def append_index_levels(store: KeyedStore, raw: DataFrame) -> DataFrame:
+    return store.insert(B.normalize_bars(raw, keep=["landed_at", "source_file"]), B.landing_order())
+
+
+def _midnight(day: _dt.date) -> _dt.datetime:
+    return _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
+
+
+def bars_restated(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols whose stored closes differ from the vendor's current ones, so their history must be loaded anew."""
+    rows = B.normalize_bars(landing(spark, root).price_bars, keep=["landed_at", "source_file"])
+    arrival = F.struct("landed_at", "source_file", "close")
+    keys = rows.groupBy(*B.BAR_KEY).agg(F.min(arrival).alias("stored"), F.max(arrival).alias("current"))
+    restated = F.col("stored.close") != F.col("current.close")
+    return (keys.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("stored_bars"), F.count_if(restated).alias("restated_bars"),
+                 F.min(F.when(restated, F.col("date"))).alias("first_date"),
+                 F.max(F.when(restated, F.col("date"))).alias("last_date"),
+                 F.max(F.when(restated, F.col("current.landed_at"))).alias("last_restated_at"))
+            .where("restated_bars > 0"))
+
+
+def bars_withdraw(spark: SparkSession, root: str, landed_on: _dt.date = WITHDRAWN_DAY, quarantine_path: str | None = None,
+                  out_path: str | None = None) -> DataFrame:
+    """Withdraw the stored bars that came from one landing day and refill them from other landings.
+
+    The withdrawn rows go to ``quarantine_path`` and the corrected bar table to
+    ``out_path``, both new locations.
+    """
+    raw = landing(spark, root).price_bars
+    start = _midnight(landed_on)
+    bad = (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + _dt.timedelta(days=1)))
+    rows = B.normalize_bars(raw, keep=["landed_at", "source_file"]).withColumn("year", F.year("date"))
+    stored = first_by_order(rows, B.BAR_KEY, B.landing_order())
+    quarantine_path = quarantine_path or scratch_path(spark, "bars-withdrawn")
+    stored.where(bad).write.parquet(quarantine_path)
+    corrected = bar_store(spark, out_path or scratch_path(spark, "ohlcv-corrected"))
+    append_bars(corrected, raw.where(~bad))
+    withdrawn = spark.read.schema(stored.schema).parquet(quarantine_path)
+    refill = corrected.read().select(*B.BAR_KEY, F.col("close").alias("new_close"))
+    return (withdrawn.join(refill, B.BAR_KEY, "left")
+            .select(*B.BAR_KEY, F.col("close").alias("old_close"), "new_close",
+                    F.when(F.col("new_close").isNull(), "removed").otherwise("refilled").alias("status")))
 
 
 def bars_ingest(spark: SparkSession, root: str, today: _dt.date = TODAY, store_path: str | None = None,

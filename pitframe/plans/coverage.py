@@ -14,7 +14,7 @@ from pitframe.operators.tables import first_by_order, net_new
 from pitframe.plans._common import landing
 from pitframe.plans.bars import append_bars, bar_store
 from pitframe.session import scratch_path
-from pitframe.sources.stores import KeyedStore
+from pitframe.sources.stores import KeyedStore, read_or_empty
 
 TODAY = _dt.date(2026, 12, 31)
 
@@ -40,8 +40,31 @@ def bars_with_membership(spark: SparkSession, root: str) -> DataFrame:
     return B.tag_membership(stored, M.parse_membership(land.membership_rows))
 
 
-def _gaps(land) -> DataFrame:
-    return C.backfill_gaps(M.parse_membership(land.membership_rows), land.ledger_entries,
+def survivorship_coverage(spark: SparkSession, root: str, today: _dt.date = TODAY) -> DataFrame:
+    """Per month, how many index members of its days have a stored bar on such a day."""
+    land = landing(spark, root)
+    last = F.least(F.coalesce(F.date_sub("date_removed", 1), F.lit(today)), F.lit(today))
+    spans = M.parse_membership(land.membership_rows).withColumn("last", last).where(F.col("date_added") <= F.col("last"))
+    month = lambda day: F.trunc(day, "month")
+    members = spans.select("ticker", F.explode(F.sequence(month("date_added"), month("last"), F.expr("interval 1 month")))
+                           .alias("month")).distinct()
+    bars = B.normalize_bars(land.price_bars).where(F.col("date") <= F.lit(today)).select("symbol", "date")
+    covered = (B.tag_membership(bars, spans).where("in_index")
+               .select(F.col("symbol").alias("ticker"), month("date").alias("month"), F.lit(True).alias("has_bar")).distinct())
+    counts = members.join(covered, ["ticker", "month"], "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("members"), F.count("has_bar").alias("covered"))
+    return counts.select("month", "members", "covered", (F.col("members") - F.col("covered")).alias("missing"),
+                         (F.col("covered") / F.col("members")).alias("coverage"))
+
+
+def _ledger(spark: SparkSession, land, path: str | None) -> DataFrame:
+    """The landed ledger and what earlier runs wrote to ``path``."""
+    landed = land.ledger_entries
+    return landed.unionByName(read_or_empty(spark, path, landed.schema)) if path else landed
+
+
+def _gaps(land, ledger: DataFrame | None = None) -> DataFrame:
+    return C.backfill_gaps(M.parse_membership(land.membership_rows), land.ledger_entries if ledger is None else ledger,
                            land.price_bars.select("symbol"))
 
 
@@ -103,13 +126,23 @@ def backfill_report(outcomes: DataFrame, remaining: int) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, root: str, batch_size: int | None = None, dry_run: bool = False,
-                     store_path: str | None = None, ledger_path: str | None = None) -> DataFrame:
+                     store_path: str | None = None, ledger_path: str | None = None,
+                     report_path: str | None = None) -> DataFrame:
+    """Backfill the open gaps; tickers that a run marked at ``ledger_path`` are not gaps for the next one.
+
+    The run's counts are appended to ``report_path``.
+    """
     land = landing(spark, root)
-    batch = C.take_batch(_gaps(land), "ticker", batch_size).drop("remaining")
+    gaps = _gaps(land, _ledger(spark, land, ledger_path)).checkpoint(eager=True)
+    batch = C.take_batch(gaps, "ticker", batch_size).drop("remaining")
     store = bar_store(spark, store_path or scratch_path(spark, "ohlcv"))
-    return run_backfill(land.price_bars, batch, store,
-                        None if dry_run else (ledger_path or scratch_path(spark, "ledger-backfill")),
-                        dry_run=dry_run)
+    outcomes = run_backfill(land.price_bars, batch, store,
+                            None if dry_run else (ledger_path or scratch_path(spark, "ledger-backfill")),
+                            dry_run=dry_run)
+    if not dry_run:
+        report = backfill_report(outcomes, gaps.count() - outcomes.count())
+        report.write.mode("append").parquet(report_path or scratch_path(spark, "backfill-report"))
+    return outcomes
 
 
 def run_extend(raw: DataFrame, depth: DataFrame, store: KeyedStore, ledger_path: str | None,
@@ -140,9 +173,12 @@ def run_extend(raw: DataFrame, depth: DataFrame, store: KeyedStore, ledger_path:
 
 def history_extend(spark: SparkSession, root: str, earliest_target: _dt.date = C.EARLIEST_TARGET,
                    dry_run: bool = False, store_path: str | None = None, ledger_path: str | None = None) -> DataFrame:
+    """Load what lies before each symbol's first stored bar; for symbols not stored yet, its first landed bar counts."""
     land = landing(spark, root)
-    depth = C.history_depth(land.ledger_entries, B.normalize_bars(land.price_bars), earliest_target)
     store = bar_store(spark, store_path or scratch_path(spark, "ohlcv"))
+    stored, landed = store.read().select(*B.BAR_KEY), B.normalize_bars(land.price_bars).select(*B.BAR_KEY)
+    known = stored.unionByName(landed.join(stored.select("symbol").distinct(), "symbol", "left_anti"))
+    depth = C.history_depth(_ledger(spark, land, ledger_path), known, earliest_target).checkpoint(eager=True)
     return run_extend(land.price_bars, depth, store,
                       None if dry_run else (ledger_path or scratch_path(spark, "ledger-extend")), dry_run=dry_run)
 
@@ -152,12 +188,16 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
     return C.reconcile(land.ledger_entries, land.price_bars.select("symbol"))
 
 
-def ledger_repair(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Write the repaired onboarding ledger to a new path and return it."""
+def ledger_repair(spark: SparkSession, root: str, out_path: str | None = None,
+                  report_path: str | None = None) -> DataFrame:
+    """Write the repaired onboarding ledger to a new path and return it; ``report_path`` gets the number removed."""
     land = landing(spark, root)
     repaired = C.repair_ledger(land.ledger_entries, land.price_bars.select("symbol"))
     out_path = out_path or scratch_path(spark, "ledger-repaired")
     repaired.write.mode("errorifexists").parquet(out_path)
+    removed = ledger_ghosts_removed(land.ledger_entries, land.price_bars.select("symbol"))
+    (spark.range(1).select(F.lit(removed).cast("bigint").alias("removed"))
+     .write.mode("append").parquet(report_path or scratch_path(spark, "repair-report")))
     return spark.read.parquet(out_path)
 
 

@@ -6,7 +6,8 @@ tables. Progress lives in a state folder (``state_path``):
 
 * ``universe``      the universe dimension, with the date it was built
 * ``ohlcv``         the keyed bar table
-* ``ledger``        ledger entries written by runs (onboarded, options_cycle)
+* ``ledger``        ledger entries written by runs (onboarded)
+* ``options_cycle`` symbols covered by the options rotation, by cycle number
 * ``outcomes``      one outcome per requested symbol and step, in the landed outcome-log layout
 * ``analyst_estimates``, ``fundamentals``, ``options``, ``macro``  snapshot stores
 
@@ -27,7 +28,7 @@ from pitframe.operators import quality as Q
 from pitframe.operators import snapshots as S
 from pitframe.operators import universe as U
 from pitframe.plans._common import landing, ledger_symbols
-from pitframe.plans.bars import bar_store
+from pitframe.plans.bars import bar_store, index_store, ingest_indices
 from pitframe.plans.snapshots import (analyst_store, fundamentals_store, ingest_options, option_store,
                                       snapshot_analyst, snapshot_fundamentals)
 from pitframe.plans.universe import universe_of
@@ -100,6 +101,25 @@ def _outcome_log(outcomes: DataFrame, run_id: str, data_type: str, started: _dt.
         F.lit(finished).cast("timestamp").alias("run_finished_at"))
 
 
+def next_options_batch(spark: SparkSession, funds: DataFrame, members: DataFrame, ledger: DataFrame, cycle_path: str,
+                       n: int, today: _dt.date) -> DataFrame:
+    """The next ``n`` symbols of the options rotation, which are marked as covered at ``cycle_path``.
+
+    Only the current cycle's marks count, so a new cycle starts afresh. Before the
+    first run, the landed ``options_cycle`` ledger tells what is covered.
+    """
+    marks = read_or_empty(spark, cycle_path, "cycle int, symbol string, entered_on date")
+    cycle = marks.agg(F.max("cycle")).first()[0]
+    covered = ledger if cycle is None else marks.where(F.col("cycle") == cycle).select(
+        "symbol", F.lit("options_cycle").alias("ledger"), "entered_on")
+    batch, _ = C.rotation_batch(funds, members, covered, n)
+    batch = batch.checkpoint(eager=True)
+    afresh = not batch.join(ledger_symbols(covered, "options_cycle"), "symbol", "left_semi").isEmpty()
+    (batch.select(F.lit((cycle or 1) + afresh).cast("int").alias("cycle"), "symbol", F.lit(today).alias("entered_on"))
+     .write.mode("append").parquet(cycle_path))
+    return batch
+
+
 def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date = TODAY,
               batch_size: int | None = BATCH_SIZE, history_years: int = HISTORY_YEARS,
               universe_max_age_days: int = UNIVERSE_MAX_AGE_DAYS, snapshots: bool = True, options: bool = True,
@@ -148,9 +168,12 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
 
     def record(step: str, data_type: str, outcomes: DataFrame) -> None:
         """Summarise one step and append its per-symbol outcomes to the outcome log."""
-        nonlocal seq0
         outcomes = outcomes.checkpoint(eager=True)
         parts.append(_summary(step, outcomes, F.col("success"), F.col("rows_written")))
+        log_outcomes(data_type, outcomes)
+
+    def log_outcomes(data_type: str, outcomes: DataFrame) -> None:
+        nonlocal seq0
         _outcome_log(outcomes, f"{run_tag}-{data_type}", data_type, started, seq0) \
             .write.mode("append").parquet(outcomes_path)
         seq0 += outcomes.count()
@@ -185,16 +208,17 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
     if options:
         funds = registry.join(onboarded, "symbol", "left_semi").select("symbol", "priority")
         members = U.index_members(universe, onboarded)
-        cycle_ledger = ledger.unionByName(read_or_empty(spark, ledger_path, _LEDGER_SCHEMA))
-        batch, _ = C.rotation_batch(funds, members, cycle_ledger, options_batch)
-        batch = batch.checkpoint(eager=True)
+        batch = next_options_batch(spark, funds, members, land.ledger_entries, f"{state_path}/options_cycle",
+                                   options_batch, today)
         chains = land.option_chains.join(batch.select("symbol"), "symbol", "left_semi")
         added_o = ingest_options(chains, option_store(spark, f"{state_path}/options"))
         record("options", "options",
                outcomes_of(batch, S.flatten_options(chains),
                            added_o.select("symbol", F.col("contracts_added").alias("rows_written"))))
-        batch.select("symbol", F.lit("options_cycle").alias("ledger"), F.lit(today).alias("entered_on")) \
-            .write.mode("append").parquet(ledger_path)
+    index_raw = land.index_bars
+    index_outcomes = ingest_indices(index_raw, index_raw.select("symbol").distinct(),
+                                    index_store(spark, f"{state_path}/indices"), today, history_years)
+    record("indices", "indices", index_outcomes.select("symbol", "rows_written", "success"))
     if macro:
         loaded = load_macro_batches(macro_store(spark, f"{state_path}/macro"), land.vintage_obs,
                                     land.series_registry)
@@ -205,6 +229,8 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
                                 F.coalesce(F.sum("rows_added"), F.lit(0)).cast("bigint").alias("rows_written"),
                                 F.format_string("%d revisions", F.coalesce(F.sum("revisions"), F.lit(0)))
                                 .alias("detail")))
+        per_series = loaded.groupBy(F.col("series_id").alias("symbol")).agg(F.sum("rows_added").alias("rows_written"))
+        log_outcomes("macro", per_series.withColumn("success", F.lit(True)).checkpoint(eager=True))
     after = ledger.unionByName(read_or_empty(spark, ledger_path, _LEDGER_SCHEMA))
     progress = C.coverage_progress(universe, after, quarantined, batch_size)
     parts.append(progress.select(

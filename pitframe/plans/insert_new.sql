@@ -9,6 +9,6 @@ WITH norm AS (
   FROM price_bars WHERE "Close" IS NOT NULL AND NOT (CAST("Close" AS VARCHAR) LIKE '%nan')),
 stored AS (SELECT DISTINCT symbol, date FROM norm WHERE early),
 incoming AS (SELECT DISTINCT symbol, date FROM norm WHERE NOT early)
-SELECT symbol, CAST(count(*) AS BIGINT) AS net_new
-FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.symbol = i.symbol AND s.date = i.date)
-GROUP BY symbol
+SELECT i.symbol, CAST(count(*) FILTER (WHERE s.symbol IS NULL) AS BIGINT) AS net_new
+FROM incoming i LEFT JOIN stored s ON s.symbol = i.symbol AND s.date = i.date
+GROUP BY i.symbol

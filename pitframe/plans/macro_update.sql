@@ -13,5 +13,5 @@ derived AS (
   FROM clean WINDOW w AS (PARTITION BY series_id, period_start_date ORDER BY report_date))
 SELECT d.series_id, d.value, d.valid_to_date, d.revision_rank, r.release_name,
        d.period_start_date, d.period_start_date AS period_end_date, d.report_date,
-       'post-market' AS report_time_marker, 'fred' AS source, d.landed_at AS collected_at
+       'post-market' AS report_time_marker, 'fred' AS source, now() AS collected_at
 FROM derived d LEFT JOIN series_registry r ON r.series_id = d.series_id

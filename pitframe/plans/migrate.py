@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitframe.functions import nan_to_null
 from pitframe.operators import snapshots as S
 from pitframe.operators.tables import first_by_order, net_new
+from pitframe.plans._common import landing
+from pitframe.plans.snapshots import fundamentals_store
+from pitframe.session import scratch_path
 from pitframe.sources.stores import KeyedStore
 
 _MEASURES = [name for _, name in S.FUNDAMENTAL_FIELDS]
@@ -30,9 +34,17 @@ LEGACY_FUNDAMENTALS_SCHEMA = T.StructType(
        T.StructField("analyst_count", T.LongType())])
 
 
+def _unescaped(text: F.Column) -> F.Column:
+    """``%5E`` and the like as characters; a plus sign is no escape in a path."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def symbol_from_path(path: F.Column) -> F.Column:
-    """The symbol a legacy file holds: its ``symbol=`` folder, else its file name without ``.parquet``."""
-    folder = F.regexp_extract(path, r"/symbol=([^/]+)/[^/]*$", 1)
+    """The symbol a legacy file holds: its ``symbol=`` folder, else its file name without ``.parquet``.
+
+    A partitioned write escapes special characters in the folder's name.
+    """
+    folder = _unescaped(F.regexp_extract(path, r"/symbol=([^/]+)/[^/]*$", 1))
     stem = F.regexp_extract(path, r"/([^/]+?)\.parquet$", 1)
     return F.upper(F.coalesce(F.nullif(folder, F.lit("")), stem))
 
@@ -42,7 +54,20 @@ def read_legacy_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
     rows = (spark.read.schema(LEGACY_FUNDAMENTALS_SCHEMA)
             .option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
             .parquet(folder))
-    return rows.select(symbol_from_path(F.col("_metadata.file_path")).alias("symbol"), *rows.columns)
+    return rows.select(symbol_from_path(_unescaped(F.col("_metadata.file_path"))).alias("symbol"), *rows.columns)
+
+
+def fundamentals_migrate(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Migrate the landed rows of legacy files into the fundamentals table; one report row per symbol.
+
+    The file's name gives the symbol, as the rows' own symbol is often missing.
+    """
+    land = landing(spark, root)
+    legacy = land.legacy_fundamentals.withColumn("symbol", symbol_from_path(F.col("file_name")))
+    legacy = legacy.withColumns({m: nan_to_null(m) for m in _MEASURES})
+    store = fundamentals_store(spark, store_path or scratch_path(spark, "fundamentals"))
+    return migrate_fundamentals(legacy, S.cik_map(land.ticker_map), S.filings_flatten(land.filing_payloads),
+                                store).checkpoint(eager=True)
 
 
 def migrate_fundamentals(legacy: DataFrame, ciks: DataFrame, filings: DataFrame, store: KeyedStore,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitframe.operators import snapshots as S
-from pitframe.operators.tables import (ANALYST_ESTIMATES, FUNDAMENTALS, MARKER_POST, SOURCE_PRICES,
+from pitframe.operators.tables import (ANALYST_ESTIMATES, FUNDAMENTALS, MARKER_POST, OPTIONS, SOURCE_PRICES,
                                        conform as conform_to, first_by_order, stamp_bitemporal as stamp)
 from pitframe.plans._common import landing
 from pitframe.session import scratch_path
@@ -22,7 +22,8 @@ SNAPSHOT_AS_OF = _dt.date(2026, 6, 30)
 
 def option_store(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, S.OPTION_STORE_SCHEMA, tuple(S.CONTRACT_KEY),
-                      sort=("snapshot_date", "symbol", "expiry", "strike", "option_type"))
+                      sort=("snapshot_date", "symbol", "expiry", "strike", "option_type"), table=OPTIONS,
+                      names={"snapshot_date": "period_start_date"})
 
 
 def append_options(store: KeyedStore, chains: DataFrame) -> DataFrame:
@@ -45,16 +46,25 @@ def options_append(spark: SparkSession, root: str, store_path: str | None = None
     return store.read().select(*S.OPTION_COLUMNS)
 
 
-def ingest_options(chains: DataFrame, store: KeyedStore, max_expiries: int = S.MAX_EXPIRIES) -> DataFrame:
-    """The options job: nearest expiries only, flatten, store; per symbol contracts added and expiries."""
+def nearest_chains(chains: DataFrame, max_expiries: int) -> DataFrame:
+    """Landed chains of the first ``max_expiries`` expiries per symbol and snapshot."""
     nearest = S.nearest_expiries(chains, max_expiries).select(
         "symbol", "snapshot_date", F.date_format("expiry", "yyyy-MM-dd").alias("_exp"))
-    chosen = chains.join(nearest, (chains["symbol"] == nearest["symbol"])
-                         & (chains["snapshot_date"] == nearest["snapshot_date"])
-                         & (chains["expiry"] == nearest["_exp"]), "left_semi")
-    added = append_options(store, chosen)
-    return added.groupBy("symbol").agg(F.count(F.lit(1)).alias("contracts_added"),
-                                       F.count_distinct("expiry").alias("expiries"))
+    return chains.join(nearest, (chains["symbol"] == nearest["symbol"])
+                       & (chains["snapshot_date"] == nearest["snapshot_date"])
+                       & (chains["expiry"] == nearest["_exp"]), "left_semi")
+
+
+def ingest_options(chains: DataFrame, store: KeyedStore, max_expiries: int = S.MAX_EXPIRIES) -> DataFrame:
+    """The options job: nearest expiries only, flatten, store; per symbol contracts added and expiries.
+
+    Every symbol with usable contracts has a row, also when all of them were stored before.
+    """
+    chosen = nearest_chains(chains, max_expiries)
+    added = append_options(store, chosen).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("contracts_added"), F.count_distinct("expiry").alias("expiries"))
+    return (S.flatten_options(chosen).select("symbol").distinct().join(added, "symbol", "left")
+            .select("symbol", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("contracts_added", "expiries"))))
 
 
 def options_ingest(spark: SparkSession, root: str, max_expiries: int = S.MAX_EXPIRIES,
@@ -135,10 +145,22 @@ def snapshot_analyst(quotes: DataFrame, registry: DataFrame, store: KeyedStore)
     return added, per_symbol
 
 
-def analyst_snapshot(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+def analyst_report(quotes: DataFrame, registry: DataFrame, per_symbol: DataFrame) -> DataFrame:
+    """How many requested symbols had rows saved, had only known rows (skipped), or no usable target (failed)."""
+    asked = quotes.select("symbol").distinct().join(registry.select("symbol"), "symbol", "left_anti")
+    return asked.join(per_symbol, "symbol", "left").agg(
+        F.count_if(F.col("saved") > 0).alias("saved"), F.count_if(F.col("saved") == 0).alias("skipped"),
+        F.count_if(F.col("saved").isNull()).alias("failed"))
+
+
+def analyst_snapshot(spark: SparkSession, root: str, store_path: str | None = None,
+                     report_path: str | None = None) -> DataFrame:
+    """Store the landed estimates and return the table; the run's counts are appended to ``report_path``."""
     land = landing(spark, root)
     store = analyst_store(spark, store_path or scratch_path(spark, "analyst-estimates"))
-    snapshot_analyst(land.quote_payloads, land.fund_registry, store)
+    _, per_symbol = snapshot_analyst(land.quote_payloads, land.fund_registry, store)
+    (analyst_report(land.quote_payloads, land.fund_registry, per_symbol)
+     .write.mode("append").parquet(report_path or scratch_path(spark, "analyst-report")))
     return store.read().select(*ANALYST_COLUMNS)
 
 
@@ -185,7 +207,7 @@ _FUND_STORE = T.StructType([T.StructField("symbol", T.StringType()),
 
 def fundamentals_store(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, _FUND_STORE, ("symbol", "period_start_date"),
-                      sort=("period_start_date", "symbol"))
+                      sort=("period_start_date", "symbol"), table=FUNDAMENTALS)
 
 
 def dated_fundamentals(quotes: DataFrame, registry: DataFrame, filing_dates: DataFrame) -> DataFrame:

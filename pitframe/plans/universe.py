@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitframe.operators import coverage as C
@@ -60,40 +60,70 @@ def universe_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _universe(spark, root).select(*U.UNIVERSE_COLUMNS)
 
 
-class EmptySnapshotError(ValueError):
-    """A snapshot date whose cleaned holdings are empty; the stored universe is left unchanged."""
+class EmptyUniverseError(ValueError):
+    """No snapshot has any symbol; the stored universe is left unchanged."""
 
 
-class MissingHeaderError(ValueError):
-    """Holdings files without a ``Ticker,`` header line."""
+def snapshot_problems(files: DataFrame, clean: DataFrame) -> DataFrame:
+    """What a universe build must report: files without a header and snapshot dates without holdings."""
+    empty = files.select("as_of").distinct().join(clean.select("as_of").distinct(), "as_of", "left_anti")
+    return (files_without_header(files).select(F.lit("no header line").alias("problem"), F.col("file_name").alias("subject"))
+            .unionByName(empty.select(F.lit("no holdings").alias("problem"), F.col("as_of").cast("string").alias("subject"))))
 
 
-def build_universe(files: DataFrame, registry: DataFrame, out_path: str) -> DataFrame:
+def build_universe(files: DataFrame, registry: DataFrame, out_path: str, report_path: str | None = None) -> DataFrame:
     """Read, clean and merge holdings, add funds, apply history and write the universe.
 
-    Files without a header and snapshot dates with no cleaned holdings are
-    errors, raised before anything is written. The universe is written in
-    priority order to ``out_path``, which must be a new location (never the
-    input of this run).
+    A snapshot date without cleaned holdings is applied with the funds only, and a
+    file without a header gives no rows; both are written to ``report_path``. A
+    universe without any symbol is an error. The universe is written in priority
+    order to ``out_path``, which must be a new location (never the input of this run).
     """
-    bad = [r["file_name"] for r in files_without_header(files).limit(20).collect()]
-    if bad:
-        raise MissingHeaderError(f"holdings files without a header line: {', '.join(bad)}")
-    clean = U.clean_holdings(scan_holdings(files))
-    empty = (files.select("as_of").distinct()
-             .join(clean.select("as_of").distinct(), "as_of", "left_anti").limit(20).collect())
-    if empty:
-        raise EmptySnapshotError(f"no holdings left after cleaning on {', '.join(str(r['as_of']) for r in empty)}")
+    clean = U.clean_holdings(scan_holdings(files)).checkpoint(eager=True)
+    if report_path:
+        snapshot_problems(files, clean).write.parquet(report_path)
     merged = U.merge_holdings(clean)
     universe = U.apply_snapshots(U.inject_funds(merged, files.select("as_of"), registry), files.select("as_of"))
-    ordered = U.universe_order(universe).orderBy("priority").select(*U.UNIVERSE_COLUMNS)
+    ordered = U.universe_order(universe).orderBy("priority").select(*U.UNIVERSE_COLUMNS).checkpoint(eager=True)
+    if ordered.isEmpty():
+        raise EmptyUniverseError("the holdings files and the fund registry give no symbol")
     ordered.write.mode("errorifexists").parquet(out_path)
     return files.sparkSession.read.parquet(out_path)
 
 
+def holdings_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Who entered and left each index fund between snapshots, and how every weight moved.
+
+    A symbol that is not held weighs 0; an unknown value leaves weight and drift null.
+    """
+    files = landing(spark, root).holding_files
+    clean = U.clean_holdings(scan_holdings(files))
+    values = clean.groupBy("index", "as_of", "symbol").agg(F.max("market_value").alias("value"))
+    totals = values.groupBy("index", "as_of").agg(F.sum("value").alias("total"))
+    by_date = Window.partitionBy("index").orderBy("as_of")
+    dates = (files.select(F.col("index_label").alias("index"), "as_of").distinct()
+             .withColumn("previous", F.lag("as_of").over(by_date)).withColumn("next", F.lead("as_of").over(by_date)))
+    held = (values.join(totals, ["index", "as_of"]).join(dates, ["index", "as_of"])
+            .withColumn("share", F.when(F.col("total") != 0, F.col("value") / F.col("total"))))
+    # Every holding is the present of its own snapshot and the past of the next one.
+    sides = F.explode(F.array(F.struct(F.when(F.col("previous").isNotNull(), F.col("as_of")).alias("at"), F.lit(True).alias("now")),
+                              F.struct(F.col("next").alias("at"), F.lit(False).alias("now"))))
+    both = (held.select("index", "symbol", "share", sides.alias("side")).where("side.at is not null")
+            .groupBy("index", F.col("side.at").alias("as_of"), "symbol")
+            .agg(F.max("side.now").alias("is_held"), F.min("side.now").alias("only_now"),
+                 F.max(F.when(F.col("side.now"), F.col("share"))).alias("now"),
+                 F.max(F.when(~F.col("side.now"), F.col("share"))).alias("before")))
+    weight = F.when(F.col("is_held"), F.col("now")).otherwise(0.0)
+    previous = F.when(F.col("only_now"), 0.0).otherwise(F.col("before"))
+    return both.select("index", "as_of", "symbol", weight.alias("weight"), previous.alias("previous_weight"),
+                       (weight - previous).alias("drift"),
+                       F.when(F.col("only_now"), "entered").when(F.col("is_held"), "stayed").otherwise("left").alias("change"))
+
+
 def universe_build(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     land = landing(spark, root)
-    return build_universe(land.holding_files, land.fund_registry, out_path or scratch_path(spark, "universe"))
+    return build_universe(land.holding_files, land.fund_registry, out_path or scratch_path(spark, "universe"),
+                          scratch_path(spark, "universe-problems"))
 
 
 def universe_order(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from pitframe.functions import nan_to_null
 from pitframe.operators import vintages as V
-from pitframe.operators.tables import asc_nulls_last
+from pitframe.operators.tables import MACRO, asc_nulls_last
 from pitframe.session import prepare, scratch_path
 from pitframe.sources.landed import Landing
 from pitframe.sources.stores import KeyedStore
@@ -77,9 +77,9 @@ def revisions_detect(spark: SparkSession, root: str,
 
 def vintage_watermarks(spark: SparkSession, root: str, bootstrap: _dt.date = V.BOOTSTRAP_DATE) -> DataFrame:
     land = _landing(spark, root)
-    stored = (land.vintage_obs.withColumn("value", nan_to_null("value"))
-              .where(F.col("value").isNotNull())
-              .select("series_id", F.col("realtime_start").alias("report_date")))
+    # A series whose values were all withdrawn keeps a row, without a report date.
+    stored = land.vintage_obs.select(
+        "series_id", F.when(nan_to_null("value").isNotNull(), F.col("realtime_start")).alias("report_date"))
     return V.vintage_watermarks(stored, land.series_registry, bootstrap)
 
 
@@ -98,7 +98,7 @@ MACRO_STORE_SCHEMA = T.StructType([
 
 def macro_store(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, MACRO_STORE_SCHEMA, tuple(V.VINTAGE_KEY),
-                      sort=("series_id", "period_start_date", "report_date"), partition_col=None)
+                      sort=("series_id", "period_start_date", "report_date"), partition_col=None, table=MACRO)
 
 
 def _as_stored(obs: DataFrame) -> DataFrame:

@@ -46,10 +46,20 @@ LANDED_SCHEMAS: dict[str, str | T.StructType] = {
         "reason string, ts timestamp, run_started_at timestamp, run_finished_at timestamp"
     ),
     "ledger_entries": "symbol string, ledger string, entered_on date",
+    "legacy_fundamentals": (
+        "entry bigint, file_name string, as_of date, symbol string, market_cap double, enterprise_value double, "
+        "trailing_pe double, forward_pe double, price_to_book double, trailing_eps double, forward_eps double, "
+        "total_revenue double, profit_margin double, analyst_target_mean double, analyst_target_low double, "
+        "analyst_target_high double, analyst_recommendation string, analyst_count bigint"
+    ),
     "fund_registry": "symbol string, kind string, priority int, fund_name string",
     "series_registry": "series_id string, frequency string, lookback_days int, release_name string",
 }
 
+LANDED_SCHEMAS["index_bars"] = LANDED_SCHEMAS["price_bars"]
+LANDED_SCHEMAS["run_chains"] = LANDED_SCHEMAS["option_chains"]
+LANDED_SCHEMAS["run_quotes"] = LANDED_SCHEMAS["quote_payloads"]
+
 
 def landed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -8,7 +8,8 @@ from pitframe.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", "pitframe-tests", shuffle_partitions=8,
-                            extra={"spark.ui.showConsoleProgress": "false"})
+                            extra={"spark.ui.showConsoleProgress": "false",
+                                   "spark.sql.maxMetadataStringLength": "10000"})
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()

@@ -27,7 +27,8 @@ def test_one_pass_equals_batch_loop(spark, data_root, tmp_path, folder):
     report = load_macro_batches(pass_store, obs.where(F.col("extract_id").isin(rest)), registry)
     got = report.select("extract_id", "series_id", "revisions", "rows_added")
     assert_same_rows(rows_of_spark(got), sorted(expected, key=repr))
-    assert_same_rows(rows_of_spark(read_macro(pass_store, registry)), rows_of_spark(read_macro(loop_store, registry)))
+    in_one_pass, in_a_loop = (rows_of_spark(read_macro(s, registry).drop("collected_at")) for s in (pass_store, loop_store))
+    assert_same_rows(in_one_pass, in_a_loop)
     # A rerun adds nothing.
     again = load_macro_batches(pass_store, obs, registry)
     assert again.agg(F.sum("rows_added")).first()[0] in (0, None)

@@ -4,9 +4,11 @@ import datetime as dt
 import json
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from pitframe.operators import snapshots as S
-from pitframe.plans.migrate import LEGACY_FUNDAMENTALS_SCHEMA, migrate_fundamentals, read_legacy_fundamentals
+from pitframe.plans.migrate import (LEGACY_FUNDAMENTALS_SCHEMA, fundamentals_migrate, migrate_fundamentals,
+                                    read_legacy_fundamentals)
 from pitframe.plans.snapshots import fundamentals_store
 from pitframe.sources.landed import LANDED_SCHEMAS
 
@@ -54,3 +56,23 @@ def test_migration_dates_by_filing_and_is_idempotent(spark, tmp_path):
     assert stored[("ABC", D(2024, 5, 1))]["market_cap"] == 1e9 + 1 and stored[("ABC", D(2024, 5, 1))]["report_date_known"]
     assert stored[("XYZ", D(2024, 1, 10))]["report_date_known"] is False
     assert {r["rows_written"] for r in migrate_fundamentals(legacy, ciks, filings, store).collect()} == {0}
+
+
+def test_symbols_with_special_characters_survive(spark, tmp_path):
+    folder = tmp_path / "legacy"
+    frame = spark.createDataFrame(_legacy_frame([D(2024, 1, 10)]), LEGACY_FUNDAMENTALS_SCHEMA)
+    symbols = ["^IDX", "A B", "BRK/B", "A+B", "50%"]
+    for symbol in symbols:
+        frame.withColumn("symbol", F.lit(symbol)).write.mode("append").partitionBy("symbol").parquet(str(folder))
+    _legacy_frame([D(2024, 1, 10)]).to_parquet(folder / "^C D.parquet")
+    found = {r["symbol"] for r in read_legacy_fundamentals(spark, str(folder)).collect()}
+    assert found == {*symbols, "^C D"}
+
+
+def test_landed_legacy_rows_take_their_symbol_from_the_file(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    legacy = pd.read_parquet(f"{root}/legacy_fundamentals.parquet")
+    per_file = legacy.groupby(legacy.file_name.str.extract(r"([^/]+)\.parquet$")[0].str.upper()).size()
+    report = {r["symbol"]: r for r in fundamentals_migrate(spark, root).collect()}
+    assert {s: r["rows"] for s, r in report.items()} == per_file.to_dict()
+    assert all(0 < r["rows_written"] <= r["rows"] == r["filing_hits"] + r["filing_misses"] for r in report.values())

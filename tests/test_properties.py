@@ -95,11 +95,16 @@ def test_bar_scan_reads_only_the_symbol_column_for_gaps(spark, root):
 def test_table_scan_pushes_date_bounds(spark, root, tmp_path):
     df = bar_jobs.table_scan(spark, root, start=dt.date(2020, 1, 1), end=dt.date(2020, 12, 31),
                              store_path=str(tmp_path / "ohlcv"))
-    store_scans = [s for s in _scans(df) if "ohlcv" in s]
+    store_scans = [s for s in _scans(df) if "period_start_date" in s]
     assert store_scans
-    assert all("GreaterThanOrEqual(date,2020-01-01)" in s and "LessThanOrEqual(date,2020-12-31)" in s
-               for s in store_scans)
-    assert all("ReadSchema: struct<symbol:string,date:date,close:double>" in s for s in store_scans)
+    assert all("GreaterThanOrEqual(period_start_date,2020-01-01)" in s
+               and "LessThanOrEqual(period_start_date,2020-12-31)" in s for s in store_scans)
+    assert all("ReadSchema: struct<symbol:string,close:double,period_start_date:date>" in s for s in store_scans)
+
+
+def test_bars_window_pushes_its_bounds(spark, root):
+    scans = [s for s in _scans(bar_jobs.bars_window(spark, root)) if "Close" in s]
+    assert scans and all("GreaterThanOrEqual(ts," in s and "LessThan(ts," in s for s in scans)
 
 
 def test_insert_reads_only_partitions_the_batch_touches(spark, root, tmp_path):

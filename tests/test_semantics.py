@@ -241,22 +241,22 @@ def test_conform_names_every_missing_time_column(spark):
         table_spec("no_such_table")
 
 
-def test_universe_build_rejects_empty_snapshots_and_headerless_files(spark, tmp_path):
-    from pitframe.plans.universe import EmptySnapshotError, MissingHeaderError, build_universe
+def test_universe_build_reports_empty_snapshots_and_headerless_files(spark, tmp_path):
+    from pitframe.plans.universe import EmptyUniverseError, build_universe
     registry = spark.createDataFrame([("FND", "broad", 1, "Made-up Fund")], LANDED_SCHEMAS["fund_registry"])
     good = ("g.csv", "SP500", D(2024, 3, 31), ts(2024, 4, 1), HOLDINGS)
     junk_only = ("j.csv", "SP500", D(2024, 6, 30), ts(2024, 7, 1),
                  "Ticker,Name,Asset Class,Market Value\n-,Cash,Cash,\"$1.00\"\nCASH,USD,Equity,1\n")
     no_header = ("n.csv", "RUT2000", D(2024, 3, 31), ts(2024, 4, 1), "preamble only\n")
-    files = LANDED_SCHEMAS["holding_files"]
-    out = tmp_path / "universe"
-    with pytest.raises(EmptySnapshotError, match="2024-06-30"):
-        build_universe(spark.createDataFrame([good, junk_only], files), registry, str(out / "a"))
-    with pytest.raises(MissingHeaderError, match="n.csv"):
-        build_universe(spark.createDataFrame([good, no_header], files), registry, str(out / "b"))
-    assert not out.exists()
-    built = build_universe(spark.createDataFrame([good], files), registry, str(out / "c"))
-    assert {r["symbol"] for r in built.collect()} == {"AAA", "BRK-B", "XYW", "FND"}
+    files = spark.createDataFrame([good, junk_only, no_header], LANDED_SCHEMAS["holding_files"])
+    built = build_universe(files, registry, str(tmp_path / "universe"), str(tmp_path / "problems"))
+    removed = {r["symbol"]: r["date_removed"] for r in built.collect()}
+    assert removed == {"AAA": D(2024, 6, 30), "BRK-B": D(2024, 6, 30), "XYW": D(2024, 6, 30), "FND": None}
+    problems = {tuple(r) for r in spark.read.parquet(str(tmp_path / "problems")).collect()}
+    assert problems == {("no holdings", "2024-06-30"), ("no header line", "n.csv")}
+    with pytest.raises(EmptyUniverseError):
+        build_universe(files.where("file_name = 'n.csv'"), registry.limit(0), str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()
 
 
 def test_universe_csv_older_layouts(spark, tmp_path):

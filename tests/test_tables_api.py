@@ -51,4 +51,4 @@ def test_macro_as_of_through_the_table_api(spark, data_root, tmp_path):
     stored = read_table(spark, data_dir, "macro", series_ids=series)
     got = V.vintage_as_of(stored, "2026-06-30")
     expected = V.vintage_as_of(macro.where(F.col("series_id").isin(series)), "2026-06-30")
-    assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
+    assert_same_rows(rows_of_spark(got.drop("collected_at")), rows_of_spark(expected.drop("collected_at")))
