@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitframe.llm.tables import rows_of, stored, text_or_empty
+from pitframe.llm.tables import stored, text_or_empty
 
 BETWEEN_WORDS = "[^\\p{L}\\p{N}]+"
 
@@ -61,8 +61,9 @@ def find_benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     ``similarity`` is the shared part of both shingle multisets; the best window counts,
     the earliest one if there are ties. Case and punctuation do not matter. Null and
     empty texts quote nothing, and items of fewer than ``shingle_words`` words are too
-    short to recognise. The items' shingles go to every executor while there are at most
-    ``broadcast_rows``; beyond that both sides are shuffled.
+    short to recognise. Documents that share an id share their quotes. The items'
+    shingles go to every executor while there are at most ``broadcast_rows``; beyond
+    that both sides are shuffled.
     """
     items = stored(benchmark.select(F.col(item_col).alias("item"), words_of(item_text_col).alias("words"))
                    .where(F.size("words") >= shingle_words).distinct()
@@ -81,9 +82,10 @@ def find_benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     places = stored(seeds.select("id", "item_row", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0))
                                  .alias("first_word")).distinct(), "places")
 
-    windows = stored(texts.join(places, "id")
+    # The text itself meets its windows: split into words it would take several times the space.
+    windows = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(places, "id")
                      .select("id", "item_row", "first_word",
-                             F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("window"))
+                             F.slice(words_of("text"), F.col("first_word") + 1, F.col("n_words")).alias("window"))
                      .where(F.size("window") >= shingle_words)
                      .withColumn("window_print", simhash("window")), "windows")
     blocks = lambda fingerprint: F.inline(index_blocks(fingerprint, bits + 1))
