@@ -188,13 +188,13 @@ def filings_flatten(spark: SparkSession, root: str) -> DataFrame:
     return S.filings_flatten(landing(spark, root).filing_payloads)
 
 
-def _filing_dates(land) -> DataFrame:
+def filing_dates(land) -> DataFrame:
     probes = land.quote_payloads.select("symbol", S.utc_date("collected_at").alias("collected_on"))
     return S.filing_as_of(probes, S.cik_map(land.ticker_map), S.filings_flatten(land.filing_payloads))
 
 
 def filing_as_of(spark: SparkSession, root: str) -> DataFrame:
-    return _filing_dates(landing(spark, root))
+    return filing_dates(landing(spark, root))
 
 
 _FUND_STORE = T.StructType([T.StructField("symbol", T.StringType()),
@@ -236,7 +236,7 @@ def snapshot_fundamentals(quotes: DataFrame, registry: DataFrame, filing_dates:
 def fundamentals_snapshot(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     land = landing(spark, root)
     store = fundamentals_store(spark, store_path or scratch_path(spark, "fundamentals"))
-    snapshot_fundamentals(land.quote_payloads, land.fund_registry, _filing_dates(land), store)
+    snapshot_fundamentals(land.quote_payloads, land.fund_registry, filing_dates(land), store)
     return store.read().drop("year")
 
 
@@ -259,5 +259,5 @@ def fundamentals_known_on(stored: DataFrame, d: _dt.date) -> DataFrame:
 
 def fundamentals_as_of(spark: SparkSession, root: str, d: _dt.date = SNAPSHOT_AS_OF) -> DataFrame:
     land = landing(spark, root)
-    stored = stored_fundamentals(land.quote_payloads, land.fund_registry, _filing_dates(land))
+    stored = stored_fundamentals(land.quote_payloads, land.fund_registry, filing_dates(land))
     return fundamentals_known_on(stored, d)
