@@ -95,14 +95,29 @@ def equities_only(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def positions(df: DataFrame, *order, name: str = "position") -> DataFrame:
-    """1-based position of every row in a total order.
+    """1-based position of every row in a total order, for lists of bounded length such as one run's batch.
 
-    Used on small work lists and the universe dimension (one row per symbol),
-    which a single ordered partition handles; fact tables never go through it.
+    A single task orders them all; ``positions_at_scale`` numbers whole tables.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def positions_at_scale(df: DataFrame, *order, name: str = "position") -> DataFrame:
+    """1-based position of every row in a total order, for tables of any length.
+
+    Rows are cut into ranges of the order. Each range numbers its own rows and adds
+    how many rows lie in the ranges before it. The ranges are checkpointed, because a
+    range computed anew could be cut at another place.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = (ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranges.withColumn("_nth", within).join(starts, "_range")
+            .select(*df.columns, (F.col("_start") + F.col("_nth")).cast("int").alias(name)))
+
+
 def active_members(universe: DataFrame) -> DataFrame:
     """Universe rows not stamped removed (all rows when the universe has no removal column)."""
     return universe.where(F.col("date_removed").isNull()) if "date_removed" in universe.columns else universe
@@ -130,10 +145,8 @@ def onboard_candidates(universe: DataFrame, ledger: DataFrame, quarantined: Data
     """Next symbols to onboard: pending registry funds by priority, then the ``n`` largest others.
 
     ``n=0`` gives no stocks and ``None`` no limit. Pending means in the universe,
-    not onboarded and not quarantined. The pending set is computed once: funds
-    and stocks are told apart by a left join with the registry, and stocks are
-    ranked by market value within their own group. Removed symbols stay
-    candidates unless ``active_only``.
+    not onboarded and not quarantined. Stocks are taken as a top-n, so no task
+    sees all of them. Removed symbols stay candidates unless ``active_only``.
     """
     if active_only:
         universe = active_members(universe)
@@ -141,15 +154,14 @@ def onboard_candidates(universe: DataFrame, ledger: DataFrame, quarantined: Data
                .join(_ledger(ledger, "onboarded"), "symbol", "left_anti")
                .join(quarantined, "symbol", "left_anti")
                .join(registry.select("symbol", F.col("priority").alias("_p")), "symbol", "left")
-               .withColumn("is_fund", F.col("_p").isNotNull()))
-    if n is not None:
-        by_value = Window.partitionBy("is_fund").orderBy(F.col("market_value").desc_nulls_last(), "symbol")
-        pending = (pending.withColumn("_rk", F.row_number().over(by_value))
-                   .where(F.col("is_fund") | (F.col("_rk") <= n)))
-    ranked = pending.select("symbol", "is_fund", F.when(F.col("is_fund"), 0).otherwise(1).alias("_grp"), "_p",
-                            F.when(~F.col("is_fund"), F.col("market_value")).alias("_mv"))
-    return (positions(ranked, "_grp", "_p", F.col("_mv").desc_nulls_last(), "symbol")
-            .select("symbol", "is_fund", "position"))
+               .select("symbol", F.col("_p").isNotNull().alias("is_fund"), "_p",
+                       F.when(F.col("_p").isNull(), F.col("market_value")).alias("_mv")))
+    order = [F.col("is_fund").desc(), F.col("_p"), F.col("_mv").desc_nulls_last(), F.col("symbol")]
+    if n is None:
+        return positions_at_scale(pending, *order).select("symbol", "is_fund", "position")
+    pending = pending.checkpoint(eager=True)
+    chosen = pending.where("is_fund").unionByName(pending.where("not is_fund").orderBy(*order).limit(n))
+    return positions(chosen, *order).select("symbol", "is_fund", "position")
 
 
 def rotation_order(fund_order: DataFrame, member_order: DataFrame) -> DataFrame:

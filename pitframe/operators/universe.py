@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitframe.functions import nan_to_null
-from pitframe.operators.coverage import positions
+from pitframe.operators.coverage import positions, positions_at_scale
 
 # Vendor tickers of class shares written without the class separator, and their
 # corrected symbols.
@@ -116,7 +116,7 @@ def apply_snapshots(snapshots: DataFrame, snapshot_dates: DataFrame | None = Non
 
 def universe_order(universe: DataFrame) -> DataFrame:
     """Work priority: market value descending (nulls last), then symbol."""
-    return positions(universe, F.col("market_value").desc_nulls_last(), F.col("symbol").asc(), name="priority")
+    return positions_at_scale(universe, F.col("market_value").desc_nulls_last(), F.col("symbol").asc(), name="priority")
 
 
 def universe_summary(universe: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def index_members(universe: DataFrame | None, onboarded: DataFrame, index_label:
     """
     symbols = onboarded.select("symbol").distinct()
     if universe is None:
-        return positions(symbols, "symbol", name="priority").select("symbol", "priority")
+        return positions_at_scale(symbols, "symbol", name="priority").select("symbol", "priority")
     if active_only and "date_removed" in universe.columns:
         universe = universe.where(F.col("date_removed").isNull())
     members = universe.where(F.col("index").contains(index_label)) if "index" in universe.columns else universe

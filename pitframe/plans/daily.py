@@ -92,7 +92,7 @@ def _summary(step: str, df: DataFrame, ok: F.Column, rows: F.Column, detail: str
 def _outcome_log(outcomes: DataFrame, run_id: str, data_type: str, started: _dt.datetime, seq0: int) -> DataFrame:
     """Per-symbol outcomes in the landed outcome-log layout, numbered after ``seq0``."""
     finished = _dt.datetime.now(_dt.timezone.utc)
-    numbered = C.positions(outcomes, "symbol", name="_pos")
+    numbered = C.positions_at_scale(outcomes, "symbol", name="_pos")
     return numbered.select(
         (F.lit(seq0) + F.col("_pos")).cast("bigint").alias("seq"), F.lit(run_id).alias("run_id"),
         F.lit(data_type).alias("data_type"), "symbol", "success", F.col("rows_written").cast("bigint"),
