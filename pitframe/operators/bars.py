@@ -137,12 +137,12 @@ def tag_membership(bars: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``in_index``: the bar's date lies in some span of a ticker equal to its symbol.
 
     Spans are half-open ``[date_added, date_removed)``, open while date_removed is
-    null. Each ticker's spans are gathered into one small array (a handful per
+    null. Each ticker's distinct spans are gathered into one small array (a handful per
     ticker), so the bars meet them in a single equi-join on the symbol: every bar
     is read once and appears once, however many spans overlap.
     """
     per_ticker = spans.groupBy(F.col("ticker").alias("_t")).agg(
-        F.collect_list(F.struct(F.col("date_added").alias("a"), F.col("date_removed").alias("r"))).alias("_spans"))
+        F.collect_set(F.struct(F.col("date_added").alias("a"), F.col("date_removed").alias("r"))).alias("_spans"))
     joined = bars.join(per_ticker, bars["symbol"] == per_ticker["_t"], "left")
     inside = F.exists(F.coalesce(F.col("_spans"), F.array()),
                       lambda s: (F.col("date") >= s["a"]) & (s["r"].isNull() | (F.col("date") < s["r"])))

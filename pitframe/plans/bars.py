@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,22 +95,31 @@ def bar_watermarks(spark: SparkSession, root: str, today: _dt.date = TODAY,
 
 def bars_window(spark: SparkSession, root: str, today: _dt.date = TODAY, years: int = HISTORY_YEARS) -> DataFrame:
     lo, hi = B.history_bounds(today, years)
-    # A day's margin around the New York dates lets the scan skip bars outside the window.
-    near = ((F.col("ts") >= F.date_sub(lo, 1).cast("timestamp")) & (F.col("ts") < F.date_add(hi, 1).cast("timestamp")))
-    return B.bars_in_window(B.stored_bars(landing(spark, root).price_bars.where(near)), lo, hi)
+    return B.bars_in_window(B.stored_bars(_landed_near(landing(spark, root).price_bars, lo, hi)), lo, hi)
+
+
+def _landed_near(raw: DataFrame, start: Column | _dt.date | None, end: Column | _dt.date | None) -> DataFrame:
+    """Landed bars from about ``start`` to ``end``: a bound on ``ts`` that the scan can use to skip the rest.
+
+    Two days' margin covers the difference between UTC and New York dates.
+    """
+    day = lambda bound: bound if isinstance(bound, Column) else F.lit(bound)
+    if start is not None:
+        raw = raw.where(F.col("ts") >= F.date_sub(day(start), 2).cast("timestamp"))
+    return raw if end is None else raw.where(F.col("ts") < F.date_add(day(end), 2).cast("timestamp"))
 
 
 def table_scan(spark: SparkSession, root: str, start: _dt.date | None = _dt.date(2020, 1, 1),
                end: _dt.date | None = _dt.date(2020, 12, 31), columns=("symbol", "date", "close"),
                store_path: str | None = None) -> DataFrame:
-    """Scan the stored bar table for registry funds within inclusive date bounds.
+    """Scan the bar table for registry funds within inclusive date bounds.
 
-    The store is year-partitioned, so the date bounds also prune partitions.
+    With ``store_path`` that store is read as it is; the bounds also prune its years.
+    Without one, the rows that it would hold are derived from the landed bars in the bounds.
     """
     land = landing(spark, root)
-    store = bar_store(spark, store_path or scratch_path(spark, "ohlcv"))
-    append_bars(store, land.price_bars)
-    return scan_table(store.read(), date_col="date", start=start, end=end,
+    bars = bar_store(spark, store_path).read() if store_path else B.stored_bars(_landed_near(land.price_bars, start, end))
+    return scan_table(bars, date_col="date", start=start, end=end,
                       symbols=land.fund_registry.select("symbol"), columns=list(columns))
 
 

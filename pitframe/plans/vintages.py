@@ -160,8 +160,11 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame, d
     landed = obs.join(batches, "extract_id").select(
         "series_id", F.col("date").alias("period_start_date"), F.col("realtime_start").alias("report_date"),
         "value", "landed_at", "extract_id", "batch")
-    stored = store.read().select(*V.VINTAGE_KEY, "value", F.col("collected_at").alias("landed_at"),
-                                 F.lit("").alias("extract_id"), F.lit(0).alias("batch"))
+    history = store.read()
+    # Only periods in the landed extracts can change; of all others just the last report date counts.
+    stored = (history.join(landed.select(*period).distinct(), period, "left_semi")
+              .select(*V.VINTAGE_KEY, "value", F.col("collected_at").alias("landed_at"),
+                      F.lit("").alias("extract_id"), F.lit(0).alias("batch")))
     order = ["landed_at", "extract_id", *asc_nulls_last("value")]
     key_w = Window.partitionBy(*V.VINTAGE_KEY)
     period_w = Window.partitionBy(*period)
@@ -184,7 +187,9 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame, d
     per_batch = incoming.groupBy("batch", "series_id").agg(
         F.count_if(revises).cast("bigint").alias("revisions"),
         F.count_if(F.col("_k") == 1).cast("bigint").alias("rows_added"))
-    newest = (ranked.where((F.col("_k") == 1) & F.col("_present"))
+    newest = (ranked.where((F.col("_k") == 1) & F.col("_present") & (F.col("batch") > 0))
+              .select("series_id", "batch", "report_date")
+              .unionByName(_present(history).select("series_id", F.lit(0).alias("batch"), "report_date"))
               .groupBy("series_id", "batch").agg(F.max("report_date").alias("_newest")))
     marks = (per_batch.select("series_id", "batch").unionByName(newest.select("series_id", "batch")).distinct()
              .join(newest, ["series_id", "batch"], "left")

@@ -60,6 +60,7 @@ def test_results_do_not_depend_on_partitioning(spark, root):
 
 
 def test_table_scan_prunes_year_partitions(spark, root, tmp_path):
+    bar_jobs.bars_append(spark, root, store_path=str(tmp_path / "ohlcv"))
     df = bar_jobs.table_scan(spark, root, start=dt.date(2020, 1, 1), end=dt.date(2020, 12, 31),
                              store_path=str(tmp_path / "ohlcv"))
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -93,6 +94,7 @@ def test_bar_scan_reads_only_the_symbol_column_for_gaps(spark, root):
 
 
 def test_table_scan_pushes_date_bounds(spark, root, tmp_path):
+    bar_jobs.bars_append(spark, root, store_path=str(tmp_path / "ohlcv"))
     df = bar_jobs.table_scan(spark, root, start=dt.date(2020, 1, 1), end=dt.date(2020, 12, 31),
                              store_path=str(tmp_path / "ohlcv"))
     store_scans = [s for s in _scans(df) if "period_start_date" in s]
@@ -102,6 +104,16 @@ def test_table_scan_pushes_date_bounds(spark, root, tmp_path):
     assert all("ReadSchema: struct<symbol:string,close:double,period_start_date:date>" in s for s in store_scans)
 
 
+def test_table_scan_gives_the_same_rows_with_and_without_a_store(spark, root, tmp_path):
+    bar_jobs.bars_append(spark, root, store_path=str(tmp_path / "ohlcv"))
+    for bounds in ({}, {"start": None}, {"start": None, "end": None}):
+        derived = bar_jobs.table_scan(spark, root, **bounds)
+        stored = bar_jobs.table_scan(spark, root, store_path=str(tmp_path / "ohlcv"), **bounds)
+        assert_same_rows(rows_of_spark(derived), rows_of_spark(stored))
+    scans = [s for s in _scans(bar_jobs.table_scan(spark, root)) if "Close" in s]
+    assert scans and all("GreaterThanOrEqual(ts," in s and "LessThan(ts," in s for s in scans)
+
+
 def test_bars_window_pushes_its_bounds(spark, root):
     scans = [s for s in _scans(bar_jobs.bars_window(spark, root)) if "Close" in s]
     assert scans and all("GreaterThanOrEqual(ts," in s and "LessThan(ts," in s for s in scans)
