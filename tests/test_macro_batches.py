@@ -32,3 +32,17 @@ def test_one_pass_equals_batch_loop(spark, data_root, tmp_path, folder):
     # A rerun adds nothing.
     again = load_macro_batches(pass_store, obs, registry)
     assert again.agg(F.sum("rows_added")).first()[0] in (0, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_a_later_load_reports_what_one_load_of_everything_does(spark, data_root, tmp_path, folder):
+    obs, registry = (read_landed(spark, f"{data_root}/{folder}", t) for t in ("vintage_obs", "series_registry"))
+    whole, split = (macro_store(spark, str(tmp_path / name)) for name in ("whole", "split"))
+    expected = load_macro_batches(whole, obs, registry)
+    batches = batch_numbers(obs).checkpoint()
+    cut = batches.count() - 1
+    part = lambda of_part: obs.join(batches.where(of_part), "extract_id", "left_semi")
+    load_macro_batches(split, part(f"batch <= {cut}"), registry)
+    later = load_macro_batches(split, part(f"batch > {cut}"), registry)
+    assert_same_rows(rows_of_spark(later.drop("batch")), rows_of_spark(expected.where(f"batch > {cut}").drop("batch")))
+    assert_same_rows(rows_of_spark(split.read()), rows_of_spark(whole.read()))
