@@ -163,7 +163,7 @@ def test_subwords_decode_to_the_text(docs, texts):
     odd = ["▁ literal ▁▁", " two  spaces ", "a\r\n\tb;\r\n", "emoji 🙂 ² ².", "x_1 = f(2);"]
     with open(path, "rb") as file:
         data = file.read()
-    plain, dropped, other = (subwords.Segmenter(data, d, seed, 0) for d, seed in ((0.0, 1), (0.3, 1), (0.3, 2)))
+    plain, dropped, other = (subwords.Segmenter(data, d, seed) for d, seed in ((0.0, 1), (0.3, 1), (0.3, 2)))
     ids = lambda segmenter, text: np.frombuffer(segmenter.encode(text), np.int32).tolist()
     for text in [t for t in texts.values() if t] + odd:
         assert "▁" in text or ids(plain, text) == model.encode(text)
@@ -171,6 +171,32 @@ def test_subwords_decode_to_the_text(docs, texts):
     assert ids(dropped, texts[0] * 9) != ids(other, texts[0] * 9)
 
 
+def test_a_word_is_split_anew_wherever_it_occurs(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    text = " ".join(["reading"] * 4000)
+    splits = lambda pieces: collections.Counter(" ".join(pieces).replace(" ▁", "\n▁").split("\n"))
+    sampled = splits(model.encode(text, out_type=str, enable_sampling=True, alpha=0.1, nbest_size=-1))
+    docs = spark.createDataFrame([(i, text) for i in range(2)], "doc_id long, text string")
+    first, second = ([r.piece_ids for r in subwords.encode(docs, path).orderBy("doc_id").collect()] for _ in range(2))
+    assert first == second and first[0] != first[1]
+    for ids in first:
+        found = splits(map(model.id_to_piece, ids))
+        assert len(found) > 15 and all(abs(found[s] - sampled[s]) < 200 for s in found | sampled)
+
+
+def test_long_and_short_chunks_are_merged_alike(texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        segmenter = subwords.Segmenter(file.read(), 0.3, 1)
+    for i, chunk in enumerate({w for t in texts.values() for w in re.findall(" *[a-z]{1,60}", t or "")} | {" internationalisation"}):
+        results = []
+        for merge in (subwords.merge_short, subwords.merge_long):
+            gaps = segmenter.gaps(i)
+            skips = [next(gaps)]
+            results.append((merge(chunk, segmenter.ranks, skips, gaps), skips))
+        assert results[0] == results[1]
+
+
 def test_languages_of_held_out_texts(spark):
     """Invented syllables stand for four languages."""
     rng = random.Random(4)
