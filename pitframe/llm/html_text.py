@@ -1,8 +1,9 @@
 """Main text of web pages, by classifying flat blocks of text.
 
 A page is cut into blocks at its block-level tags. Each block is described by its word
-count and link density, those of its neighbours, and the kind of section it stands in.
-A small decision tree, trained on the labelled blocks below, keeps the article.
+count and link density, those of its neighbours, the kind of section it stands in, and
+whether that is marked like a margin. A small decision tree, trained on the labelled
+blocks below, keeps the article.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,44 +32,63 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "tbody td tfoot th thead tr ul".split())
 SECTIONS = frozenset("article aside body details dialog div fieldset figure footer form header main menu nav section "
                      "table ul ol".split())
-MARGINS = frozenset("aside dialog fieldset footer form menu nav".split())
-#: Words in a section's class, id or role that mark it as no part of the article.
+MARGINS = frozenset("aside dialog fieldset footer menu nav".split())
+#: Words in a section's class, id or role that hint at a margin. Pages may have them on a wrapper too.
 MARGIN_WORDS = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|
     comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|recommend\w*|
     related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I | re.X)
 
-FEATURES = ("section", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after")
-#: Labelled blocks: the features above, then 1 for article text and 0 for the rest. Section is 1 in an article
-#: or main element, -1 in a marginal one (menu, footer, form, advert, comments ...), 0 if neither is known.
-LABELLED = (
-    (1, 9, 0.0, 5, 1.0, 60, 0.0, 1), (1, 60, 0.0, 9, 0.0, 45, 0.0, 1), (1, 45, 0.1, 60, 0.0, 3, 0.0, 1),
-    (1, 3, 0.0, 45, 0.0, 80, 0.0, 1), (1, 1, 0.0, 0, 0.0, 0, 0.0, 1), (1, 2, 0.0, 12, 0.0, 8, 0.3, 1),
-    (1, 120, 0.3, 20, 0.0, 6, 0.0, 1), (1, 15, 0.5, 30, 0.0, 30, 0.0, 1), (1, 4, 1.0, 70, 0.0, 50, 0.0, 1),
-    (1, 250, 0.0, 1, 1.0, 12, 0.0, 1), (1, 6, 0.0, 12, 0.0, 10, 0.2, 1), (1, 30, 0.9, 40, 0.0, 2, 0.0, 1),
-    (-1, 1, 1.0, 0, 0.0, 1, 1.0, 0), (-1, 2, 1.0, 1, 1.0, 1, 1.0, 0), (-1, 12, 0.0, 1, 1.0, 9, 0.0, 0),
-    (-1, 40, 0.0, 60, 0.0, 35, 0.0, 0), (-1, 90, 0.0, 3, 0.0, 80, 0.0, 0), (-1, 8, 0.2, 40, 0.0, 0, 0.0, 0),
-    (-1, 200, 0.0, 4, 0.0, 5, 0.0, 0), (-1, 5, 0.0, 2, 0.0, 30, 0.0, 0), (-1, 25, 0.6, 8, 0.0, 3, 1.0, 0),
-    (0, 70, 0.0, 8, 0.0, 55, 0.0, 1), (0, 55, 0.1, 70, 0.0, 40, 0.0, 1), (0, 35, 0.0, 2, 1.0, 3, 1.0, 1),
-    (0, 25, 0.0, 30, 0.0, 2, 0.5, 1), (0, 140, 0.2, 3, 1.0, 4, 0.0, 1), (0, 8, 0.0, 3, 1.0, 70, 0.0, 1),
-    (0, 6, 0.0, 60, 0.0, 45, 0.0, 1), (0, 12, 0.0, 50, 0.0, 30, 0.1, 1), (0, 7, 0.1, 2, 1.0, 40, 0.0, 1),
-    (0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (0, 3, 1.0, 2, 1.0, 1, 1.0, 0), (0, 30, 0.9, 5, 1.0, 6, 0.8, 0),
-    (0, 5, 0.0, 2, 1.0, 3, 1.0, 0), (0, 6, 0.0, 40, 0.0, 4, 0.0, 0), (0, 4, 0.0, 6, 0.0, 0, 0.0, 0),
-    (0, 9, 0.5, 3, 0.0, 2, 1.0, 0), (0, 60, 0.8, 4, 1.0, 5, 1.0, 0), (0, 3, 0.0, 0, 0.0, 4, 0.0, 0),
+FEATURES = ("section", "marked", "words", "link_density", "words_before", "link_density_before", "words_after",
+            "link_density_after")
+#: Neighbours, as words and link density.
+NONE, LINKS, SHORT, LONG = ((0, 0.0),), ((1, 1.0), (14, 0.7)), ((1, 0.0), (14, 0.3)), ((25, 0.0), (90, 0.3))
+TEXT = SHORT + LONG
+ANY = NONE + LINKS + TEXT
+FEW, MANY, PLAIN, LINKED = (1, 4, 10), (15, 40, 160), (0.0, 0.3), (0.7, 1.0)
+#: Labelled blocks, one kind a line: section, marked, words, link densities, neighbours before and after, and 1 for
+#: article text or 0 for the rest. Section is 1 in an article or main element, -1 in a menu, footer or the like, 0 if
+#: neither is known. A form or a margin word marks what is in it.
+KINDS = (
+    (-1, (0, 1), FEW + MANY, PLAIN + LINKED, ANY, ANY, 0),
+    (1, (0,), FEW + MANY, PLAIN + LINKED, ANY, ANY, 1),
+    (0, (0,), FEW, PLAIN, ANY, NONE + LINKS + SHORT, 0),
+    (0, (0,), FEW, PLAIN, ANY, LONG, 1),
+    (0, (0,), MANY, PLAIN, ANY, ANY, 1),
+    (0, (0,), FEW + MANY, LINKED, ANY, ANY, 0),
+    (0, (1,), FEW + (15,), PLAIN, NONE + LINKS + SHORT, NONE + LINKS + SHORT, 0),
+    (0, (1,), FEW + (15,), PLAIN, LONG, ANY, 1),
+    (0, (1,), FEW + (15,), PLAIN, NONE + LINKS + SHORT, LONG, 1),
+    (0, (1,), (25, 40, 160), PLAIN, ANY, ANY, 1),
+    (1, (1,), FEW + (15, 40, 90), PLAIN, ANY, ANY, 0),
+    (1, (1,), (150, 400), PLAIN, ANY, ANY, 1),
+    ((0, 1), (1,), FEW + MANY, LINKED, ANY, ANY, 0),
 )
 
 
+@dataclass
+class Section:
+    name: str
+    kind: int
+    marked: bool
+    outer: Section | None
+
+
 @dataclass
 class Block:
     text: str
-    section: int
+    section: Section
     words: int
     link_density: float
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The page's blocks in order: text with single spaces, the section they stand in, words and link density."""
+    """The page's blocks in order: text with single spaces, the section they stand in, words and link density.
+
+    An article or main element and all around it lose their marks, but for articles in an article: those are comments.
+    """
     blocks: list[Block] = []
-    open_sections: list[tuple[str, int]] = [("", 0)]
+    open_sections = [Section("", 0, False, None)]
+    sections: list[Section] = []
     parts: list[str] = []
     linked, in_link, end = 0, False, 0
 
@@ -75,7 +96,7 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         words = unescape("".join(parts)).split()
         if words:
-            blocks.append(Block(" ".join(words), open_sections[-1][1], len(words), min(1.0, linked / len(words))))
+            blocks.append(Block(" ".join(words), open_sections[-1], len(words), min(1.0, linked / len(words))))
         parts.clear()
         linked = 0
 
@@ -98,28 +119,35 @@ def blocks_of(html: str) -> list[Block]:
             if name not in SECTIONS:
                 continue
             if not closing:
-                open_sections.append((name, section_kind(name, tag[4], open_sections[-1][1])))
-            elif any(name == opened for opened, _ in open_sections):
-                while open_sections.pop()[0] != name:
+                sections.append(section_of(name, tag[4], open_sections[-1]))
+                open_sections.append(sections[-1])
+                if name in ("article", "main") and all(s.name != "article" for s in open_sections[:-1]):
+                    for section in open_sections:
+                        section.marked = False
+            elif any(name == section.name for section in open_sections):
+                while open_sections.pop().name != name:
                     pass
     take(html[end:])
     close_block()
+    for section in sections:  # outer ones come first
+        section.marked |= section.outer.marked
     return blocks
 
 
-def section_kind(name: str, attributes: str, outer: int) -> int:
-    """1 for article text, -1 for marginal sections and what is in them, else as the section around it."""
-    if outer < 0 or name in MARGINS or name == "header" and outer < 1:
-        return -1
-    if name != "body" and attributes and MARGIN_WORDS.search(attributes):
-        return -1
-    return 1 if name in ("article", "main") else outer
+def section_of(name: str, attributes: str, outer: Section) -> Section:
+    """Of kind 1 for article text, -1 for margins and what is in them, else as the section around it."""
+    marked = name == "form" or name != "body" and bool(attributes and MARGIN_WORDS.search(attributes))
+    if outer.kind < 0 or name in MARGINS or name == "header" and outer.kind < 1:
+        return Section(name, -1, marked, outer)
+    return Section(name, 1 if name in ("article", "main") else outer.kind, marked, outer)
 
 
 def features_of(blocks: list[Block]) -> np.ndarray:
-    own = np.array([(b.words, b.link_density) for b in blocks], float).reshape(-1, 2)
+    """Neighbours count if they stand in the same kind of section and are marked alike."""
+    own = np.array([(b.section.kind, b.section.marked, b.words, b.link_density) for b in blocks], float)
+    alike = (own[1:, :2] == own[:-1, :2]).all(axis=1)[:, None]
     none = np.zeros((1, 2))
-    return np.column_stack([[b.section for b in blocks], own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none])])
+    return np.column_stack([own, np.vstack([none, own[:-1, 2:] * alike]), np.vstack([own[1:, 2:] * alike, none])])
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray) -> tuple | bool:
@@ -136,7 +164,9 @@ def grow_tree(x: np.ndarray, y: np.ndarray) -> tuple | bool:
 
 @cache
 def article_tree() -> tuple | bool:
-    table = np.array(LABELLED, float)
+    table = np.array([(section, marked, words, links, *before, *after, label)
+                      for sections, *kinds, label in KINDS
+                      for section, marked, words, links, before, after in product(np.atleast_1d(sections), *kinds)], float)
     return grow_tree(table[:, :-1], table[:, -1])
 
 

@@ -238,6 +238,19 @@ def test_main_text(spark, html, text):
     assert tuple(html_text.extract_main_text(pages).first()) == (1, "u", text, len(text))
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<main class='content has-sidebar'><p>Kept</main>", "Kept"),
+    ("<main><article class='post category-social'><p>Kept</article></main>", "Kept"),
+    ("<div class='page with-sidebar'><article><p>Kept<div class='share'>Share</div></article><div id=sidebar>Side</div></div>", "Kept"),
+    ("<form><nav>Menu</nav><main><p>Kept</main></form>", "Kept"),
+    ("<form class='widget'><h1>Title</h1><p>" + "word " * 30 + "<p>End.</form>", "Title\n" + "word " * 29 + "word\nEnd."),
+    ("<article><p>Kept<div id='comments'><article><p>First!</article></div></article>", "Kept"),
+    ("<div class='ad'>" * 3000 + "Buy", ""),
+])
+def test_marks_on_wrappers_lose_no_article(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_url_verdicts(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     labelled = [(f"http://{'bad' if i % 2 else 'ok'}.site.com/a/{i}", bool(i % 2)) for i in range(80)]
