@@ -50,11 +50,22 @@ FEW, MANY, PLAIN, LINKED = (1, 4, 10), (15, 40, 160), (0.0, 0.3), (0.7, 1.0)
 #: neither is known. A form or a margin word marks what is in it.
 KINDS = (
     (-1, (0, 1), FEW + MANY, PLAIN + LINKED, ANY, ANY, 0),
-    (1, (0,), FEW + MANY, PLAIN + LINKED, ANY, ANY, 1),
-    (0, (0,), FEW, PLAIN, ANY, NONE + LINKS + SHORT, 0),
-    (0, (0,), FEW, PLAIN, ANY, LONG, 1),
+    # Text and linked headings in an article, but no lists of links.
+    (1, (0,), FEW + MANY, PLAIN, ANY, ANY, 1),
+    (1, (0,), FEW + MANY, LINKED, NONE + TEXT, NONE + TEXT, 1),
+    (1, (0,), FEW + MANY, LINKED, LINKS, ANY, 0),
+    (1, (0,), FEW + MANY, LINKED, NONE + TEXT, LINKS, 0),
+    # Elsewhere few words are article text beside other text or alone, not among links.
     (0, (0,), MANY, PLAIN, ANY, ANY, 1),
-    (0, (0,), FEW + MANY, LINKED, ANY, ANY, 0),
+    (0, (0,), FEW, PLAIN, TEXT, ANY, 1),
+    (0, (0,), FEW, PLAIN, NONE + LINKS, TEXT, 1),
+    (0, (0,), FEW, PLAIN, NONE, NONE, 1),
+    (0, (0,), FEW, PLAIN, LINKS, NONE + LINKS, 0),
+    (0, (0,), FEW, PLAIN, NONE, LINKS, 0),
+    (0, (0,), FEW, LINKED, NONE + TEXT, LONG, 1),
+    (0, (0,), FEW, LINKED, LINKS, ANY, 0),
+    (0, (0,), FEW, LINKED, NONE + TEXT, NONE + LINKS + SHORT, 0),
+    (0, (0,), MANY, LINKED, ANY, ANY, 0),
     (0, (1,), FEW + (15,), PLAIN, NONE + LINKS + SHORT, NONE + LINKS + SHORT, 0),
     (0, (1,), FEW + (15,), PLAIN, LONG, ANY, 1),
     (0, (1,), FEW + (15,), PLAIN, NONE + LINKS + SHORT, LONG, 1),

@@ -251,6 +251,15 @@ def test_marks_on_wrappers_lose_no_article(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_short_text_and_lists_of_links():
+    menu = "<div><a href=/>Home</a></div><div><a href=/b>News</a></div>"
+    page = "<h1>A heading</h1><p>Short one.<p>Short two.<ul><li>First<li>Second</ul><p>Some more words to read here.<p>The end."
+    text = "A heading\nShort one.\nShort two.\nFirst\nSecond\nSome more words to read here.\nThe end."
+    links = "<ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul>"
+    assert html_text.main_text(menu + page + menu + "<div>Imprint</div>") == text
+    assert html_text.main_text(f"<article><h2><a href=/>Title</a></h2>{page}{links}<p>More.</article>") == f"Title\n{text}\nMore."
+
+
 def test_url_verdicts(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     labelled = [(f"http://{'bad' if i % 2 else 'ok'}.site.com/a/{i}", bool(i % 2)) for i in range(80)]
