@@ -36,17 +36,16 @@ def url_tokens(url: str = "url") -> Column:
         named("key=", F.transform(F.split(query, "&"), lambda p: F.regexp_extract(p, "^([^=]*)", 1)))))
 
 
-def mine_block_rules(urls: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8,
-                     min_cases: int = 20) -> DataFrame:
+def mine_block_rules(urls: DataFrame, min_confidence: float = 0.8, min_cases: int = 20) -> DataFrame:
     """Rules from labelled URLs (columns url, unwanted): rule_tokens, confidence and support.
 
-    A combination needs ``min_support`` of all labelled URLs, ``min_cases`` at least, and
+    A combination needs ``min_cases`` unwanted pages, however many URLs are labelled, and
     must mean an unwanted page in ``min_confidence`` of its cases. Rules that hold a
     shorter rule are left out. No labels give no rules.
     """
     items = urls.where("unwanted is not null").select(F.when(
         F.col("unwanted"), F.concat(url_tokens(), F.array(F.lit(UNWANTED)))).otherwise(url_tokens()).alias("items"))
-    least = min(1.0, max(min_support, min_cases / max(items.count(), 1)))
+    least = min(1.0, (min_cases - 0.5) / max(items.count(), 1))  # FP-growth rounds the number of cases up
     mined = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(items).associationRules
     rules = (mined.where(F.array_contains("consequent", UNWANTED))
              .select(F.array_sort("antecedent").alias("rule_tokens"), "confidence", "support")

@@ -273,6 +273,13 @@ def test_url_verdicts(spark):
     assert [tuple(found[i])[1:] for i in range(len(urls))] == list(urls.values())
 
 
+def test_a_small_unwanted_site_among_many_urls(spark):
+    labelled = [(f"http://ok{'abcdefgh'[i % 8]}.com/a/{i}", False) for i in range(30_000)]
+    labelled += [(f"http://bad.com/a/{i}", True) for i in range(20)] + [(f"http://few.com/a/{i}", True) for i in range(19)]
+    mined = url_rules.mine_block_rules(spark.createDataFrame(labelled, "url string, unwanted boolean"))
+    assert [r.rule_tokens for r in mined.collect()] == [["host=bad"]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id long, text string")
