@@ -102,7 +102,7 @@ def positions(df: DataFrame, *order, name: str = "position") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def positions_at_scale(df: DataFrame, *order, name: str = "position") -> DataFrame:
+def positions_at_scale(df: DataFrame, *order, name: str = "position", kind: str = "int") -> DataFrame:
     """1-based position of every row in a total order, for tables of any length.
 
     Rows are cut into ranges of the order. Each range numbers its own rows and adds
@@ -115,7 +115,7 @@ def positions_at_scale(df: DataFrame, *order, name: str = "position") -> DataFra
               .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return (ranges.withColumn("_nth", within).join(starts, "_range")
-            .select(*df.columns, (F.col("_start") + F.col("_nth")).cast("int").alias(name)))
+            .select(*df.columns, (F.col("_start") + F.col("_nth")).cast(kind).alias(name)))
 
 
 def active_members(universe: DataFrame) -> DataFrame:
