@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitframe.llm import (decontamination, exact_dedup, html_text, language, quality, sharding, simhash_dedup, subwords,
-                          substring_dedup, url_rules)
+from pitframe.llm import (alignment, decontamination, exact_dedup, html_text, language, quality, resampling, sharding,
+                          simhash_dedup, subwords, substring_dedup, token_files, url_rules)
 from pitframe.llm.tables import held_out
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -29,8 +29,12 @@ def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> quality.Qu
     return quality.learn_quality(docs, labels)
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_model() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokenizer_file("piece_bpe_32k.model")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +99,20 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labels = table(spark, root, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
     labelled = pages.select("url", F.when(number != "", number).cast("bigint").alias("doc_id")).join(labels, "doc_id")
     return url_rules.judge_urls(pages, url_rules.mine_block_rules(labelled), URL_RULES)
+
+
+def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in the packed token files, and the checksum of its ids, as read back from them."""
+    docs = table(spark, root, "documents")
+    files = token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(files, docs.schema["doc_id"].dataType.simpleString()).withColumnRenamed("id", "doc_id")
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document."""
+    return alignment.align_tokenizers(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_model())
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts by single words, and the rank of the tenth that is drawn."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"), longest=1)
