@@ -12,6 +12,9 @@ from pitframe.operators import bars as B
 from pitframe.operators.tables import INDICES, OHLCV, first_by_order, net_new, table_scan as scan_table
 from pitframe.plans._common import landing, ledger_symbols
 from pitframe.session import scratch_path
+from pitframe.sources.arrivals import Arrivals
+from pitframe.sources.landed import LANDED_SCHEMAS, landed_path
+from pitframe.sources.spans import stored_spans
 from pitframe.sources.stores import KeyedStore, read_or_empty
 
 TODAY = _dt.date(2026, 12, 31)
@@ -86,11 +89,22 @@ def bars_summary(spark: SparkSession, root: str) -> DataFrame:
     return B.bars_summary(B.consolidate(landing(spark, root).price_bars))
 
 
-def bar_watermarks(spark: SparkSession, root: str, today: _dt.date = TODAY,
-                   history_years: int = HISTORY_YEARS) -> DataFrame:
+def bar_watermarks(spark: SparkSession, root: str, today: _dt.date = TODAY, history_years: int = HISTORY_YEARS,
+                   store_path: str | None = None) -> DataFrame:
+    """Where the next fetch of every onboarded symbol starts.
+
+    With ``store_path`` the spans kept beside that store tell, without reading its bars;
+    without one, all landed bars count as stored.
+    """
     land = landing(spark, root)
     onboarded = ledger_symbols(land.ledger_entries, "onboarded")
-    return B.bar_watermarks(onboarded, B.normalize_bars(land.price_bars), today, history_years)
+    bars = last_days(bar_store(spark, store_path)) if store_path else B.normalize_bars(land.price_bars)
+    return B.bar_watermarks(onboarded, bars, today, history_years)
+
+
+def last_days(store: KeyedStore) -> DataFrame:
+    """The last stored bar's day of every symbol, as symbol and date."""
+    return stored_spans(store).select("symbol", F.col("last_date").alias("date"))
 
 
 def bars_window(spark: SparkSession, root: str, today: _dt.date = TODAY, years: int = HISTORY_YEARS) -> DataFrame:
@@ -155,12 +169,14 @@ def ingest_requests(raw: DataFrame, requests: DataFrame, store: KeyedStore) -> D
 
 
 def ingest_bars(spark: SparkSession, raw: DataFrame, ledger: DataFrame, registry: DataFrame,
-                store: KeyedStore, ledger_path: str | None, today: _dt.date = TODAY) -> DataFrame:
+                store: KeyedStore, ledger_path: str | None, today: _dt.date = TODAY,
+                requests_path: str | None = None, history_years: int = HISTORY_YEARS) -> DataFrame:
     """The daily bar job over landed vendor answers.
 
     Requests: onboarded symbols are updated from their own watermark (not one
     global last-run date); registry funds not yet onboarded are onboarded with
-    full history. Successful onboards are appended to the ledger at
+    full history. What was asked for, and from which day on, is appended to
+    ``requests_path``. Successful onboards are appended to the ledger at
     ``ledger_path``, which the next run reads beside the landed one.
     """
     if ledger_path:
@@ -169,6 +185,10 @@ def ingest_bars(spark: SparkSession, raw: DataFrame, ledger: DataFrame, registry
     funds = registry.select("symbol").distinct()
     requests = (onboarded.withColumn("mode", F.lit("update"))
                 .unionByName(funds.join(onboarded, "symbol", "left_anti").withColumn("mode", F.lit("onboard"))))
+    if requests_path:
+        marks = B.bar_watermarks(requests, last_days(store), today, history_years).select("symbol", "last_date", "resume_from")
+        (requests.join(marks, "symbol").withColumn("requested_on", F.lit(today))
+         .write.mode("append").parquet(requests_path))
     outcomes = ingest_requests(raw, requests, store)
     if ledger_path:
         (outcomes.where((F.col("mode") == "onboard") & F.col("success"))
@@ -260,8 +280,17 @@ def bars_withdraw(spark: SparkSession, root: str, landed_on: _dt.date = WITHDRAW
 
 
 def bars_ingest(spark: SparkSession, root: str, today: _dt.date = TODAY, store_path: str | None = None,
-                ledger_path: str | None = None) -> DataFrame:
+                ledger_path: str | None = None, requests_path: str | None = None) -> DataFrame:
+    """Store what has landed since the last run and give one outcome per requested symbol.
+
+    The files that the store has taken in are logged beside it, and only new ones are
+    opened. ``requests_path`` gets each request with the day from which it asks for bars.
+    """
     land = landing(spark, root)
     store = bar_store(spark, store_path or scratch_path(spark, "ohlcv"))
-    return ingest_bars(spark, land.price_bars, land.ledger_entries, land.fund_registry, store,
-                       ledger_path or scratch_path(spark, "ledger-onboarded"), today)
+    arrivals = Arrivals(spark, landed_path(root, "price_bars"), f"{store.path.rstrip('/')}-files")
+    outcomes = ingest_bars(spark, arrivals.read(LANDED_SCHEMAS["price_bars"]), land.ledger_entries, land.fund_registry, store,
+                           ledger_path or scratch_path(spark, "ledger-onboarded"), today,
+                           requests_path or scratch_path(spark, "bar-requests"))
+    arrivals.mark_read()
+    return outcomes

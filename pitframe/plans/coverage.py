@@ -14,6 +14,7 @@ from pitframe.operators.tables import first_by_order, net_new
 from pitframe.plans._common import landing
 from pitframe.plans.bars import bar_store
 from pitframe.session import scratch_path
+from pitframe.sources.spans import stored_spans
 from pitframe.sources.stores import KeyedStore, read_or_empty
 
 TODAY = _dt.date(2026, 12, 31)
@@ -63,22 +64,31 @@ def _ledger(spark: SparkSession, land, path: str | None) -> DataFrame:
     return landed.unionByName(read_or_empty(spark, path, landed.schema)) if path else landed
 
 
-def _gaps(land, ledger: DataFrame | None = None) -> DataFrame:
+def _symbols_with_bars(spark: SparkSession, land, store_path: str | None = None) -> DataFrame:
+    """Symbols that have a stored bar by the spans of ``store_path``, or else any landed row."""
+    return (stored_spans(bar_store(spark, store_path)) if store_path else land.price_bars).select("symbol")
+
+
+def _gaps(land, ledger: DataFrame | None = None, store_path: str | None = None) -> DataFrame:
     return C.backfill_gaps(M.parse_membership(land.membership_rows), land.ledger_entries if ledger is None else ledger,
-                           land.price_bars.select("symbol"))
+                           _symbols_with_bars(land.spark, land, store_path))
 
 
-def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return _gaps(landing(spark, root))
+def backfill_gaps(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    return _gaps(landing(spark, root), store_path=store_path)
 
 
 def gap_batch(spark: SparkSession, root: str, batch_size: int | None = 50) -> DataFrame:
     return C.take_batch(_gaps(landing(spark, root)), "ticker", batch_size)
 
 
-def history_depth(spark: SparkSession, root: str, earliest_target: _dt.date = C.EARLIEST_TARGET) -> DataFrame:
+def history_depth(spark: SparkSession, root: str, earliest_target: _dt.date = C.EARLIEST_TARGET,
+                  store_path: str | None = None) -> DataFrame:
+    """How deep the history of every onboarded symbol is, by the spans of ``store_path`` or else by all landed bars."""
     land = landing(spark, root)
-    return C.history_depth(land.ledger_entries, B.normalize_bars(land.price_bars), earliest_target)
+    bars = (stored_spans(bar_store(spark, store_path)).select("symbol", F.col("first_date").alias("date")) if store_path
+            else B.normalize_bars(land.price_bars))
+    return C.history_depth(land.ledger_entries, bars, earliest_target)
 
 
 def _mark(outcomes: DataFrame, id_col: str, done: str, failed: str, today: _dt.date, path: str) -> None:
@@ -183,9 +193,9 @@ def history_extend(spark: SparkSession, root: str, earliest_target: _dt.date = C
                       None if dry_run else (ledger_path or scratch_path(spark, "ledger-extend")), dry_run=dry_run)
 
 
-def reconcile(spark: SparkSession, root: str) -> DataFrame:
+def reconcile(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     land = landing(spark, root)
-    return C.reconcile(land.ledger_entries, land.price_bars.select("symbol"))
+    return C.reconcile(land.ledger_entries, _symbols_with_bars(spark, land, store_path))
 
 
 def ledger_repair(spark: SparkSession, root: str, out_path: str | None = None,

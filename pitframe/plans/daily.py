@@ -28,13 +28,14 @@ from pitframe.operators import quality as Q
 from pitframe.operators import snapshots as S
 from pitframe.operators import universe as U
 from pitframe.plans._common import landing, ledger_symbols
-from pitframe.plans.bars import bar_store, index_store, ingest_indices
+from pitframe.plans.bars import bar_store, index_store, ingest_indices, last_days
 from pitframe.plans.snapshots import (analyst_store, fundamentals_store, ingest_options, option_store,
                                       snapshot_analyst, snapshot_fundamentals)
 from pitframe.plans.universe import universe_of
 from pitframe.plans.vintages import load_macro_batches, macro_store
 from pitframe.session import scratch_path
-from pitframe.sources.landed import LANDED_SCHEMAS
+from pitframe.sources.arrivals import Arrivals
+from pitframe.sources.landed import LANDED_SCHEMAS, landed_path
 from pitframe.sources.stores import read_or_empty
 
 TODAY = _dt.date(2026, 12, 31)
@@ -105,17 +106,20 @@ def next_options_batch(spark: SparkSession, funds: DataFrame, members: DataFrame
                        n: int, today: _dt.date) -> DataFrame:
     """The next ``n`` symbols of the options rotation, which are marked as covered at ``cycle_path``.
 
-    Only the current cycle's marks count, so a new cycle starts afresh. Before the
-    first run, the landed ``options_cycle`` ledger tells what is covered.
+    Only the current cycle's marks count, so a new cycle starts afresh. The first run
+    takes over what the landed ``options_cycle`` ledger has covered as marks of cycle 1.
     """
     marks = read_or_empty(spark, cycle_path, "cycle int, symbol string, entered_on date")
     cycle = marks.agg(F.max("cycle")).first()[0]
-    covered = ledger if cycle is None else marks.where(F.col("cycle") == cycle).select(
-        "symbol", F.lit("options_cycle").alias("ledger"), "entered_on")
+    if cycle is None:
+        (ledger_symbols(ledger, "options_cycle").select(F.lit(1).alias("cycle"), "symbol", F.lit(today).alias("entered_on"))
+         .write.mode("append").parquet(cycle_path))
+        marks, cycle = read_or_empty(spark, cycle_path, "cycle int, symbol string, entered_on date"), 1
+    covered = marks.where(F.col("cycle") == cycle).select("symbol", F.lit("options_cycle").alias("ledger"), "entered_on")
     batch, _ = C.rotation_batch(funds, members, covered, n)
     batch = batch.checkpoint(eager=True)
     afresh = not batch.join(ledger_symbols(covered, "options_cycle"), "symbol", "left_semi").isEmpty()
-    (batch.select(F.lit((cycle or 1) + afresh).cast("int").alias("cycle"), "symbol", F.lit(today).alias("entered_on"))
+    (batch.select(F.lit(cycle + afresh).cast("int").alias("cycle"), "symbol", F.lit(today).alias("entered_on"))
      .write.mode("append").parquet(cycle_path))
     return batch
 
@@ -147,7 +151,7 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
     requests = (onboard.withColumn("mode", F.lit("onboard"))
                 .unionByName(update.withColumn("mode", F.lit("update")))).checkpoint(eager=True)
     store = bar_store(spark, f"{state_path}/ohlcv")
-    marks = B.bar_watermarks(requests, store.read(), today, history_years)
+    marks = B.bar_watermarks(requests, last_days(store), today, history_years)
     lo_history, _ = B.history_bounds(today, history_years)
     bounds = requests.join(marks.select("symbol", "resume_from"), "symbol", "left").select(
         "symbol",
@@ -220,8 +224,10 @@ def run_daily(spark: SparkSession, root: str, state_path: str, today: _dt.date =
                                     index_store(spark, f"{state_path}/indices"), today, history_years)
     record("indices", "indices", index_outcomes.select("symbol", "rows_written", "success"))
     if macro:
-        loaded = load_macro_batches(macro_store(spark, f"{state_path}/macro"), land.vintage_obs,
+        extracts = Arrivals(spark, landed_path(root, "vintage_obs"), f"{state_path}/macro-files")
+        loaded = load_macro_batches(macro_store(spark, f"{state_path}/macro"), extracts.read(LANDED_SCHEMAS["vintage_obs"]),
                                     land.series_registry)
+        extracts.mark_read()
         parts.append(loaded.agg(F.lit("macro").alias("step"),
                                 F.count_distinct("series_id").cast("bigint").alias("symbols"),
                                 F.count_distinct(F.when(F.col("rows_added") > 0, F.col("series_id")))

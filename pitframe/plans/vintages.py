@@ -13,7 +13,8 @@ from pitframe.functions import nan_to_null
 from pitframe.operators import vintages as V
 from pitframe.operators.tables import MACRO, asc_nulls_last
 from pitframe.session import prepare, scratch_path
-from pitframe.sources.landed import Landing
+from pitframe.sources.arrivals import Arrivals
+from pitframe.sources.landed import LANDED_SCHEMAS, Landing, landed_path
 from pitframe.sources.stores import KeyedStore
 
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
@@ -93,6 +94,7 @@ MACRO_STORE_SCHEMA = T.StructType([
     T.StructField("report_date", T.DateType()),
     T.StructField("value", T.DoubleType()),
     T.StructField("collected_at", T.TimestampType()),
+    T.StructField("release_name", T.StringType()),
 ])
 
 
@@ -107,11 +109,18 @@ def _as_stored(obs: DataFrame) -> DataFrame:
         nan_to_null("value").alias("value"), F.col("landed_at").alias("collected_at"))
 
 
+def _with_release(vintages: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """Add the release name of each series as the registry has it; unlisted series have none."""
+    if registry is None:
+        return vintages.withColumn("release_name", F.lit(None).cast("string"))
+    return vintages.join(registry.select("series_id", "release_name"), "series_id", "left")
+
+
 def _present(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("value").isNotNull())
 
 
-def load_macro_batch(store: KeyedStore, batch_obs: DataFrame) -> DataFrame:
+def load_macro_batch(store: KeyedStore, batch_obs: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Load one landed batch of vintage observations into the macro store.
 
     Returns one row per series in the batch with the revisions it brings and the
@@ -120,7 +129,7 @@ def load_macro_batch(store: KeyedStore, batch_obs: DataFrame) -> DataFrame:
     incoming = _as_stored(batch_obs)
     stored = store.read()
     revisions = V.revisions_detect(_present(stored), _present(incoming)).checkpoint(eager=True)
-    added = _present(store.insert(incoming, [F.col("collected_at").asc(), *asc_nulls_last("value")]))
+    added = _present(store.insert(_with_release(incoming, registry), [F.col("collected_at").asc(), *asc_nulls_last("value")]))
     added_per_series = added.groupBy("series_id").agg(F.count(F.lit(1)).alias("rows_added"))
     return (revisions.join(added_per_series, "series_id", "left")
             .select("series_id", "revisions",
@@ -207,23 +216,28 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame, d
     if dry_run:
         return report
     # Winners of batches 1.. are exactly the keys not stored yet, one row each.
-    store.append(ranked.where((F.col("_k") == 1) & (F.col("batch") > 0))
-                 .select(*V.VINTAGE_KEY, "value", F.col("landed_at").alias("collected_at")))
+    store.append(_with_release(ranked.where((F.col("_k") == 1) & (F.col("batch") > 0))
+                               .select(*V.VINTAGE_KEY, "value", F.col("landed_at").alias("collected_at")), registry))
     return report
 
 
 def read_macro(store: KeyedStore, registry: DataFrame) -> DataFrame:
     """The macro table: stored vintages with validity, rank and release names."""
-    return V.derive_macro(_present(store.read()), registry)
+    return V.derive_macro(_present(store.read()).drop("release_name"), registry)
 
 
-def macro_update(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+def macro_update(spark: SparkSession, root: str, store_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """Load landed extracts batch by batch (in landing order) and return the macro table.
 
     Each batch counts its revisions against what earlier batches stored and adds
     its net-new rows; validity and ranks are derived over the merged history.
+    ``report_path`` gets one row per batch and series: its watermark before the batch, revisions and rows added. Files
+    that the store has taken in are logged beside it and not opened again.
     """
     land = _landing(spark, root)
     store = macro_store(spark, store_path or scratch_path(spark, "macro"))
-    load_macro_batches(store, land.vintage_obs, land.series_registry)
+    extracts = Arrivals(spark, landed_path(root, "vintage_obs"), f"{store.path.rstrip('/')}-files")
+    report = load_macro_batches(store, extracts.read(LANDED_SCHEMAS["vintage_obs"]), land.series_registry)
+    report.write.mode("append").parquet(report_path or scratch_path(spark, "macro-report"))
+    extracts.mark_read()
     return read_macro(store, land.series_registry)
