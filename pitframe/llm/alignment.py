@@ -10,7 +10,7 @@ aligned once.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import accumulate
@@ -97,10 +97,8 @@ class Aligner:
                 word_end = next(word_ends, None)
         return found
 
-    def align_words(self, words: list[str]) -> Iterator[tuple[str, bytes, int, int, int] | None]:
-        blocks = in_blocks(words, 200)
-        found = {word: value for block in blocks for word, value in zip(block, self.align(block))}
-        return map(found.get, words)
+    def align_words(self, words: Iterable[str]) -> dict[str, tuple[str, bytes, int, int, int] | None]:
+        return {word: found for block in in_blocks(words, 200) for word, found in zip(block, self.align(block))}
 
 
 @lru_cache(maxsize=1)

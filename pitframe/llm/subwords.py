@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: No piece of the model reaches from one of these chunks into the next, so each is merged by itself:
+#: No piece of the model may reach from one of these chunks into the next, so each is merged by itself:
 #: letters, digits and signs with the spaces before them, and line ends.
 CHUNK = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w\s]|[\d_²\r])+)| +|\s")
 
@@ -49,6 +49,9 @@ class Segmenter(dict):
         size = model.get_piece_size()
         self.ids = {model.id_to_piece(i): i for i in range(size)
                     if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+        for piece in self.ids:
+            if len(CHUNK.findall(piece.replace(SPACE, " "))) > 1:
+                raise ValueError(f"the model joins what is merged apart here: {piece}")
         self.ranks = {piece: -model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.surface = [model.id_to_piece(i).replace(SPACE, " ").encode() if model.id_to_piece(i) in self.ids else b""

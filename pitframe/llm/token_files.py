@@ -15,8 +15,8 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -109,16 +109,15 @@ class TokenFile:
         return np.concatenate(blocks)[start - first * self.block:stop - first * self.block]
 
 
-def word_ids(tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
+def word_ids(tokenizer: Tokenizer, words: Iterable[str]) -> dict[str, bytes]:
     """The ids of each word, 32 bits each."""
     found = {}
     for block in in_blocks(words):
         encoded = tokenizer.encode("".join(block), add_special_tokens=False)
-        ends = np.cumsum([len(word) for word in block])
-        starts = np.array([start for start, _ in encoded.offsets], int)
-        cuts = np.searchsorted(starts, ends).tolist()
-        ids = np.array(encoded.ids, np.uint32)
-        found |= {word: ids[a:b].tobytes() for word, a, b in zip(block, [0, *cuts], cuts)}
+        starts = [start for start, _ in encoded.offsets]
+        cuts = (np.searchsorted(starts, np.cumsum([*map(len, block)])) * 4).tolist()
+        ids = np.array(encoded.ids, np.uint32).tobytes()
+        found |= {word: ids[a:b] for word, a, b in zip(block, [0, *cuts], cuts)}
     return found
 
 
@@ -126,7 +125,7 @@ def word_ids(tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
 def remembered(tokenizer_path: str) -> tuple[WordMemory, int]:
     """Kept by a Python worker from task to task, with the size of the vocabulary."""
     tokenizer = Tokenizer.from_file(SparkFiles.get(os.path.basename(tokenizer_path)))
-    return WordMemory(lambda words: map(word_ids(tokenizer, words).get, words)), tokenizer.get_vocab_size()
+    return WordMemory(partial(word_ids, tokenizer)), tokenizer.get_vocab_size()
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None,
@@ -155,8 +154,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         path = f"{folder}/ids-{position:06d}-{uuid.uuid4().hex[:8]}.bin"
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
                 encoded = [b"".join(found) + end for found in words.of(part.column("text").to_pylist())]
                 writer = writer or TokenFileWriter(path, max(vocabulary, end_id + 1))
                 writer.add(part.column("id"), np.array([len(x) // 4 for x in encoded]),
