@@ -11,6 +11,8 @@ universe in a single pass.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +116,26 @@ def apply_snapshots(snapshots: DataFrame, snapshot_dates: DataFrame | None = Non
                       F.col("next_as_of").alias("date_removed"))
 
 
+def merge_snapshot(universe: DataFrame, snapshot: DataFrame, as_of: _dt.date) -> DataFrame:
+    """The universe after one more snapshot, with what changed for each symbol.
+
+    ``change`` is ``added`` for a new symbol, ``rejoined`` for one that had been removed,
+    ``removed`` for a member missing from the snapshot, ``updated`` where name, market value or index differ, else null.
+    Merging every snapshot in date order gives what ``apply_snapshots`` gives.
+    """
+    attributes = ["name", "market_value", "index"]
+    old = universe.select("symbol", F.struct(*attributes).alias("old"), "date_added", "date_removed", F.lit(True).alias("known"))
+    new = snapshot.select("symbol", F.struct(*attributes).alias("new"), F.lit(True).alias("held"))
+    day, held = F.lit(as_of).cast("date"), F.col("held").isNotNull()
+    change = (F.when(F.col("known").isNull(), "added").when(held & F.col("date_removed").isNotNull(), "rejoined")
+              .when(~held & F.col("date_removed").isNull(), "removed")
+              .when(held & ~F.col("old").eqNullSafe(F.col("new")), "updated"))
+    now = F.when(held, F.col("new")).otherwise(F.col("old"))
+    return old.join(new, "symbol", "full").select(
+        "symbol", *(now[a].alias(a) for a in attributes), F.coalesce("date_added", day).alias("date_added"),
+        F.when(~held, F.coalesce("date_removed", day)).alias("date_removed"), change.alias("change"))
+
+
 def universe_order(universe: DataFrame) -> DataFrame:
     """Work priority: market value descending (nulls last), then symbol."""
     return positions_at_scale(universe, F.col("market_value").desc_nulls_last(), F.col("symbol").asc(), name="priority")

@@ -13,6 +13,7 @@ from pitframe.operators import universe as U
 from pitframe.plans._common import landing, ledger_symbols
 from pitframe.session import scratch_path
 from pitframe.sources.holdings import files_without_header, scan_holdings
+from pitframe.sources.stores import read_or_empty
 from pitframe.sources.universe_csv import read_universe_csv, write_universe_csv
 
 TODAY = _dt.date(2026, 12, 31)
@@ -120,6 +121,56 @@ def holdings_drift(spark: SparkSession, root: str) -> DataFrame:
                        F.when(F.col("only_now"), "entered").when(F.col("is_held"), "stayed").otherwise("left").alias("change"))
 
 
+UNIVERSE_VERSIONS = ("symbol string, name string, market_value double, index string, date_added date, date_removed date, "
+                     "as_of date, version int")
+
+
+def update_universe(files: DataFrame, registry: DataFrame, path: str, as_of: _dt.date | None = None,
+                    report_path: str | None = None) -> DataFrame:
+    """Merge the newest holdings snapshot into the universe stored at ``path``; gives the symbols that changed.
+
+    Only files of snapshots after the stored one are read. If several have landed since, all are merged in
+    date order, and the changes of the last are given. The first run starts from the earlier snapshots. Every
+    merge writes a new version, never over its input. A date without files, or one merged already, changes nothing;
+    a date before the stored one is an error. Snapshots without holdings are written to ``report_path``.
+    """
+    spark = files.sparkSession
+    versions = read_or_empty(spark, path, UNIVERSE_VERSIONS)
+    newest = versions.agg(F.max(F.struct("version", "as_of")).alias("v")).first().v
+    dates = sorted(r.as_of for r in files.select("as_of").distinct().collect())
+    as_of = as_of or max(dates, default=None)
+    nothing = spark.createDataFrame([], "symbol string, change string, name string, market_value double, index string, "
+                                        "date_added date, date_removed date")
+    if as_of not in dates or newest and newest.as_of == as_of:
+        return nothing
+    if newest and newest.as_of > as_of:
+        raise ValueError(f"the stored universe is of {newest.as_of}; {as_of} can no longer be merged into it")
+    if newest:
+        version, universe = newest.version, versions.where(F.col("version") == newest.version)
+        pending = [d for d in dates if newest.as_of < d <= as_of]
+    else:
+        version, universe, pending = 0, universe_of(files.where(F.col("as_of") < F.lit(as_of)), registry), [as_of]
+    for day in pending:
+        landed = files.where(F.col("as_of") == F.lit(day))
+        clean = U.clean_holdings(scan_holdings(landed)).checkpoint(eager=True)
+        if report_path:
+            snapshot_problems(landed, clean).write.mode("append").parquet(report_path)
+        snapshot = U.inject_funds(U.merge_holdings(clean), landed.select("as_of"), registry)
+        merged = U.merge_snapshot(universe, snapshot, day).checkpoint(eager=True)
+        version += 1
+        folder = f"{path.rstrip('/')}/version={version}"
+        merged.drop("change").withColumn("as_of", F.lit(day)).write.parquet(folder)
+        universe = merged.drop("change")
+    return merged.where("change is not null").select(*nothing.columns)
+
+
+def universe_update(spark: SparkSession, root: str, as_of: _dt.date | None = None, store_path: str | None = None,
+                    report_path: str | None = None) -> DataFrame:
+    land = landing(spark, root)
+    return update_universe(land.holding_files, land.fund_registry, store_path or scratch_path(spark, "universe-versions"), as_of,
+                           report_path or scratch_path(spark, "universe-problems"))
+
+
 def universe_build(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     land = landing(spark, root)
     return build_universe(land.holding_files, land.fund_registry, out_path or scratch_path(spark, "universe"),
