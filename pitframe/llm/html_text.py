@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from html import unescape
 from itertools import product
 
@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What is inside a tag after its name. Quotes enclose a value only after an equals sign.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 #: A comment, an element whose content is no text, a tag, or a declaration; unclosed ones reach to the end.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|noscript|template|textarea|select|button|iframe|svg|object)\b(?:[^>"']|"[^"]*"|'[^']*')*>
+    rf"""<!--.*?(?:-->|\Z)
+      | <(script|style|title|noscript|template|textarea|select|button|iframe|svg|object)\b{ATTRIBUTES}>
         .*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)
+      | <(/?)([a-z][a-z0-9]*)({ATTRIBUTES})(?:>|\Z)
       | <[!?][^>]*(?:>|\Z)""", re.I | re.S | re.X)
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table "
@@ -33,10 +35,16 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 SECTIONS = frozenset("article aside body details dialog div fieldset figure footer form header main menu nav section "
                      "table ul ol".split())
 MARGINS = frozenset("aside dialog fieldset footer menu nav".split())
-#: Words in a section's class, id or role that hint at a margin. Pages may have them on a wrapper too.
-MARGIN_WORDS = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|
-    comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|recommend\w*|
-    related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I | re.X)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Names that begin or end with one of these words are those of margins, as in "left-sidebar" or "cookie-notice" ...
+COMMENTS = "comments?|commentlist|disqus|respond|replies"
+MARGIN_WORDS = (f"{COMMENTS}|ads?|advert|adverts|advertisement|advertising|banner|breadcrumbs?|consent|cookies?|footer|menu|modal|nav|navbar|"
+                "navigation|newsletter|notice|pagination|popup|promo|promotion|recommended|recommendations|related|share|sharing|"
+                "sidebar|social|sponsor|sponsored|subscribe|toolbar")
+#: ... but not "has-sidebar", "category-social" or "comments-open", which describe what is around them.
+DESCRIBES = re.compile(r"(?:has|with|without|no|is|category|tag|layout)-.*|.*-(?:open|closed|enabled|disabled|on|off|none)")
+MARGIN_NAME = re.compile(rf"(?:{MARGIN_WORDS}|widget)(?:-.*)?|.*-(?:{MARGIN_WORDS})")
+COMMENT_NAME = re.compile(rf"(?:{COMMENTS})(?:-.*)?|.*-(?:{COMMENTS})")
 
 FEATURES = ("section", "marked", "words", "link_density", "words_before", "link_density_before", "words_after",
             "link_density_after")
@@ -47,7 +55,7 @@ ANY = NONE + LINKS + TEXT
 FEW, MANY, PLAIN, LINKED = (1, 4, 10), (15, 40, 160), (0.0, 0.3), (0.7, 1.0)
 #: Labelled blocks, one kind a line: section, marked, words, link densities, neighbours before and after, and 1 for
 #: article text or 0 for the rest. Section is 1 in an article or main element, -1 in a menu, footer or the like, 0 if
-#: neither is known. A form or a margin word marks what is in it.
+#: neither is known. A form or the name of a margin marks what is in it.
 KINDS = (
     (-1, (0, 1), FEW + MANY, PLAIN + LINKED, ANY, ANY, 0),
     # Text and linked headings in an article, but no lists of links.
@@ -66,48 +74,56 @@ KINDS = (
     (0, (0,), FEW, LINKED, LINKS, ANY, 0),
     (0, (0,), FEW, LINKED, NONE + TEXT, NONE + LINKS + SHORT, 0),
     (0, (0,), MANY, LINKED, ANY, ANY, 0),
-    (0, (1,), FEW + (15,), PLAIN, NONE + LINKS + SHORT, NONE + LINKS + SHORT, 0),
-    (0, (1,), FEW + (15,), PLAIN, LONG, ANY, 1),
-    (0, (1,), FEW + (15,), PLAIN, NONE + LINKS + SHORT, LONG, 1),
-    (0, (1,), (25, 40, 160), PLAIN, ANY, ANY, 1),
-    (1, (1,), FEW + (15, 40, 90), PLAIN, ANY, ANY, 0),
-    (1, (1,), (150, 400), PLAIN, ANY, ANY, 1),
-    ((0, 1), (1,), FEW + MANY, LINKED, ANY, ANY, 0),
+    # Notices, adverts, sidebars and comments of any length.
+    ((0, 1), (1,), FEW + MANY, PLAIN + LINKED, ANY, ANY, 0),
 )
 
 
-@dataclass
+@dataclass(eq=False)
 class Section:
     name: str
     kind: int
     marked: bool
+    comments: bool
     outer: Section | None
+    blocks: int = 0
 
 
 @dataclass
 class Block:
     text: str
     section: Section
+    marked: bool
     words: int
     link_density: float
 
 
+@lru_cache(maxsize=10_000)
+def marks_of(attributes: str) -> tuple[bool, bool]:
+    """Whether the names in a tag's class, id and role are those of a margin, and of comments."""
+    names = " ".join(map("".join, NAMES.findall(attributes)))
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])|_+", "-", names).lower().split()
+    names = [name for name in names if not DESCRIBES.fullmatch(name)]
+    return any(map(MARGIN_NAME.fullmatch, names)), any(map(COMMENT_NAME.fullmatch, names))
+
+
 def blocks_of(html: str) -> list[Block]:
-    """The page's blocks in order: text with single spaces, the section they stand in, words and link density.
+    """The page's blocks in order: text with single spaces, the section they stand in, marks, words and link density.
 
-    An article or main element and all around it lose their marks, but for articles in an article: those are comments.
+    The first article and the first main element clear the marks of all that is around them, unless that holds comments.
+    A section that encloses all blocks of a page loses its mark too.
     """
     blocks: list[Block] = []
-    open_sections = [Section("", 0, False, None)]
+    open_sections = [Section("", 0, False, False, None)]
     sections: list[Section] = []
     parts: list[str] = []
-    linked, in_link, end = 0, False, 0
+    linked, in_link, end, line_marked, found = 0, False, 0, False, set()
 
     def close_block() -> None:
         nonlocal linked
         words = unescape("".join(parts)).split()
         if words:
-            blocks.append(Block(" ".join(words), open_sections[-1], len(words), min(1.0, linked / len(words))))
+            blocks.append(Block(" ".join(words), open_sections[-1], line_marked, len(words), min(1.0, linked / len(words))))
         parts.clear()
         linked = 0
 
@@ -126,13 +142,14 @@ def blocks_of(html: str) -> list[Block]:
             parts.append(" " if name == "br" else "")
         elif name in BLOCKS:
             close_block()
-            in_link = False
+            in_link = line_marked = False
             if name not in SECTIONS:
-                continue
-            if not closing:
+                line_marked = not closing and marks_of(tag[4])[0]
+            elif not closing:
                 sections.append(section_of(name, tag[4], open_sections[-1]))
                 open_sections.append(sections[-1])
-                if name in ("article", "main") and all(s.name != "article" for s in open_sections[:-1]):
+                if name in ("article", "main") and name not in found and not any(s.comments or s.kind < 0 for s in open_sections):
+                    found.add(name)
                     for section in open_sections:
                         section.marked = False
             elif any(name == section.name for section in open_sections):
@@ -140,22 +157,30 @@ def blocks_of(html: str) -> list[Block]:
                     pass
     take(html[end:])
     close_block()
-    for section in sections:  # outer ones come first
+    for block in blocks:
+        block.section.blocks += 1
+    for section in reversed(sections):  # inner ones come first
+        section.outer.blocks += section.blocks
+        section.marked &= section.comments or section.blocks < max(2, len(blocks))
+    for section in sections:
         section.marked |= section.outer.marked
+    for block in blocks:
+        block.marked |= block.section.marked
     return blocks
 
 
 def section_of(name: str, attributes: str, outer: Section) -> Section:
     """Of kind 1 for article text, -1 for margins and what is in them, else as the section around it."""
-    marked = name == "form" or name != "body" and bool(attributes and MARGIN_WORDS.search(attributes))
+    marked, comments = marks_of(attributes) if name != "body" else (False, False)
+    marked |= name == "form"
     if outer.kind < 0 or name in MARGINS or name == "header" and outer.kind < 1:
-        return Section(name, -1, marked, outer)
-    return Section(name, 1 if name in ("article", "main") else outer.kind, marked, outer)
+        return Section(name, -1, marked, comments, outer)
+    return Section(name, 1 if name in ("article", "main") else outer.kind, marked, comments, outer)
 
 
 def features_of(blocks: list[Block]) -> np.ndarray:
     """Neighbours count if they stand in the same kind of section and are marked alike."""
-    own = np.array([(b.section.kind, b.section.marked, b.words, b.link_density) for b in blocks], float)
+    own = np.array([(b.section.kind, b.marked, b.words, b.link_density) for b in blocks], float)
     alike = (own[1:, :2] == own[:-1, :2]).all(axis=1)[:, None]
     none = np.zeros((1, 2))
     return np.column_stack([own, np.vstack([none, own[:-1, 2:] * alike]), np.vstack([own[1:, 2:] * alike, none])])

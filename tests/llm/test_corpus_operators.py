@@ -251,6 +251,31 @@ def test_marks_on_wrappers_lose_no_article(html, text):
     assert html_text.main_text(html) == text
 
 
+ARTICLE = "<h1>The title</h1><p>" + "A sentence of the article. " * 8 + "<p>Short end."
+KEPT = "The title\n" + " ".join(["A sentence of the article."] * 8) + "\nShort end."
+
+
+@pytest.mark.parametrize("words", [5, 35, 300])
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main><article class='post comments-open'>%s</article></main>", "<div class='content'>%s</div>"])
+@pytest.mark.parametrize("extra", [
+    "<div class='cookie-notice'><p>%s</div>", "<div id='cookieNotice'>%s</div>", "<div class='ad'>%s</div>", "<p class='advert'>%s</p>",
+    "<div class='left-sidebar'><p>%s<p>%s</div>", "<form><p>%s<input></form>", "<div class='newsletter_box'>%s</div>",
+    "<section id=comments><article><p>%s</article><article><p>%s</article></section>", "<aside>%s</aside>",
+    "<ol class='commentlist'><li class=comment><p>%s</ol>"])
+def test_no_notice_advert_sidebar_or_comment_stays(around, extra, words):
+    """Made-up pages with text beside the article, of any length, before it, after it and in it."""
+    extra = extra.replace("%s", "others say this " * words)
+    assert html_text.main_text("<nav>Menu</nav>" + around % ARTICLE + extra) == KEPT
+    assert html_text.main_text(around % (ARTICLE + extra) + "<footer>End</footer>") == KEPT
+    if "comment" not in extra:
+        assert html_text.main_text(extra + around % ARTICLE) == KEPT
+
+
+@pytest.mark.parametrize("tag", ['<p class="a"">', "<p title=don't>", "<p title='x > y'>", '<p data-x = "</p>">', "<p a'b>", "<p\n id=x\n>"])
+def test_quotes_in_tags(tag):
+    assert html_text.main_text(f"<article>{tag}Kept text</p>{tag}and more</article>") == "Kept text\nand more"
+
+
 def test_short_text_and_lists_of_links():
     menu = "<div><a href=/>Home</a></div><div><a href=/b>News</a></div>"
     page = "<h1>A heading</h1><p>Short one.<p>Short two.<ul><li>First<li>Second</ul><p>Some more words to read here.<p>The end."
