@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitframe.llm.tables import stored
+
 BLOCK, ALLOW = "block", "allow"
 UNWANTED = "label=unwanted"
 
@@ -37,33 +39,55 @@ def url_tokens(url: str = "url") -> Column:
 
 
 def mine_block_rules(urls: DataFrame, min_confidence: float = 0.8, min_cases: int = 20) -> DataFrame:
-    """Rules from labelled URLs (columns url, unwanted): rule_tokens, confidence and support.
+    """Rules from labelled URLs (columns url, unwanted): rule_tokens, alike, confidence and support.
 
     A combination needs ``min_cases`` unwanted pages, however many URLs are labelled, and
     must mean an unwanted page in ``min_confidence`` of its cases. Rules that hold a
     shorter rule are left out. No labels give no rules.
+
+    Tokens that always occur together count as one: ``rule_tokens`` has the first of them, and ``alike`` lists them all for
+    each, any of which will do. FP-growth combines only tokens that have enough cases and are no rule by themselves.
     """
-    items = urls.where("unwanted is not null").select(F.when(
-        F.col("unwanted"), F.concat(url_tokens(), F.array(F.lit(UNWANTED)))).otherwise(url_tokens()).alias("items"))
+    label = F.when(F.col("unwanted"), 1).otherwise(0).alias("bad")
+    seen = stored(urls.where("unwanted is not null").select(
+        F.monotonically_increasing_id().alias("row"), url_tokens().alias("tokens"), label), "labelled-urls")
+    total = max(seen.count(), 1)
+    where = F.xxhash64("row")
+    tokens = (seen.select("row", "bad", F.explode("tokens").alias("token")).groupBy("token")
+              .agg(F.count("*").alias("pages"), F.sum("bad").alias("cases"), F.bit_xor(where).alias("rows"),
+                   F.sum(where.cast("decimal(38,0)")).alias("sum")).where(F.col("cases") >= min_cases))
+    groups = stored(tokens.groupBy("pages", "cases", "rows", "sum").agg(F.array_sort(F.collect_list("token")).alias("alike"))
+                    .select(F.col("alike")[0].alias("token"), "alike", "pages", "cases"), "token-groups")
+    is_rule = F.col("cases") >= min_confidence * F.col("pages")
+    single = groups.where(is_rule).select(F.array("token").alias("rule_tokens"), (F.col("cases") / F.col("pages")).alias("confidence"),
+                                          (F.col("cases") / total).alias("support"))
+    members = (seen.select("row", "bad", F.explode("tokens").alias("token")).join(groups.where(~is_rule).select("token"), "token")
+               .groupBy("row", "bad").agg(F.collect_list("token").alias("items")))
+    items = members.select(F.when(F.col("bad") == 1, F.concat("items", F.array(F.lit(UNWANTED)))).otherwise(F.col("items")).alias("items"))
     least = min(1.0, (min_cases - 0.5) / max(items.count(), 1))  # FP-growth rounds the number of cases up
     mined = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(items).associationRules
-    rules = (mined.where(F.array_contains("consequent", UNWANTED))
-             .select(F.array_sort("antecedent").alias("rule_tokens"), "confidence", "support")
-             .withColumn("rule_id", F.xxhash64("rule_tokens")))
-    shorter = rules.select(F.explode("rule_tokens").alias("token"), F.col("rule_id").alias("short_id"),
-                           F.size("rule_tokens").alias("short_size"))
-    longer = rules.select(F.explode("rule_tokens").alias("token"), "rule_id", F.size("rule_tokens").alias("size"))
-    covered = (longer.join(shorter, "token").where("short_size < size").groupBy("rule_id", "short_id", "short_size")
+    rules = single.unionByName(mined.where(F.array_contains("consequent", UNWANTED)).select(
+        F.array_sort("antecedent").alias("rule_tokens"), "confidence", "support")).withColumn("rule_id", F.xxhash64("rule_tokens"))
+    parts = stored(rules.select("*", F.explode("rule_tokens").alias("token")).join(groups.select("token", "alike", "pages"), "token"),
+                   "rule-tokens")
+    shorter = parts.select("token", F.col("rule_id").alias("short_id"), F.size("rule_tokens").alias("short_size"))
+    covered = (parts.select("token", "rule_id", F.size("rule_tokens").alias("size")).join(shorter, "token")
+               .where("short_size < size").groupBy("rule_id", "short_id", "short_size")
                .count().where("count = short_size").select("rule_id").distinct())
-    return rules.join(covered, "rule_id", "left_anti")
+    return (parts.join(covered, "rule_id", "left_anti").groupBy("rule_id", "rule_tokens", "confidence", "support")
+            .agg(F.array_sort(F.collect_list(F.struct("pages", "alike"))).alias("_parts"))
+            .select("rule_id", "rule_tokens", F.col("_parts.alike").alias("alike"), "confidence", "support"))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``urls`` of which some mined rule holds all tokens."""
-    index = rules.select(F.explode("rule_tokens").alias("token"), "rule_id", F.size("rule_tokens").alias("size"))
-    tokens = urls.select("url").distinct().select("url", F.explode(url_tokens()).alias("token"))
-    return (tokens.join(index, "token").groupBy("url", "rule_id", "size").count().where("count = size")
-            .select("url").distinct())
+    """The distinct ``urls`` of which some mined rule holds all tokens.
+
+    Rules are found by their rarest token, which is the first in ``alike``; the others are then looked up in the URL.
+    """
+    index = rules.select(F.explode(F.col("alike")[0]).alias("token"), "alike")
+    tokens = urls.select("url").distinct().withColumn("tokens", url_tokens())
+    return (tokens.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
+            .where(F.forall("alike", lambda same: F.arrays_overlap(same, F.col("tokens")))).select("url").distinct())
 
 
 def fixed_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -71,7 +95,7 @@ def fixed_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     chosen = F.lit(None).cast("string")
     for rule in sorted(rules, key=len):
         site, _, start = rule.partition("/")
-        fits = ((host == site) | host.endswith("." + site)) & path.startswith("/" + start if start else "")
+        fits = ((host == site) | host.endswith("." + site)) & path.startswith("/" + start)
         chosen = F.when(fits, F.lit(rule)).otherwise(chosen)
     return chosen
 

@@ -298,6 +298,20 @@ def test_url_verdicts(spark):
     assert [tuple(found[i])[1:] for i in range(len(urls))] == list(urls.values())
 
 
+def test_many_query_keys_and_rules_of_two_tokens(spark):
+    """Made-up URLs: two dozen keys that always come together, and a folder that is unwanted on one of two sites."""
+    keys = "&".join(f"k{chr(97 + i)}=1" for i in range(25))
+    labelled = [(f"http://{'bad' if i % 2 else 'ok'}.com/{i}?{keys}", bool(i % 2)) for i in range(60)]
+    labelled += [(f"http://{site}.org/{folder}/{i}", (site, folder) == ("one", "shop")) for i in range(30)
+                 for site in ("one", "two") for folder in ("shop", "blog")]
+    mined = url_rules.mine_block_rules(spark.createDataFrame(labelled, "url string, unwanted boolean"))
+    assert sorted(r.rule_tokens for r in mined.collect()) == [["folder=shop", "host=one"], ["host=bad"]]
+    urls = ["http://one.org/shop/x", "http://two.org/shop/x", "http://one.org/blog", "http://bad.net", "http://ok.com/?ka=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = by_id(url_rules.judge_urls(pages, mined, {"net/": "allow"}), "page_id")
+    assert [found[i].verdict for i in range(5)] == ["block", "allow", "allow", "block", "allow"]
+
+
 def test_a_small_unwanted_site_among_many_urls(spark):
     labelled = [(f"http://ok{'abcdefgh'[i % 8]}.com/a/{i}", False) for i in range(30_000)]
     labelled += [(f"http://bad.com/a/{i}", True) for i in range(20)] + [(f"http://few.com/a/{i}", True) for i in range(19)]
