@@ -21,8 +21,8 @@ TODAY = _dt.date(2026, 12, 31)
 
 
 def store_membership(spans: DataFrame, path: str) -> DataFrame:
-    """Replace the stored membership table as a whole (it is rebuilt from the full history)."""
-    spans.write.mode("overwrite").parquet(path)
+    """Write the membership table, rebuilt from the full history, to a new location."""
+    spans.write.mode("errorifexists").parquet(path)
     return spans.sparkSession.read.parquet(path)
 
 

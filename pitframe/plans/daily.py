@@ -72,14 +72,14 @@ def current_universe(spark: SparkSession, files: DataFrame, registry: DataFrame,
     """The universe, rebuilt from the holdings files when missing or older than ``max_age_days``.
 
     Each build goes to a new folder below ``path`` named by its date, so the
-    universe being read is never overwritten.
+    universe being read is never overwritten; one built today is always kept.
     """
     stored = _stored_universe(spark, f"{path}/*")
     newest = stored.agg(F.max("built_on")).first()[0]
-    if newest is not None and (today - newest).days < max_age_days:
+    if newest is not None and (today - newest).days < max(max_age_days, 1):
         return stored.where(F.col("built_on") == F.lit(newest)).drop("built_on"), False
     fresh = universe_of(files.where(F.col("as_of") <= F.lit(today)), registry).select(*U.UNIVERSE_COLUMNS)
-    fresh.withColumn("built_on", F.lit(today)).write.mode("overwrite").parquet(f"{path}/built={today.isoformat()}")
+    fresh.withColumn("built_on", F.lit(today)).write.mode("errorifexists").parquet(f"{path}/built={today.isoformat()}")
     return _stored_universe(spark, f"{path}/built={today.isoformat()}").drop("built_on"), True
 
 

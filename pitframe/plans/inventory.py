@@ -1,13 +1,15 @@
-"""All stored tables loaded through their jobs and read back by name."""
+"""All stored tables loaded through their jobs, read back by name, and reconciled with what landed."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitframe.functions import SENTINEL_END
+from pitframe.functions.columns import iso_date, lenient_double, nan_to_null, usable_number
+from pitframe.operators import snapshots as S
 from pitframe.operators.tables import TABLES
 from pitframe.plans import bars, snapshots, vintages
 from pitframe.plans._common import landing
@@ -42,3 +44,49 @@ def store_inventory(spark: SparkSession, root: str, data_dir: str | None = None)
                 .select(F.lit(name).alias("table_name"), "*"))
 
     return reduce(DataFrame.unionByName, map(years, TABLES))
+
+
+def landed_rows(land) -> dict[str, DataFrame]:
+    """Per stored table, its landed rows as ``record`` with how many they count for and why they can't be stored.
+
+    ``reason`` is null for usable rows. A chain counts for all its contracts.
+    """
+    funds = land.fund_registry.select("symbol", F.lit(True).alias("is_fund")).distinct()
+    quotes = S.parse_quotes(land.quote_payloads).join(funds, "symbol", "left")
+    sides = F.coalesce(F.size("calls"), F.lit(0)) + F.coalesce(F.size("puts"), F.lit(0))
+
+    def judged(rows: DataFrame, usable: Column, reason: str, count: Column = F.lit(1), fund: Column | None = None) -> DataFrame:
+        why = F.when(~F.coalesce(usable, F.lit(False)), reason)
+        if fund is not None:
+            why = F.when(fund, "symbol is a fund").otherwise(why)
+        return rows.select(F.to_json(F.struct("*")).alias("record"), count.cast("bigint").alias("rows"), why.alias("reason"))
+
+    has_number = lambda name: usable_number(lenient_double(F.col(f"q.{name}")))
+    present = lambda name: nan_to_null(name).isNotNull()
+    return {
+        "ohlcv": judged(land.price_bars, present("Close"), "no close"),
+        "indices": judged(land.index_bars, present("Close"), "no close"),
+        "fundamentals": judged(quotes, has_number("marketCap"), "no market value", fund=F.col("is_fund")),
+        "analyst_estimates": judged(quotes, has_number("targetMeanPrice"), "no mean target", fund=F.col("is_fund")),
+        "options": judged(land.option_chains, iso_date("expiry").isNotNull(), "expiry is no date", sides),
+        "macro": judged(land.vintage_obs, present("value"), "no value"),
+    }
+
+
+def landing_audit(spark: SparkSession, root: str, data_dir: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """How many landed rows each stored table took, rejected, or had already under the same key.
+
+    Everything landed is stored below ``data_dir`` first. Rows that can't be stored go to ``quarantine_path``, as JSON with the reason.
+    """
+    data_dir = data_dir or scratch_path(spark, "store")
+    quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
+    load_tables(spark, root, data_dir)
+    counts = []
+    for name, rows in landed_rows(landing(spark, root)).items():
+        rows.where("reason is not null").write.parquet(f"{quarantine_path}/table_name={name}")
+        total = rows.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("landed"),
+                         F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("rows"))), F.lit(0)).alias("rejected"))
+        stored = read_table(spark, data_dir, name).agg(F.count("*").alias("stored"))
+        counts.append(total.join(stored).select(F.lit(name).alias("table_name"), "landed", "rejected",
+                                                (F.col("landed") - F.col("rejected") - F.col("stored")).alias("superseded"), "stored"))
+    return reduce(DataFrame.unionByName, counts)

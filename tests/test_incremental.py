@@ -4,8 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from pitframe.plans import bars, coverage, rotation, vintages
+from pitframe.plans import bars, coverage, inventory, rotation, vintages
 from pitframe.plans.daily import next_options_batch
 from pitframe.sources.arrivals import Arrivals, files_of
 from pitframe.sources.landed import LANDED_SCHEMAS, landed_path
@@ -124,3 +125,14 @@ def test_the_stored_macro_table_is_whole(spark, data_root, tmp_path):
     assert report.agg({"rows_added": "sum"}).first()[0] == len(expected)
     vintages.macro_update(spark, root, **paths)
     assert spark.read.parquet(paths["report_path"]).count() == report.count() and read_table(spark, str(tmp_path), "macro").count() == len(expected)
+
+
+def test_every_landed_row_is_accounted_for(spark, data_root, tmp_path):
+    for folder in ("odd", "sf0.001"):
+        quarantine = str(tmp_path / folder)
+        audit = {r.table_name: r for r in inventory.landing_audit(spark, f"{data_root}/{folder}", quarantine_path=quarantine).collect()}
+        assert len(audit) == 6 and all(min(r.landed, r.rejected, r.superseded, r.stored) >= 0 for r in audit.values())
+        landed = {n: spark.read.parquet(landed_path(f"{data_root}/{folder}", t)) for n, t in (("ohlcv", "price_bars"), ("macro", "vintage_obs"))}
+        assert all(audit[name].landed == table.count() for name, table in landed.items())
+        bad = {r.table_name: r.rows for r in spark.read.parquet(quarantine).groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()}
+        assert {name: r.rejected for name, r in audit.items() if r.rejected} == {name: n for name, n in bad.items() if n}
