@@ -89,7 +89,12 @@ def revision_ranks(obs: DataFrame) -> DataFrame:
 
 
 def derive_macro(vintages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Macro table rows from clean vintages: validity, rank, release name and BT columns.
+    """Macro table rows from clean vintages: validity, rank, release name and BT columns."""
+    return as_macro(with_revision_rank(with_validity(vintages)), registry)
+
+
+def as_macro(vintages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Macro table rows from vintages that have validity and rank: release name and BT columns are added.
 
     ``collected_at`` is the time of this run; landing times only order the rows.
 
@@ -97,7 +102,7 @@ def derive_macro(vintages: DataFrame, registry: DataFrame) -> DataFrame:
     Series ids compare exactly.
     """
     names = registry.select("series_id", "release_name")
-    rows = with_revision_rank(with_validity(vintages)).join(names, "series_id", "left")
+    rows = vintages.join(names, "series_id", "left")
     rows = rows.withColumns({
         "period_end_date": F.col("period_start_date"),
         "report_time_marker": F.lit(MARKER_POST),

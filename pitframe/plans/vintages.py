@@ -14,6 +14,7 @@ from pitframe.operators import vintages as V
 from pitframe.operators.tables import MACRO, asc_nulls_last
 from pitframe.session import prepare, scratch_path
 from pitframe.sources.arrivals import Arrivals
+from pitframe.sources.intervals import read_intervals, refresh_intervals
 from pitframe.sources.landed import LANDED_SCHEMAS, Landing, landed_path
 from pitframe.sources.stores import KeyedStore
 
@@ -50,9 +51,11 @@ def revision_ranks(spark: SparkSession, root: str) -> DataFrame:
 _AS_OF_COLUMNS = ["series_id", "period_start_date", "value", "report_date", "valid_to_date", "revision_rank"]
 
 
-def vintage_as_of(spark: SparkSession, root: str, d: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Every series and period as known on ``d``."""
-    return V.vintage_as_of(macro_rows(spark, root), d).select(*_AS_OF_COLUMNS)
+def vintage_as_of(spark: SparkSession, root: str, d: _dt.date = DEFAULT_AS_OF, store_path: str | None = None) -> DataFrame:
+    """Every series and period as known on ``d``, by the macro store at ``store_path`` or else by all that landed."""
+    macro = (read_macro(macro_store(spark, store_path), _landing(spark, root).series_registry) if store_path
+             else macro_rows(spark, root))
+    return V.vintage_as_of(macro, d).select(*_AS_OF_COLUMNS)
 
 
 def vintage_as_of_strict(spark: SparkSession, root: str, d: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -86,8 +89,8 @@ def vintage_watermarks(spark: SparkSession, root: str, bootstrap: _dt.date = V.B
 
 # Stored form of the macro table: the first landed copy of every vintage key,
 # withdrawn (null) values included so that a later copy of a withdrawn key cannot
-# slip in. Validity and rank are re-derived from the merged history on read, so
-# an interval can never stay open after a later vintage arrives in another batch.
+# slip in. Validity and rank are derived from the merged history of each series that a
+# batch touches, so an interval can never stay open after a later vintage arrives in another batch.
 MACRO_STORE_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("period_start_date", T.DateType()),
@@ -222,8 +225,12 @@ def load_macro_batches(store: KeyedStore, obs: DataFrame, registry: DataFrame, d
 
 
 def read_macro(store: KeyedStore, registry: DataFrame) -> DataFrame:
-    """The macro table: stored vintages with validity, rank and release names."""
-    return V.derive_macro(_present(store.read()).drop("release_name"), registry)
+    """The macro table: stored vintages with validity, rank and release names.
+
+    Validity and rank are read as they were last derived; only series that have changed since are derived anew.
+    """
+    refresh_intervals(store)
+    return V.as_macro(read_intervals(store).drop("release_name"), registry)
 
 
 def macro_update(spark: SparkSession, root: str, store_path: str | None = None, report_path: str | None = None) -> DataFrame:

@@ -136,3 +136,28 @@ def test_every_landed_row_is_accounted_for(spark, data_root, tmp_path):
         assert all(audit[name].landed == table.count() for name, table in landed.items())
         bad = {r.table_name: r.rows for r in spark.read.parquet(quarantine).groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()}
         assert {name: r.rejected for name, r in audit.items() if r.rejected} == {name: n for name, n in bad.items() if n}
+
+
+def test_an_as_of_read_of_the_macro_store_shuffles_no_vintages(spark, data_root, tmp_path):
+    root, path = f"{data_root}/sf0.001", str(tmp_path / "macro")
+    vintages.macro_update(spark, root, path)
+    known = vintages.vintage_as_of(spark, root, store_path=path)
+    assert_same_rows(rows_of_spark(known), rows_of_spark(vintages.vintage_as_of(spark, root)))
+    plan = known._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_later_vintage_closes_the_stored_interval_of_its_series_only(spark, tmp_path):
+    registry = spark.createDataFrame([("GDP", "Q", 400, "Accounts")], LANDED_SCHEMAS["series_registry"])
+    store = vintages.macro_store(spark, str(tmp_path / "macro"))
+    obs = lambda series, reported, value, extract: (series, D(2026, 1, 1), reported, value, extract, LANDED)
+    load = lambda *observed: vintages.load_macro_batches(store, spark.createDataFrame(observed, LANDED_SCHEMAS["vintage_obs"]), registry)
+    current = lambda: rows(vintages.read_macro(store, registry).select("series_id", "value", "valid_to_date", "revision_rank", "release_name"))
+    load(obs("GDP", D(2026, 2, 1), 1.0, "a"), obs("CPI", D(2026, 2, 1), 5.0, "a"))
+    end = D(9999, 12, 31)
+    assert current() == [("CPI", 5.0, end, 1, None), ("GDP", 1.0, end, 1, "Accounts")]
+    first = {f.name for f in (tmp_path / "macro-intervals" / "rows").iterdir()}
+    load(obs("GDP", D(2026, 3, 1), 2.0, "b"))
+    assert current() == current() == [("CPI", 5.0, end, 1, None), ("GDP", 1.0, D(2026, 2, 28), 1, "Accounts"), ("GDP", 2.0, end, 2, "Accounts")]
+    (added,) = {f.name for f in (tmp_path / "macro-intervals" / "rows").iterdir()} - first
+    assert [r.series_id for r in spark.read.parquet(str(tmp_path / "macro-intervals" / "rows" / added)).select("series_id").distinct().collect()] == ["GDP"]
