@@ -63,5 +63,11 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept."""
-    return rows_of(docs, find_exact_duplicates(docs, id_col, text_col).where("kept").select(id_col), id_col)
+    """``docs`` with one row of each group of equal texts, all columns kept.
+
+    Repeated rows and null ids make no difference: a batch that landed twice gives the same documents as once. If
+    rows repeat the id that stays and differ in white space alone, one of them stays.
+    """
+    chosen = merge_runs(stored(text_digests(docs, id_col, text_col), "digests")).select("keep_id", "proof")
+    proof = F.xxhash64(F.regexp_replace(text_or_empty(text_col), WHITESPACE, ""))
+    return rows_of(docs, chosen, [F.col(id_col), proof], F.lit(0))

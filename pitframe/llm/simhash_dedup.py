@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitframe.llm.graph import connected_components
-from pitframe.llm.tables import rows_of, stored
+from pitframe.llm.tables import rows_of, stored, text_or_empty
 
 HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 
@@ -181,6 +181,10 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                          bits: int = 3) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group, all columns kept."""
+    """``docs`` with the document of the smallest id of each group, all columns kept.
+
+    Of rows that repeat both this id and its text one stays; different texts under the same id all stay.
+    """
     found = find_near_duplicates(docs, id_col, text_col, shingle_words, bits)
-    return rows_of(docs, found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col), id_col)
+    chosen = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
+    return rows_of(docs, chosen, [F.col(id_col)], F.xxhash64(text_or_empty(text_col)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,13 @@ def hash_fraction(*cols: str) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) / float(1 << 30)
 
 
-def rows_of(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is in ``chosen``'s first column."""
-    ids = chosen.select(F.col(chosen.columns[0]).alias("__chosen"))
-    return docs.join(ids, docs[id_col].eqNullSafe(ids["__chosen"]), "left_semi")
+def rows_of(docs: DataFrame, chosen: DataFrame, keys: list[Column], version: Column) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``keys`` are a row of ``chosen``.
+
+    Of rows with equal keys and ``version`` one stays. Null keys count as equal.
+    """
+    names = [f"__key{i}" for i in range(len(keys))]
+    keyed = docs.select("*", *(key.alias(name) for key, name in zip(keys, names)), version.alias("__version"))
+    wanted = chosen.toDF(*(f"__wanted{i}" for i in range(len(keys))))
+    same = reduce(Column.__and__, [keyed[name].eqNullSafe(wanted[f"__wanted{i}"]) for i, name in enumerate(names)])
+    return keyed.join(wanted, same, "left_semi").dropDuplicates([*names, "__version"]).select(*(docs.columns))
