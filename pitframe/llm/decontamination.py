@@ -12,6 +12,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def words_of(text_col: str) -> Column:
 
 
 def shingle_hashes(words: str, length: int) -> Column:
-    """Hashes of all runs of ``length`` words, in order."""
-    return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1),
+    """Hashes of all runs of ``length`` words, in order; fewer words are one run."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))),
                        lambda at: F.xxhash64(F.slice(F.col(words), at, F.lit(length))))
 
 
@@ -53,59 +55,81 @@ def shared_weight(a: str, b: str) -> Column:
     return F.aggregate(F.array_distinct(a), F.lit(0), lambda sum_, s: sum_ + F.least(times(a, s), times(b, s)))
 
 
-def find_benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          item_col: str = "item_id", item_text_col: str = "text", shingle_words: int = 5,
-                          similarity: float = 0.8, bits: int = 16, broadcast_rows: int = 500_000) -> DataFrame:
-    """One row per document and item that it quotes: id, item id, first_word, n_words and similarity.
+def row_key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart, never null: rows without an id differ by their texts."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text"))
+
 
-    ``similarity`` is the shared part of both shingle multisets; the best window counts,
-    the earliest one if there are ties. Case and punctuation do not matter. Null and
-    empty texts quote nothing, and items of fewer than ``shingle_words`` words are too
-    short to recognise. Documents that share an id share their quotes. The items'
-    shingles go to every executor while there are at most ``broadcast_rows``; beyond
-    that both sides are shuffled.
+def quoted_windows(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   item_col: str = "item_id", item_text_col: str = "text", shingle_words: int = 5,
+                   similarity: float = 0.8, bits: int = 24, shortest_item: int = 3,
+                   broadcast_rows: int = 500_000) -> DataFrame:
+    """Every window of a document that quotes an item: doc (its ``row_key``), item, first_word, n_words and similarity.
+
+    Parameters are those of ``find_benchmark_quotes``.
     """
     items = stored(benchmark.select(F.col(item_col).alias("item"), words_of(item_text_col).alias("words"))
-                   .where(F.size("words") >= shingle_words).distinct()
+                   .where(F.size("words") >= shortest_item).distinct()
                    .withColumn("item_row", F.xxhash64("item", "words"))
                    .withColumn("shingles", shingle_hashes("words", shingle_words))
                    .withColumn("print", simhash("words")), "items")
     probes = stored(items.select("item_row", F.size("words").alias("n_words"), F.posexplode("shingles")
                                  .alias("offset", "shingle")), "probes")
+    # Items of fewer words than a shingle are looked up as runs of their own length.
+    run_lengths = [row[0] for row in probes.select(F.least("n_words", F.lit(shingle_words))).distinct().collect()]
     if probes.count() <= broadcast_rows:
         probes = F.broadcast(probes)
 
-    texts = docs.select(F.col(id_col).alias("id"), words_of(text_col).alias("words"))
-    seeds = (texts.where(F.size("words") >= shingle_words)
-             .select("id", F.posexplode(shingle_hashes("words", shingle_words)).alias("at", "shingle"))
-             .join(probes, "shingle"))
-    places = stored(seeds.select("id", "item_row", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-                                 .alias("first_word")).distinct(), "places")
+    texts = docs.select(row_key(id_col, text_col).alias("doc"), words_of(text_col).alias("words"))
+    seeds = [texts.where(F.size("words") >= length)
+             .select("doc", F.posexplode(shingle_hashes("words", length)).alias("at", "shingle")).join(probes, "shingle")
+             for length in run_lengths or [shingle_words]]
+    places = stored(reduce(DataFrame.unionByName, seeds)
+                    .select("doc", "item_row", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+                            .alias("first_word")).distinct(), "places")
 
     # The text itself meets its windows: split into words it would take several times the space.
-    windows = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(places, "id")
-                     .select("id", "item_row", "first_word",
+    windows = stored(docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text")).join(places, "doc")
+                     .select("doc", "item_row", "first_word", "n_words",
                              F.slice(words_of("text"), F.col("first_word") + 1, F.col("n_words")).alias("window"))
-                     .where(F.size("window") >= shingle_words)
+                     .where(F.size("window") >= F.least("n_words", F.lit(shingle_words))).drop("n_words")
                      .withColumn("window_print", simhash("window")), "windows")
     blocks = lambda fingerprint: F.inline(index_blocks(fingerprint, bits + 1))
-    near = (windows.select("id", "item_row", "first_word", "window_print", blocks("window_print"))
+    near = (windows.select("doc", "item_row", "first_word", "window_print", blocks("window_print"))
             .join(items.select("item_row", "print", blocks("print")), ["item_row", "block", "bits"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= bits)
-            .select("id", "item_row", "first_word").distinct())
-    shared = shared_weight("found", "shingles")
-    checked = (near.join(windows, ["id", "item_row", "first_word"])
-               .join(items.select("item", "item_row", "shingles"), "item_row")
-               .withColumn("found", shingle_hashes("window", shingle_words)).withColumn("shared", shared)
-               .withColumn("similarity", F.col("shared") / (F.size("found") + F.size("shingles") - F.col("shared")))
-               .where(F.col("similarity") >= similarity))
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("order"), F.size("window").alias("n_words")))
-    return (checked.groupBy("id", "item").agg(best.alias("best"))
+            .select("doc", "item_row", "first_word").distinct())
+    return (near.join(windows, ["doc", "item_row", "first_word"])
+            .join(items.select("item", "item_row", "shingles"), "item_row")
+            .withColumn("found", shingle_hashes("window", shingle_words))
+            .withColumn("shared", shared_weight("found", "shingles"))
+            .withColumn("similarity", F.col("shared") / (F.size("found") + F.size("shingles") - F.col("shared")))
+            .where(F.col("similarity") >= similarity)
+            .select("doc", "item", "first_word", F.size("window").alias("n_words"), "similarity"))
+
+
+def find_benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
+                          **options) -> DataFrame:
+    """One row per document and item that it quotes: id, item id, first_word, n_words and similarity.
+
+    ``similarity`` is the shared part of both multisets of shingles of ``shingle_words`` words; the best window counts,
+    the earliest one if there are ties. Case and punctuation do not matter. Items of fewer words than a shingle are
+    quoted by the same words in a row; those under ``shortest_item`` words occur in any text and are left out. Null and
+    empty texts quote nothing. Documents that share an id, or have none, share their rows. ``bits`` is how far the
+    fingerprint of a window may lie from its item's: windows just similar enough differ in about 11 bits. The items'
+    shingles go to every executor while there are at most ``broadcast_rows``; beyond that both sides are shuffled.
+    """
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("order"), "n_words"))
+    return (quoted_windows(docs, benchmark, id_col, item_col=item_col, **options)
+            .groupBy(F.col("doc.id").alias("id"), "item").agg(best.alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.order")).alias("first_word"),
                     "best.n_words", "best.similarity"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that quote a benchmark item, all columns kept."""
-    quoting = find_benchmark_quotes(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("__quoting")).distinct()
-    return docs.join(quoting, docs[id_col].eqNullSafe(quoting["__quoting"]), "left_anti")
+    """``docs`` without the documents that quote a benchmark item, all columns kept.
+
+    Rows are judged by their own text, also where ids are missing or repeated.
+    """
+    quoting = quoted_windows(docs, benchmark, id_col, text_col).select(F.col("doc").alias("__quoting")).distinct()
+    return docs.join(quoting, row_key(id_col, text_col) == quoting["__quoting"], "left_anti")

@@ -32,7 +32,11 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 UNDETERMINED = "und"
 BITS = 11
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Fractions, powers and numbers in circles are no letters."""
+    return any(map(str.isalpha, text))
 
 
 def profile(text: str) -> np.ndarray:
@@ -111,7 +115,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [(lang, profile(text).tobytes()) for lang, text in
-                    zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()) if LETTER.search(text)]
+                    zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()) if has_letter(text)]
             yield pa.record_batch([pa.array([k[i] for k in kept], t) for i, t in enumerate((pa.string(), pa.binary()))],
                                   ["lang", "profile"])
 
@@ -137,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
                 part = batch.slice(at, 512)
                 texts = [t.as_py() or "" for t in part.column("text")]
                 langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-                known = np.array([model is not None and LETTER.search(t) is not None for t in texts], bool)
+                known = np.array([model is not None and has_letter(t) for t in texts], bool)
                 if known.any():
                     langs[known], scores[known] = model.predict(
                         np.array([profile(t) for t, k in zip(texts, known) if k]))
