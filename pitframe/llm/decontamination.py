@@ -116,7 +116,7 @@ def find_benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     the earliest one if there are ties. Case and punctuation do not matter. Items of fewer words than a shingle are
     quoted by the same words in a row; those under ``shortest_item`` words occur in any text and are left out. Null and
     empty texts quote nothing. Documents that share an id, or have none, share their rows. ``bits`` is how far the
-    fingerprint of a window may lie from its item's: windows just similar enough differ in about 11 bits. The items'
+    fingerprint of a window may lie from its item's: few windows that are just similar enough differ in more than 16 bits. The items'
     shingles go to every executor while there are at most ``broadcast_rows``; beyond that both sides are shuffled.
     """
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("order"), "n_words"))
