@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitframe.sources.arrivals import FILE_SCHEMA, files_of
-from pitframe.sources.stores import KeyedStore, read_or_empty
+from pitframe.sources.stores import KeyedStore
+from pitframe.sources.versions import VersionedTable
 
 SPAN_SCHEMA = "symbol string, first_date date, last_date date, bars bigint"
 _FILE = ["file", "modified", "length"]
@@ -20,13 +21,11 @@ _FILE = ["file", "modified", "length"]
 def stored_spans(store: KeyedStore, path: str | None = None) -> DataFrame:
     """Per symbol with stored bars: symbol, first_date, last_date, bars.
 
-    Versions are kept at ``path`` (by default next to the store), one row per symbol and file
-    each; the newest counts, and older ones may be deleted. If a covered file is gone or has changed, all files are read anew.
+    They are kept at ``path`` (by default next to the store), with one row per symbol and file. If a covered file is gone or has changed, all files are read anew.
     """
     spark, path = store.spark, path or f"{store.path.rstrip('/')}-spans"
-    versions = read_or_empty(spark, path, f"{SPAN_SCHEMA}, {FILE_SCHEMA}, version int")
-    version = versions.agg(F.max("version")).first()[0] or 0
-    known = versions.where(F.col("version") == version)
+    table = VersionedTable(spark, path, f"{SPAN_SCHEMA}, {FILE_SCHEMA}")
+    known = table.read()
     covered, files = known.where(F.col("file").isNotNull()).select(*_FILE), files_of(spark, store.path)
     spans = known.where(F.col("file").isNull()).select("symbol", "first_date", "last_date", "bars")
     rebuilt = not covered.join(files, _FILE, "left_anti").isEmpty()
@@ -39,7 +38,5 @@ def stored_spans(store: KeyedStore, path: str | None = None) -> DataFrame:
     merged = (added if rebuilt else added.unionByName(spans)).groupBy("symbol").agg(
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("bars").alias("bars"))
     covers = spark.createDataFrame(new, FILE_SCHEMA) if rebuilt else covered.unionByName(spark.createDataFrame(new, FILE_SCHEMA))
-    folder = f"{path}/version={version + 1}"
-    merged.unionByName(covers, allowMissingColumns=True).write.parquet(folder)
-    return spark.read.schema(f"{SPAN_SCHEMA}, {FILE_SCHEMA}").parquet(folder).where("file is null").select(
-        "symbol", "first_date", "last_date", "bars")
+    stored = table.replace(merged.unionByName(covers, allowMissingColumns=True))
+    return stored.where("file is null").select("symbol", "first_date", "last_date", "bars")
