@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitframe.operators import bars as B
 from pitframe.operators import vintages as V
+from pitframe.operators.tables import first_by_order
 from pitframe.plans import bars as bar_jobs
 from pitframe.plans import quality, snapshots, universe, vintages
 from pitframe.sources.landed import read_landed
@@ -148,3 +149,21 @@ def test_universe_parses_holdings_text_once(spark, root):
 def test_membership_tagging_reads_bars_once(spark, root):
     from pitframe.plans import coverage
     assert _reads(coverage.bars_with_membership(spark, root), "price_bars", "Close") == 1
+
+
+def test_fetched_bars_of_one_symbol_are_spread_over_tasks(spark):
+    days = spark.createDataFrame([("AA", dt.date(2020, 1, 1) + dt.timedelta(i), 1.0) for i in range(400)],
+                                 "symbol string, date date, close double")
+    requests = spark.createDataFrame([("AA", dt.date(2020, 1, 11), None)], "symbol string, lo date, hi date")
+    # As with more requests than Spark sends to every task, and without joining small tasks again.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        first = first_by_order(B.bars_for_requests(days, requests), B.BAR_KEY, [F.col("close")])
+        tasks = first.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) > 1 and sum(task["count"] for task in tasks) == 390
