@@ -15,8 +15,10 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +29,27 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitframe.llm.tables import stored, text_or_empty
-from pitframe.llm.words import WordMemory, in_blocks
+from pitframe.llm.words import WORD, in_blocks
 from pitframe.session import scratch_path
 
 MAGIC = b"PACKIDS1"
 TRAILER = np.dtype("<u8")
 BLOCK = 1 << 16
+#: Ids of so many bits are plain numbers.
+WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Unsigned 32-bit ids as a string of ``bits`` bits each."""
+    if bits in WHOLE:
+        return ids.astype(WHOLE[bits]).tobytes()
     each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(each[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
+    if bits in WHOLE:
+        return np.frombuffer(data, WHOLE[bits], count).astype("<u4")
     each = np.zeros((count, 32), np.uint8)
     each[:, :bits] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
     return np.packbits(each, axis=1, bitorder="little").view("<u4").ravel()
@@ -109,23 +117,56 @@ class TokenFile:
         return np.concatenate(blocks)[start - first * self.block:stop - first * self.block]
 
 
-def word_ids(tokenizer: Tokenizer, words: Iterable[str]) -> dict[str, bytes]:
-    """The ids of each word, 32 bits each."""
-    found = {}
-    for block in in_blocks(words):
-        encoded = tokenizer.encode("".join(block), add_special_tokens=False)
-        starts = [start for start, _ in encoded.offsets]
-        cuts = (np.searchsorted(starts, np.cumsum([*map(len, block)])) * 4).tolist()
-        ids = np.array(encoded.ids, np.uint32).tobytes()
-        found |= {word: ids[a:b] for word, a, b in zip(block, [0, *cuts], cuts)}
-    return found
+class WordIds(dict):
+    """Encodes texts word by word, and asks the tokenizer only once for each word it remembers.
+
+    Words are numbered as they come, and the ids of all of them lie in one array, so numpy puts texts together from
+    them. Number 0 is the end of a text. When it holds more than ``limit`` words, it forgets all.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int, limit: int = 2_000_000):
+        super().__init__()
+        self.tokenizer, self.end_id, self.limit = tokenizer, end_id, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self[None] = 0
+        self.ids, self.starts, self.lengths = array("I", [self.end_id]), array("q", [0]), array("q", [1])
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def learn(self, words: list[str], first: int) -> None:
+        """Take in the ids of new words, which are numbered from ``first`` on in any order."""
+        starts, lengths = np.zeros((2, len(words)), np.int64)
+        for block in in_blocks(words, 200):
+            encoded = self.tokenizer.encode("".join(block), add_special_tokens=False)
+            cuts = np.searchsorted(np.array([start for start, _ in encoded.offsets], np.int64), np.cumsum([*map(len, block)]))
+            before, numbers = np.append(0, cuts[:-1]), np.array([*map(self.__getitem__, block)]) - first
+            starts[numbers], lengths[numbers] = len(self.ids) + before, cuts - before
+            self.ids.extend(encoded.ids)
+        self.starts.frombytes(starts.tobytes())
+        self.lengths.frombytes(lengths.tobytes())
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each text has with its end id, and the ids of all texts in one array."""
+        if len(self) > self.limit:
+            self.forget()
+        known, cut = len(self), [[*WORD.findall(text), None] for text in texts]
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64)
+        self.learn([*islice(reversed(self), len(self) - known)], known)
+        lengths = np.frombuffer(self.lengths, np.int64)[numbers]
+        ends = np.cumsum(lengths)
+        places = np.repeat(np.frombuffer(self.starts, np.int64)[numbers] - ends + lengths, lengths) + np.arange(ends[-1])
+        return np.diff(ends[np.cumsum([*map(len, cut)]) - 1], prepend=0), np.frombuffer(self.ids, np.uint32)[places]
 
 
 @lru_cache(maxsize=1)
-def remembered(tokenizer_path: str) -> tuple[WordMemory, int]:
-    """Kept by a Python worker from task to task, with the size of the vocabulary."""
-    tokenizer = Tokenizer.from_file(SparkFiles.get(os.path.basename(tokenizer_path)))
-    return WordMemory(partial(word_ids, tokenizer)), tokenizer.get_vocab_size()
+def remembered(tokenizer_path: str, end_id: int) -> WordIds:
+    """Kept by a Python worker from task to task."""
+    return WordIds(Tokenizer.from_file(SparkFiles.get(os.path.basename(tokenizer_path))), end_id)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None,
@@ -149,17 +190,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     ordered = rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, vocabulary = remembered(tokenizer_path)
+        words = remembered(tokenizer_path, end_id)
         position, writer, n_docs = TaskContext.get().partitionId(), None, 0
         path = f"{folder}/ids-{position:06d}-{uuid.uuid4().hex[:8]}.bin"
-        end = np.uint32(end_id).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.slice(at, 100)
-                encoded = [b"".join(found) + end for found in words.of(part.column("text").to_pylist())]
-                writer = writer or TokenFileWriter(path, max(vocabulary, end_id + 1))
-                writer.add(part.column("id"), np.array([len(x) // 4 for x in encoded]),
-                           np.frombuffer(b"".join(encoded), np.uint32))
+                writer = writer or TokenFileWriter(path, max(words.tokenizer.get_vocab_size(), end_id + 1))
+                writer.add(part.column("id"), *words.encode(part.column("text").to_pylist()))
                 n_docs += len(part)
         if writer:
             writer.close()

@@ -6,6 +6,7 @@ import math
 import os
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -58,7 +59,34 @@ def test_packed_ids_of_repeated_and_missing_document_ids(spark):
     assert sorted(r.n_tokens for r in found.where("id = 3").collect()) == [2, 3]
 
 
-@pytest.mark.parametrize("vocabulary", [2, 3, 49408, 1 << 20, 1 << 32])
+@pytest.mark.parametrize("limit", [1, 50, 2_000_000])
+def test_remembered_words_give_the_ids_of_whole_texts(limit):
+    tokenizer, texts = Tokenizer.from_file(path_of("word_bpe_49k.json")), [text or "" for text in TEXTS]
+    words = token_files.WordIds(tokenizer, 1, limit)
+    for at in [*range(0, len(texts), 7), 0]:
+        lengths, ids = words.encode(texts[at:at + 7])
+        whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts[at:at + 7]]
+        assert lengths.tolist() == [*map(len, whole)] and ids.tolist() == sum(whole, [])
+
+
+def test_a_worker_asks_for_each_of_many_words_once():
+    """Made-up words, more than a million of them; the tokenizer is a stand-in that gives one id a word."""
+    asked = []
+
+    class OneIdAWord:
+        def encode(self, text, add_special_tokens):
+            starts = [at for at, sign in enumerate(text) if sign == " "]
+            asked.append(len(starts))
+            return SimpleNamespace(ids=[7] * len(starts), offsets=[(at, at + 1) for at in starts])
+
+    words = token_files.WordIds(OneIdAWord(), 1)
+    for _ in range(2):
+        for at in range(0, 1_200_000, 100_000):
+            assert words.encode(["".join(f" {i}" for i in range(at, at + 100_000))])[0].tolist() == [100_001]
+    assert sum(asked) == 1_200_000
+
+
+@pytest.mark.parametrize("vocabulary", [2, 3, 256, 49408, 1 << 20, 1 << 32])
 def test_any_range_of_a_packed_file(tmp_path, vocabulary):
     import pyarrow as pa
     ids = np.random.default_rng(1).integers(0, vocabulary, 150_000, np.uint32)
