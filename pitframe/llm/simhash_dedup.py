op8_simhash_dedup: near copies in a shard are found by sorting, not by comparing all pairs

Symptom: Comparing fingerprints took over a quarter of the task time and grew with shard size times rows.
Evidence: On 0.51 GB the comparing stage took 30 of about 105 task seconds. Each shard compared every fingerprint with every other, though few have a near copy.
Fix: Two fingerprints that differ in at most 3 bits share one of four 16-bit parts. A shard is sorted by each part in turn and only compares fingerprints as far apart as the commonest value reaches. Shards, trees and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 380 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5303 -> 2229 s, shuffle 0.89 -> 0.90 GB, spill 1.50 -> 1.50 GB, read 6.57 -> 6.57 GB, longest task 314 -> 46 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 0.6 GB of input CPU 387 -> 334 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -12,7 +12,7 @@ is then compared exactly on all 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -97,12 +97,34 @@ def visit(tree: np.ndarray, points: np.ndarray, reach: int) -> Iterator[tuple[in
             open_nodes.append((int(far), at[distance > threshold]))
 
 
+def paired_points(points: np.ndarray, bits: int) -> np.ndarray:
+    """Positions of the points that differ from another one in at most ``bits`` bits.
+
+    If a fingerprint is cut into ``bits`` + 1 parts, such a pair has at least one part in
+    common. Sorted by it, the two stand fewer places apart than its commonest value has points.
+    """
+    paired = np.zeros(len(points), bool)
+    cuts = [64 * i // (bits + 1) for i in range(bits + 2)]
+    for low, high in pairwise(cuts):
+        part = points & np.uint64((1 << high) - (1 << low))
+        order = np.argsort(part)
+        ranked, met = points[order], paired[order]
+        for step in range(1, np.unique(part, return_counts=True)[1].max(initial=0)):
+            close = np.bitwise_count(ranked[step:] ^ ranked[:-step]) <= bits
+            if close.any():
+                met[step:] |= close
+                met[:-step] |= close
+                if met.all():
+                    break
+        paired[order] = met
+    return np.flatnonzero(paired)
+
+
 def linked_groups(points: np.ndarray, bits: int, block: int = 256) -> np.ndarray:
     """Per point the position of its group's first member, for groups linked by at most ``bits`` differing bits."""
     group = np.arange(len(points))
     close = lambda some, others: np.bitwise_count(some[:, None] ^ others) <= bits
-    paired = [np.flatnonzero(close(points[i:i + block], points).sum(1) > 1) + i for i in range(0, len(points), block)]
-    rest = np.concatenate(paired) if paired else group
+    rest = paired_points(points, bits)
     while len(rest):
         first, edge, rest = rest[0], rest[:1], rest[1:]
         while len(edge) and len(rest):

@@ -115,6 +115,33 @@ def test_similar_links_in_small_shards(spark):
     assert {n: found.get(n, n) for n in expected} == expected
 
 
+@pytest.mark.parametrize("bits", [0, 1, 2, 3])
+@pytest.mark.parametrize("shared", [0, 0xFFFF, 0xFFFFFFFF0000])
+def test_linked_groups_equal_a_plain_search(bits, shared):
+    """Fingerprints with near copies, also when a part of the bits is the same in all of them."""
+    rng = random.Random(bits)
+    points = [rng.getrandbits(64) & ~shared for _ in range(120)]
+    for _ in range(120):
+        point = rng.choice(points)
+        for bit in rng.sample(range(64), rng.randint(1, 4)):
+            point ^= 1 << bit
+        points.append(point)
+    points = list(dict.fromkeys(points))
+    groups = plain_components(range(len(points)), lambda a, b: (points[a] ^ points[b]).bit_count() <= bits)
+    found = simhash_dedup.linked_groups(np.array(points, np.uint64), bits)
+    assert found.tolist() == [groups[i] for i in range(len(points))]
+    assert [len(simhash_dedup.linked_groups(np.array(points[:n], np.uint64), bits)) for n in range(3)] == [0, 1, 2]
+
+
+def test_unrelated_fingerprints_are_hardly_compared(monkeypatch):
+    """A shard without near copies takes a few comparisons per fingerprint, not one for every pair."""
+    compared, count = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda bits: compared.append(bits.size) or count(bits))
+    points = np.random.default_rng(5).integers(0, 1 << 64, 4096, np.uint64)
+    assert len(np.unique(simhash_dedup.linked_groups(points, 3))) == 4096
+    assert sum(compared) < 4096 * 100
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     found = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
