op8_simhash_dedup: fingerprints count their bits with less work per text

Symptom: Making the fingerprints took most of the query's time, nearly all of it in Python.
Evidence: On 0.51 GB the stage took 73 of about 80 task seconds. For each text numpy converted all bits to 64-bit numbers to add them up, and the hashing loop ran once more to find that nothing was left.
Fix: Bits are added up as 32-bit numbers, and the number of shingles is worked out from the number of words. Blocks of 65,536 hashes and all fingerprints are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 380 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5303 -> 2229 s, shuffle 0.89 -> 0.90 GB, spill 1.50 -> 1.50 GB, read 6.57 -> 6.57 GB, longest task 314 -> 46 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 0.6 GB of input CPU 387 -> 334 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -30,14 +30,16 @@ HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
     """The 64 majority bits of the text's shingle hashes; A-Z count as a-z, a text without words gives 0."""
     words = text.lower().split()
-    if not words:
+    length = min(shingle_words, len(words))
+    if length < 1:
         return 0
-    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(min(shingle_words, len(words))))))
-    total, ones = 0, np.zeros(64, np.int64)
-    while len(hashes := np.fromiter(map(xxhash.xxh64_intdigest, islice(shingles, 1 << 16), repeat(seed)), np.uint64)):
-        total += len(hashes)
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > total, bitorder="little").view(np.uint64)[0])
+    count, ones = len(words) - length + 1, 0
+    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(length))))
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(seed))
+    for done in range(0, count, 1 << 16):
+        block = np.fromiter(hashes, np.uint64, min(count - done, 1 << 16))
+        ones += np.unpackbits(block.view(np.uint8), bitorder="little").reshape(-1, 64).sum(0, dtype=np.int32)
+    return int(np.packbits(ones > count // 2, bitorder="little").view(np.uint64)[0])
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -115,6 +115,15 @@ def test_similar_links_in_small_shards(spark):
     assert {n: found.get(n, n) for n in expected} == expected
 
 
+@pytest.mark.parametrize("words", [0, 1, 2, 3, 4, 65_537, 65_538, 65_539, 131_075])
+def test_fingerprints_of_short_and_long_texts(words):
+    """Shingles are hashed in blocks of 65,536; none is lost or counted twice at their borders."""
+    rng = random.Random(words)
+    text = "\n ".join(rng.choice("AbÉz") + str(rng.randrange(1000)) for _ in range(words))
+    assert simhash_dedup.fingerprint(text.encode()) == plain_fingerprint(text)
+    assert simhash_dedup.fingerprint(text.encode(), shingle_words=0) == 0
+
+
 @pytest.mark.parametrize("bits", [0, 1, 2, 3])
 @pytest.mark.parametrize("shared", [0, 0xFFFF, 0xFFFFFFFF0000])
 def test_linked_groups_equal_a_plain_search(bits, shared):
